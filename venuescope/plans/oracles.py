@@ -1,20 +1,10 @@
-"""Reference SQL for the jobs, kept beside them in ``plans/sql``.
-
-Each ``<job>.sql`` file states, in plain DuckDB SQL over the input tables
-(registered as views under their table names), what the job of the same name
-returns.  The test suite runs both and compares the rows.
-"""
+"""Lookup of the reference SQL stated for the jobs (see ``reference_sql``)."""
 
 from __future__ import annotations
 
-from importlib import resources
+from venuescope.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> reference SQL text."""
-    folder = resources.files("venuescope.plans") / "sql"
-    out: dict[str, str] = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
-    return out
+    """Job name -> reference SQL text, for DuckDB over the input tables."""
+    return dict(REFERENCE_SQL)
