@@ -11,6 +11,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.rows import duck_rows, same_rows, spark_rows
 from venuescope.plans import jobs
+from venuescope.streaming import jobs as stream_jobs
 from venuescope.plans.reference_sql import REFERENCE_SQL
 from venuescope.sources.tables import INPUT_TABLES, table_path
 
@@ -32,6 +33,7 @@ def folder(request):
 def test_job_matches_reference_sql(spark, folder, name):
     con = _duck(folder)
     expected = duck_rows(con, REFERENCE_SQL[name])
-    got = spark_rows(getattr(jobs, name)(spark, folder))
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    got = spark_rows(job(spark, folder))
     ok, report = same_rows(got, expected)
     assert ok, f"{name} on {os.path.basename(folder)}: {report}"

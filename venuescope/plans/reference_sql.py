@@ -483,3 +483,34 @@ REFERENCE_SQL: dict[str, str] = {
     for name, value in dict(globals()).items()
     if name.isupper() and not name.endswith("_CTE") and not name.startswith("_") and isinstance(value, str)
 }
+
+# ------------------------------------------------------------------ streams
+# The maintained tables equal their batch counterparts once the whole input
+# has streamed in.
+
+HOURLY_RESPONSE_VOLUME = _with(RESPONSES_CTE, """
+SELECT date_trunc('hour', requested_at) AS window_start, count(*) AS responses,
+       count(*) FILTER (WHERE problem IS NULL) AS usable
+FROM resp_checked
+WHERE NOT (epoch_us(received_at) - epoch_us(requested_at) > 86400000000)
+GROUP BY 1
+""")
+
+RESPONSE_STREAM_COMPETITOR_COUNTS = _with(RESPONSES_CTE, """
+SELECT neighbourhood, count(*) AS count FROM response_venues
+WHERE contains(venue_category, 'Thai Restaurant') GROUP BY neighbourhood
+""")
+
+VENUE_CATALOG_STREAM_UPSERT = VENUE_CATALOG_CURRENT
+RESPONSE_STREAM_AREA_VENUES = VENUES_FROM_RESPONSES
+AREA_VENUES_INCREMENTAL_REFRESH = RADIUS_VENUE_SEARCH
+
+REFERENCE_SQL.update(
+    {
+        "hourly_response_volume": HOURLY_RESPONSE_VOLUME,
+        "response_stream_competitor_counts": RESPONSE_STREAM_COMPETITOR_COUNTS,
+        "venue_catalog_stream_upsert": VENUE_CATALOG_STREAM_UPSERT,
+        "response_stream_area_venues": RESPONSE_STREAM_AREA_VENUES,
+        "area_venues_incremental_refresh": AREA_VENUES_INCREMENTAL_REFRESH,
+    }
+)

@@ -1,0 +1,68 @@
+"""Batch-numbered change folders written from ``foreachBatch``.
+
+Plain Parquet has no MERGE, so a table that streaming jobs keep current is
+stored as its changes: micro-batch ``n`` writes its rows to
+``<log>/batch_id=<n>``, and readers resolve the latest version of each key
+with an ordinary aggregation.  A replayed micro-batch (after a restart)
+finds its folder already committed and writes nothing, which together with
+the stream checkpoint gives exactly-once results.  With a table format that
+supports MERGE the same ``foreachBatch`` functions would merge instead.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+BATCH_COLUMN = "batch_id"
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def batch_path(log_path: str, batch_id: int) -> str:
+    return os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}")
+
+
+def batch_committed(spark: SparkSession, log_path: str, batch_id: int) -> bool:
+    """True when micro-batch ``batch_id`` already committed its folder."""
+    return _fs_exists(spark, os.path.join(batch_path(log_path, batch_id), "_SUCCESS"))
+
+
+def write_batch(frame: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless that batch is already committed.
+    A folder left by a failed attempt of the same batch is replaced."""
+    if batch_committed(frame.sparkSession, log_path, batch_id):
+        return
+    frame.write.mode("overwrite").parquet(batch_path(log_path, batch_id))
+
+
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All committed rows of the log with their ``batch_id`` (optionally
+    only batches before ``before``); an empty frame when nothing is written."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    if not _fs_exists(spark, log_path):
+        return spark.createDataFrame([], full)
+    frame = spark.read.schema(full).parquet(log_path)
+    if before is not None:
+        frame = frame.filter(frame[BATCH_COLUMN] < before)
+    return frame
+
+
+def source_path(spark: SparkSession, root: str, name: str) -> str:
+    """Stream source path for table ``name`` under ``root``: a folder of
+    arriving files when it is a folder, else a pattern matching the single
+    file (the file source needs a folder or a pattern)."""
+    plain = os.path.join(root, f"{name}.parquet")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(plain)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return plain
+    return plain[:-1] + "[t]"
