@@ -1,8 +1,10 @@
 """K-means segmentation of feature vectors with Spark ML.
 
-Spark ML's ``KMeans`` makes one ``k-means||`` start per fit, and one start
-often stops in a poor local optimum, so several seeds are fitted on the
-cached features and the lowest training cost wins.  The features are
+Spark ML's ``KMeans`` makes one start per fit, and one start often stops in
+a poor local optimum, so several starts (``k-means||`` and random
+initialisation, several seeds each) are fitted on the cached features and
+the lowest training cost wins.  The fits are independent Spark jobs, so they
+are submitted from a small thread pool and run concurrently.  The features are
 repartitioned by key and sorted first, so a seed gives the same result
 however the input was split.  Labels are renumbered by falling cluster size,
 then by smallest member key, so they do not depend on the seed that won.
@@ -12,14 +14,17 @@ Only the k centres and costs reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SEEDS = tuple(range(8))
+DEFAULT_SEEDS = tuple(range(6))
+INIT_MODES = ("k-means||", "random")
+MAX_CONCURRENT_FITS = 8
 
 
 @dataclass
@@ -27,6 +32,7 @@ class Segmentation:
     """Result of a clustering: per-key labels and the renumbered centres."""
 
     labels: DataFrame  # key, cluster_label, distance
+    members: DataFrame  # key, features, cluster_label
     centres: list[list[float]]  # indexed by renumbered label
     sizes: list[int]
     cost: float
@@ -47,12 +53,15 @@ def kmeans_segments(
     """Cluster ``features`` (key, features array<double>) into at most ``k``
     groups by squared Euclidean distance, each key weighted once."""
     spark = features.sparkSession
-    n_rows = features.count()
+    sizes_row = features.agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("features").alias("d")
+    ).collect()[0]
+    n_rows, n_distinct = int(sizes_row["n"]), int(sizes_row["d"])
     if n_rows == 0:
         empty = features.select(key, F.lit(None).cast("int").alias("cluster_label"),
                                 F.lit(None).cast("double").alias("distance")).limit(0)
-        return Segmentation(empty, [], [], 0.0)
-    n_distinct = features.select("features").distinct().count()
+        members = features.select(key, "features", F.lit(None).cast("int").alias("cluster_label")).limit(0)
+        return Segmentation(empty, members, [], [], 0.0)
     k_eff = max(1, min(k, n_distinct))
 
     parts = _partitions_for(spark, n_rows)
@@ -62,16 +71,19 @@ def kmeans_segments(
         .sortWithinPartitions(key)
         .cache()
     )
-    best = None
-    for seed in seeds:
+
+    def fit(start):
+        mode, seed = start
         model = KMeans(
             k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
-            predictionCol="raw_label", solver="row",
+            predictionCol="raw_label", solver="row", initMode=mode,
         ).fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0] - 1e-12:
-            best = (cost, model)
-    cost, model = best
+        return model.summary.trainingCost, start, model
+
+    starts = [(mode, seed) for mode in INIT_MODES for seed in seeds]
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_FITS, len(starts))) as pool:
+        fitted = list(pool.map(fit, starts))
+    cost, _, model = min(fitted, key=lambda r: (r[0], INIT_MODES.index(r[1][0]), r[1][1]))
     assigned = model.transform(data).select(key, "features", "raw_label")
 
     # Renumber: falling size, then smallest member key.
@@ -98,23 +110,19 @@ def kmeans_segments(
         )
     )
     labels = labelled.select(key, "cluster_label", distance.alias("distance"))
-    return Segmentation(labels, centres, sizes, float(cost))
-
-
-def centre_weights(seg: Segmentation, vocab: list[str], spark: SparkSession) -> DataFrame:
-    """cluster_label, size, rank, venue_category, weight for every centre
-    weight above 0, ranked within each label by falling weight then
-    category."""
-    rows = [
-        (label, seg.sizes[label], vocab[i], float(w))
-        for label, centre in enumerate(seg.centres)
-        for i, w in enumerate(centre)
-        if w > 0
-    ]
-    schema = "cluster_label int, size bigint, venue_category string, weight double"
-    frame = spark.createDataFrame(rows, schema)
-    from pyspark.sql import Window
+    return Segmentation(labels, labelled, centres, sizes, float(cost))
 
+
+def centre_weights(seg: Segmentation, vocab: list[str]) -> DataFrame:
+    """cluster_label, size, rank, venue_category, weight for every category
+    whose centre weight (mean of its feature over the cluster's members) is
+    above 0, ranked within each label by falling weight then category."""
+    exploded = seg.members.select("cluster_label", F.posexplode("features").alias("i", "w"))
+    means = exploded.groupBy("cluster_label", "i").agg(
+        F.count(F.lit(1)).alias("size"), F.avg("w").alias("weight")
+    )
+    names = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
+    positive = means.filter(F.col("weight") > 0).withColumn("venue_category", F.get(names, F.col("i")))
     order = Window.partitionBy("cluster_label").orderBy(F.desc("weight"), F.col("venue_category"))
-    ranked = frame.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = positive.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.select("cluster_label", "size", "rank", "venue_category", "weight")

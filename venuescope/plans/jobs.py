@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
-from venuescope.operators.clustering import centre_weights
+from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
 from venuescope.plans import analysis, competition, pipeline, quality, segments
 from venuescope.plans import areas as area_plans
@@ -345,8 +345,6 @@ def kmeans_area_labels(spark: SparkSession, root: str) -> DataFrame:
     pairs = _written_pairs(t)
     vocab = prof.vocabulary(pairs)
     features = prof.feature_vectors(prof.category_frequency(pairs), vocab)
-    from venuescope.operators.clustering import kmeans_segments
-
     return kmeans_segments(features, segments.CLUSTERS).labels
 
 
@@ -355,7 +353,7 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     pairs = _written_pairs(t)
     model = segments.fit_segments(pairs)
-    return centre_weights(model.segmentation, model.vocab, spark)
+    return centre_weights(model.segmentation, model.vocab)
 
 
 def area_segments(spark: SparkSession, root: str) -> DataFrame:
