@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, pipeline, quality, segments
+from venuescope.plans import analysis, competition, pipeline, quality, report, segments
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -416,3 +416,12 @@ def competitor_overlay_layer(spark: SparkSession, root: str) -> DataFrame:
     s = _Segmented(spark, root)
     cluster_layer = layers.cluster_point_layer(s.segments, segments.CLUSTERS)
     return _export(layers.competitor_overlay_layer(cluster_layer, s.pairs), "competitor_overlay_layer")
+
+
+# ---------------------------------------------------------------- whole run
+
+def site_selection_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole analysis (areas, catalog, pairs, segments, competition
+    tables, map layers and recommended sites), write every output below one
+    run folder and return the manifest of written outputs."""
+    return report.site_selection_report(_t(spark, root)).manifest()
