@@ -116,6 +116,12 @@ def first_html_table(html: pd.Series) -> pd.DataFrame:
     )
 
 
+# Parsing is the costly step.  Marked non-deterministic so the optimizer keeps
+# it in one projection instead of copying it into every filter and column
+# that reads its result, which would parse each page several times.
+_parse_once = first_html_table.asNondeterministic()
+
+
 def _header_position(header: Column, name: str, default: int) -> Column:
     """1-based position of ``name`` among the header cells (case-blind), or
     ``default`` when the header lacks it."""
@@ -127,8 +133,8 @@ def fetch_status(pages: DataFrame) -> DataFrame:
     """Every fetch with its parsed first table and why it is unusable.
 
     Columns: page_id, url, fetched_at, rows, problem, where problem is
-    'http_status', 'no_html', 'no_table' or null for a usable fetch.  Pages
-    are only parsed when the status and body allow it.
+    'http_status', 'no_html', 'no_table' or null for a usable fetch.  Only
+    pages whose status and body allow it are sent to the parser.
     """
     parseable = (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0)
     parsed = pages.select(
@@ -136,7 +142,7 @@ def fetch_status(pages: DataFrame) -> DataFrame:
         "url",
         "fetched_at",
         "http_status",
-        F.when(parseable, first_html_table(F.col("html"))).alias("table"),
+        _parse_once(F.when(parseable, F.col("html"))).alias("table"),
         parseable.alias("parseable"),
     )
     problem = (
