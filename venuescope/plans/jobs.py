@@ -117,12 +117,12 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 def all_areas(spark: SparkSession, root: str) -> DataFrame:
     """Located rows per postcode and borough, every borough; written."""
-    return write_table(pipeline.all_areas(_t(spark, root)), "all_areas")
+    return pipeline.written_all_areas(_t(spark, root))
 
 
 def area_directory(spark: SparkSession, root: str) -> DataFrame:
     """The located area directory of the city's boroughs; written."""
-    return write_table(pipeline.directory(_t(spark, root)), "areas")
+    return pipeline.written_directory(_t(spark, root))
 
 
 def head_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +151,7 @@ def radius_venue_search(spark: SparkSession, root: str) -> DataFrame:
 def first_area_search(spark: SparkSession, root: str) -> DataFrame:
     """The search around the first located directory area."""
     t = _t(spark, root)
-    first = area_plans.first_located_area(pipeline.directory(t))
+    first = area_plans.first_located_area(pipeline.written_directory(t))
     pairs = radius_join(first, pipeline.searchable_venues(pipeline.current_venues(t)),
                         pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
     return pairs.select("venue_id", "venue", "venue_category", "venue_latitude", "venue_longitude", "distance_m")
@@ -161,7 +161,7 @@ def areas_at_limit(spark: SparkSession, root: str) -> DataFrame:
     """Areas whose search was cut off by the venue limit."""
     t = _t(spark, root)
     venues = pipeline.searchable_venues(pipeline.current_venues(t))
-    return analysis.areas_at_limit(pipeline.directory(t), venues, pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
+    return analysis.areas_at_limit(pipeline.written_directory(t), venues, pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
 
 
 def venues_in_several_areas(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +263,7 @@ def area_distance_stats(spark: SparkSession, root: str) -> DataFrame:
 def borough_summary(spark: SparkSession, root: str) -> DataFrame:
     """Areas, located areas, pairs, restaurants and competitors per borough."""
     t = _t(spark, root)
-    everything = pipeline.all_areas(t)
+    everything = pipeline.written_all_areas(t)
     pairs = pipeline.search_pairs(area_plans.narrow_to_city(everything), pipeline.current_venues(t))
     return analysis.borough_summary(everything, pairs)
 
@@ -304,7 +304,7 @@ def response_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per postcode, overlap of response venues and search venues."""
     t = _t(spark, root)
     current = pipeline.current_venues(t)
-    search = pipeline.search_pairs(pipeline.directory(t), current)
+    search = pipeline.search_pairs(pipeline.written_directory(t), current)
     return analysis.response_source_agreement(pipeline.response_venues(t), search, current)
 
 
@@ -322,7 +322,7 @@ class _Segmented:
     def __init__(self, spark: SparkSession, root: str, source: str = "search"):
         t = _t(spark, root)
         self.t = t
-        self.directory = write_table(pipeline.directory(t), "areas")
+        self.directory = pipeline.written_directory(t)
         if source == "search":
             self.pairs = write_table(
                 pipeline.search_pairs(self.directory, pipeline.current_venues(t)), "area_venues"

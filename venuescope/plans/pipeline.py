@@ -3,7 +3,10 @@ area-venue pairs.
 
 Each function takes the input ``Tables`` of one data folder and returns a
 lazy DataFrame; jobs compose them, and Catalyst prunes whatever a job does not
-use.
+use.  The one exception is the area side of the venue search: the search
+reads the areas twice (the distinct points to search, then the rows that
+receive the pairs), so the directory is written once as a table first rather
+than parsing every stored page twice.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from venuescope.plans import areas as area_plans
 from venuescope.sources.catalog import venue_catalog_current
 from venuescope.sources.html_tables import postal_page_rows
 from venuescope.sources.responses import venues_from_responses
+from venuescope.sources.sinks import write_table
 from venuescope.sources.tables import Tables
 
 # Search parameters of the venue lookup.
@@ -40,6 +44,16 @@ def directory(t: Tables) -> DataFrame:
     return area_plans.narrow_to_city(all_areas(t))
 
 
+def written_directory(t: Tables) -> DataFrame:
+    """The directory written as the areas table and read back."""
+    return write_table(directory(t), "areas")
+
+
+def written_all_areas(t: Tables) -> DataFrame:
+    """All areas written as a table and read back."""
+    return write_table(all_areas(t), "all_areas")
+
+
 def current_venues(t: Tables) -> DataFrame:
     return venue_catalog_current(t.venues)
 
@@ -63,7 +77,7 @@ def search_pairs(areas: DataFrame, current: DataFrame, radius_m: float = RADIUS_
 
 
 def area_venues(t: Tables, radius_m: float = RADIUS_M, limit: int | None = VENUE_LIMIT) -> DataFrame:
-    return search_pairs(directory(t), current_venues(t), radius_m, limit)
+    return search_pairs(written_directory(t), current_venues(t), radius_m, limit)
 
 
 def response_venues(t: Tables) -> DataFrame:

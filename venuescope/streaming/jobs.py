@@ -67,7 +67,7 @@ def hourly_response_volume(spark: SparkSession, root: str, run_dir: str | None =
 def area_venues_incremental_refresh(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Keep the area-venue table current as venue batches arrive."""
     run = run_dir or new_run_dir(spark, "streams/area_venues_refresh")
-    areas = pipeline.directory(Tables(spark, root)).persist()
+    areas = pipeline.written_directory(Tables(spark, root))
     query = refresh.start_incremental_refresh(
         _stream(spark, root, "venues", VENUES, 1), areas, os.path.join(run, "tables"),
         os.path.join(run, "checkpoint"), pipeline.RADIUS_M, pipeline.VENUE_LIMIT,
