@@ -19,8 +19,13 @@ from venuescope.sources.tables import VENUE_RESPONSES, VENUES, Tables
 from venuescope.streaming import catalog_stream, refresh, response_stream
 from venuescope.streaming.changelog import source_path
 
+# Files read per micro-batch.  Each batch has a fixed cost (the refresh reads
+# the recorded catalog once per batch), so a backlog is taken in large
+# batches; the bound keeps one batch's input within what the cluster holds.
+FILES_PER_BATCH = 1000
 
-def _stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+
+def _stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -31,7 +36,7 @@ def venue_catalog_stream_upsert(spark: SparkSession, root: str, run_dir: str | N
     """Stream venue versions into the current-venues table."""
     run = run_dir or new_run_dir(spark, "streams/venue_catalog")
     query = catalog_stream.start_catalog_upsert(
-        _stream(spark, root, "venues", VENUES, 1), os.path.join(run, "table"), os.path.join(run, "checkpoint")
+        _stream(spark, root, "venues", VENUES), os.path.join(run, "table"), os.path.join(run, "checkpoint")
     )
     query.awaitTermination()
     return catalog_stream.current_catalog(spark, os.path.join(run, "table"))
@@ -41,7 +46,7 @@ def response_stream_area_venues(spark: SparkSession, root: str, run_dir: str | N
     """Stream stored responses into the response area-venue table."""
     run = run_dir or new_run_dir(spark, "streams/response_venues")
     query = response_stream.start_response_tables(
-        _stream(spark, root, "venue_responses", VENUE_RESPONSES, 1), os.path.join(run, "tables"),
+        _stream(spark, root, "venue_responses", VENUE_RESPONSES), os.path.join(run, "tables"),
         os.path.join(run, "checkpoint"),
     )
     query.awaitTermination()
@@ -57,7 +62,7 @@ def hourly_response_volume(spark: SparkSession, root: str, run_dir: str | None =
     """Responses and usable responses per hour of request, late rows dropped."""
     run = run_dir or new_run_dir(spark, "streams/hourly_volume")
     query = response_stream.start_hourly_volume(
-        _stream(spark, root, "venue_responses", VENUE_RESPONSES, 1), os.path.join(run, "table"),
+        _stream(spark, root, "venue_responses", VENUE_RESPONSES), os.path.join(run, "table"),
         os.path.join(run, "checkpoint"),
     )
     query.awaitTermination()
@@ -69,7 +74,7 @@ def area_venues_incremental_refresh(spark: SparkSession, root: str, run_dir: str
     run = run_dir or new_run_dir(spark, "streams/area_venues_refresh")
     areas = pipeline.written_directory(Tables(spark, root))
     query = refresh.start_incremental_refresh(
-        _stream(spark, root, "venues", VENUES, 1), areas, os.path.join(run, "tables"),
+        _stream(spark, root, "venues", VENUES), areas, os.path.join(run, "tables"),
         os.path.join(run, "checkpoint"), pipeline.RADIUS_M, pipeline.VENUE_LIMIT,
     )
     query.awaitTermination()
