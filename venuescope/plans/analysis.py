@@ -116,7 +116,7 @@ def restaurant_pattern_check(pairs: DataFrame, categories: DataFrame) -> DataFra
 def approx_distinct_categories_by_borough(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null categories per borough."""
     return pairs.groupBy("borough").agg(
-        F.greatest(F.approx_count_distinct("venue_category", rsd), F.lit(1)).cast("long").alias("n_categories_est")
+        F.approx_count_distinct("venue_category", rsd).cast("long").alias("n_categories_est")
     )
 
 
