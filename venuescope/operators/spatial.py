@@ -16,7 +16,7 @@ pair, so the join is given an equi-join key:
   haversine distance.
 
 The search side (one row per distinct point) is broadcast when its exploded
-size is under a checked bound; otherwise both sides are shuffled on the cell
+row count, counted first, is under a checked bound; otherwise both sides are shuffled on the cell
 key and adaptive execution splits hot cells.  The nearest-``limit`` step is a
 ranking window; Spark inserts a partial per-point limit before the shuffle,
 so even a point with a very large number of candidates sends at most
@@ -116,7 +116,8 @@ def radius_candidates(
     band, cell = grid.venue_cell(F.col("venue_latitude"), F.col("venue_longitude"))
     venue_cells = venues.withColumn("band", band).withColumn("cell", cell)
 
-    point_cells = point_cells.cache()
+    # The size check is its own small job over the search side; nothing is
+    # cached, so a long-lived session does not pile up cached frames.
     if point_cells.count() <= max_broadcast_rows:
         point_cells = F.broadcast(point_cells)
 

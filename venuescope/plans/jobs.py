@@ -152,7 +152,7 @@ def first_area_search(spark: SparkSession, root: str) -> DataFrame:
     """The search around the first located directory area."""
     t = _t(spark, root)
     first = area_plans.first_located_area(pipeline.written_directory(t))
-    pairs = radius_join(first, pipeline.searchable_venues(pipeline.current_venues(t)),
+    pairs = radius_join(first, pipeline.searchable_venues(pipeline.search_catalog(t)),
                         pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
     return pairs.select("venue_id", "venue", "venue_category", "venue_latitude", "venue_longitude", "distance_m")
 
@@ -160,7 +160,7 @@ def first_area_search(spark: SparkSession, root: str) -> DataFrame:
 def areas_at_limit(spark: SparkSession, root: str) -> DataFrame:
     """Areas whose search was cut off by the venue limit."""
     t = _t(spark, root)
-    venues = pipeline.searchable_venues(pipeline.current_venues(t))
+    venues = pipeline.searchable_venues(pipeline.search_catalog(t))
     return analysis.areas_at_limit(pipeline.written_directory(t), venues, pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
 
 
@@ -264,7 +264,7 @@ def borough_summary(spark: SparkSession, root: str) -> DataFrame:
     """Areas, located areas, pairs, restaurants and competitors per borough."""
     t = _t(spark, root)
     everything = pipeline.written_all_areas(t)
-    pairs = pipeline.search_pairs(area_plans.narrow_to_city(everything), pipeline.current_venues(t))
+    pairs = pipeline.search_pairs(area_plans.narrow_to_city(everything), pipeline.search_catalog(t))
     return analysis.borough_summary(everything, pairs)
 
 
@@ -325,7 +325,7 @@ class _Segmented:
         self.directory = pipeline.written_directory(t)
         if source == "search":
             self.pairs = write_table(
-                pipeline.search_pairs(self.directory, pipeline.current_venues(t)), "area_venues"
+                pipeline.search_pairs(self.directory, pipeline.search_catalog(t)), "area_venues"
             )
         else:
             self.pairs = write_table(pipeline.response_venues(t), "response_area_venues")

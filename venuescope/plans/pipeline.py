@@ -58,6 +58,16 @@ def current_venues(t: Tables) -> DataFrame:
     return venue_catalog_current(t.venues)
 
 
+# Catalog columns the venue search uses.
+SEARCH_COLUMNS = ("venue_id", "venue", "latitude", "longitude", "venue_category")
+
+
+def search_catalog(t: Tables) -> DataFrame:
+    """The current catalog cut to the columns the search uses, so the
+    merge reads and shuffles nothing else."""
+    return venue_catalog_current(t.venues, SEARCH_COLUMNS)
+
+
 def searchable_venues(current: DataFrame) -> DataFrame:
     """Current venues with a point, named for the search."""
     return current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
@@ -77,7 +87,7 @@ def search_pairs(areas: DataFrame, current: DataFrame, radius_m: float = RADIUS_
 
 
 def area_venues(t: Tables, radius_m: float = RADIUS_M, limit: int | None = VENUE_LIMIT) -> DataFrame:
-    return search_pairs(written_directory(t), current_venues(t), radius_m, limit)
+    return search_pairs(written_directory(t), search_catalog(t), radius_m, limit)
 
 
 def response_venues(t: Tables) -> DataFrame:

@@ -59,13 +59,20 @@ def current_from_newest(newest: DataFrame) -> DataFrame:
     return newest.filter(~F.col("is_closed")).select(*CURRENT_COLUMNS)
 
 
-def venue_catalog_current(venues: DataFrame) -> DataFrame:
+def venue_catalog_current(venues: DataFrame, columns=CURRENT_COLUMNS) -> DataFrame:
     """One current row per open venue.
 
     Columns: venue_id, venue_ref, venue, latitude, longitude, venue_category
-    (first category's name), postal_code, updated_at.
+    (first category's name), postal_code, updated_at, or the subset named by
+    ``columns``.  Only the named columns are read and shuffled: versions
+    that agree on (venue_id, updated_at) are copies, so the newest version is
+    the same whichever other columns ride along.
     """
-    return current_from_newest(newest_versions(version_rows(venues)))
+    if tuple(columns) == CURRENT_COLUMNS:
+        return current_from_newest(newest_versions(version_rows(venues)))
+    keep = ["venue_id", "updated_at", "is_closed"] + [c for c in columns if c not in ("venue_id", "updated_at")]
+    newest = newest_versions(version_rows(venues).select(*keep))
+    return newest.filter(~F.col("is_closed")).select(*columns)
 
 
 def venue_catalog_quarantine(current: DataFrame) -> DataFrame:
