@@ -9,7 +9,8 @@ repartitioned by key and sorted first, so a seed gives the same result
 however the input was split.  Labels are renumbered by falling cluster size,
 then by smallest member key, so they do not depend on the seed that won.
 
-Only the k centres and costs reach the driver.
+Only the k centres and costs reach the driver.  The features stay cached
+only while the starts are fitted; the assignment is written as a table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuescope.sources.sinks import write_table
+
 DEFAULT_SEEDS = tuple(range(6))
 INIT_MODES = ("k-means||", "random")
 MAX_CONCURRENT_FITS = 8
@@ -84,7 +87,10 @@ def kmeans_segments(
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_FITS, len(starts))) as pool:
         fitted = list(pool.map(fit, starts))
     cost, _, model = min(fitted, key=lambda r: (r[0], INIT_MODES.index(r[1][0]), r[1][1]))
-    assigned = model.transform(data).select(key, "features", "raw_label")
+    # The assignment is written once, so the cached features can be released
+    # and the labels that later steps read do not depend on the cache.
+    assigned = write_table(model.transform(data).select(key, "features", "raw_label"), "kmeans_assigned")
+    data.unpersist()
 
     # Renumber: falling size, then smallest member key.
     order = (

@@ -392,11 +392,11 @@ def site_recommendation(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:
-    """Write the layer as GeoJSON text below the work folder and return it
-    (cached, so the write and the caller share one computation)."""
-    layer = layer.cache()
-    layers.write_layer(layer, new_run_dir(layer.sparkSession, f"layers/{name}"))
-    return layer
+    """Write the layer as a table and as GeoJSON text below the work folder
+    and return the written table, so the layer is computed once."""
+    written = write_table(layer, name)
+    layers.write_layer(written, new_run_dir(written.sparkSession, f"layers/{name}"))
+    return written
 
 
 def area_point_layer(spark: SparkSession, root: str) -> DataFrame:
