@@ -8,7 +8,12 @@ import random
 from pyspark.sql import functions as F
 
 from venuescope.operators.clustering import centre_weights, kmeans_segments
-from venuescope.plans.competition import competitor_areas, competitors_by_cluster, site_recommendation
+from venuescope.plans.competition import (
+    competitor_areas,
+    competitors_by_cluster,
+    site_recommendation,
+    west_candidates,
+)
 
 FEATURES = "neighbourhood string, features array<double>"
 
@@ -75,3 +80,30 @@ def test_shared_names_count_once_and_site_rule(spark):
     picks = [(r.rank, r.neighbourhood, r.competitors, r.restaurants)
              for r in site_recommendation(segments, competitors, restaurants, 2).collect()]
     assert picks == [(1, "c", 0, 1), (2, "b", 0, 4)]
+
+
+AREAS = "postcode string, neighbourhood string, latitude double, longitude double"
+
+
+def test_west_candidates_and_filtered_site_rule(spark):
+    areas = spark.createDataFrame(
+        [("P1", "far_west", 0.0, -3.0), ("P2", "west", 0.0, -1.0), ("P3", "east", 0.0, 1.0),
+         ("P4", "far_east", 0.0, 3.0), ("P5", "split", 0.0, -2.0), ("P6", "split", 0.0, 4.0),
+         ("P7", "nowhere", None, None), ("P2", "west", 0.0, -1.0)],
+        AREAS,
+    )
+    # Distinct points -3, -2, -1, 1, 3, 4 have median -1 (lower middle); the
+    # split name averages 1.0, so only far_west lies west of it.
+    assert sorted(r.neighbourhood for r in west_candidates(areas).collect()) == ["far_west"]
+    empty = spark.createDataFrame([("P9", "x", None, None)], AREAS)
+    assert west_candidates(empty).count() == 0
+
+    segments = spark.createDataFrame(
+        [("P1", "far_west", 1), ("P2", "west", 1), ("P3", "east", 1), ("P4", "far_east", 0)], SEGMENTS
+    )
+    competitors = spark.createDataFrame([("west", 2), ("east", 1)], "neighbourhood string, count long")
+    restaurants = spark.createDataFrame([("far_west", 7)], "neighbourhood string, count long")
+    candidates = spark.createDataFrame([("far_west",), ("west",), ("far_east",)], "neighbourhood string")
+    picks = [(r.rank, r.neighbourhood, r.competitors, r.restaurants)
+             for r in site_recommendation(segments, competitors, restaurants, 2, candidates=candidates).collect()]
+    assert picks == [(1, "far_west", 0, 7), (2, "west", 2, 0)]

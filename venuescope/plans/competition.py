@@ -48,13 +48,19 @@ def competitors_by_cluster(segments: DataFrame, competitors: DataFrame, key: str
 
 
 def site_recommendation(segments: DataFrame, competitors: DataFrame, restaurants: DataFrame,
-                        n: int = SITES, key: str = "neighbourhood") -> DataFrame:
+                        n: int = SITES, key: str = "neighbourhood",
+                        candidates: DataFrame | None = None) -> DataFrame:
     """The ``n`` names of the cluster with the most competitors (lowest
     label on a tie) with the fewest competitors, then fewest restaurants,
-    then by name: rank, neighbourhood, competitors, restaurants."""
+    then by name: rank, neighbourhood, competitors, restaurants.
+
+    ``candidates`` (a frame with the key column) narrows the names that may
+    be recommended; the cluster is still chosen over all names."""
     by_cluster = competitors_by_cluster(segments, competitors, key)
     top = by_cluster.orderBy(F.desc("competitors"), F.col("cluster_label")).limit(1).select("cluster_label")
     names = _labels_per_name(segments, key).join(top, "cluster_label", "left_semi").select(key)
+    if candidates is not None:
+        names = names.join(candidates.select(key), key, "left_semi")
     scored = (
         names.join(competitors.select(key, F.col("count").alias("competitors")), key, "left")
         .join(restaurants.select(key, F.col("count").alias("restaurants")), key, "left")
@@ -68,3 +74,19 @@ def site_recommendation(segments: DataFrame, competitors: DataFrame, restaurants
     best = scored.orderBy(*order).limit(n)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", key, "competitors", "restaurants")
+
+
+def west_candidates(areas: DataFrame, key: str = "neighbourhood", accuracy: int = 100_000) -> DataFrame:
+    """Names whose located areas lie, on average, west of the median
+    longitude of the located areas (distinct postcode points): key.
+
+    The median is one bounded-memory quantile sketch; only that number
+    reaches the driver.  No located area gives no candidates.
+    """
+    located = areas.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    points = located.select("postcode", "latitude", "longitude").distinct()
+    median = points.agg(F.percentile_approx("longitude", 0.5, accuracy).alias("m")).first()["m"]
+    per_name = located.groupBy(key).agg(F.avg("longitude").alias("_lon"))
+    if median is None:
+        return per_name.select(key).limit(0)
+    return per_name.filter(F.col("_lon") < F.lit(float(median))).select(key)

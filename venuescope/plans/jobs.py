@@ -389,6 +389,16 @@ def site_recommendation(spark: SparkSession, root: str) -> DataFrame:
     return competition.site_recommendation(s.segments, s.competitors(), s.restaurants())
 
 
+def west_site_recommendation(spark: SparkSession, root: str) -> DataFrame:
+    """The two recommended areas among names west of the city's median
+    longitude: the same rule as ``site_recommendation`` with a candidate
+    filter for new sites in the west of the city."""
+    s = _Segmented(spark, root)
+    return competition.site_recommendation(
+        s.segments, s.competitors(), s.restaurants(), candidates=competition.west_candidates(s.directory)
+    )
+
+
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:
