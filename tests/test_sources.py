@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import same_rows
 from venuescope.sources.catalog import venue_catalog_current, venue_catalog_quarantine
 from venuescope.sources.gazetteer import fill_missing_points, geocode_lookup
 from venuescope.sources.html_tables import parse_first_table, postal_page_quarantine, postal_page_rows
@@ -181,3 +182,16 @@ def test_geocode_lookup_and_fill(spark, gazetteer_rows):
     filled = sorted((r.postcode, r.latitude, r.point_source) for r in fill_missing_points(areas, gazetteer_rows).collect())
     assert filled == [("A1B 2C3", 42.4, "gazetteer"), ("A1B 2C3", 42.4, "gazetteer"),
                       ("B1B 1B1", 41.0, "points"), ("Z9Z 9Z9", None, None)]
+
+
+def test_coordinates_csv_round_trip(spark, odd_dir, tmp_path):
+    from venuescope.sources.tables import read_coordinates_csv, read_table
+
+    points = read_table(spark, odd_dir, "postcode_points")
+    target = str(tmp_path / "points_csv")
+    points.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False).csv(target)
+    back = read_coordinates_csv(spark, target)
+    assert back.schema == points.schema
+    ok, report = same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in points.collect()])
+    assert ok, report

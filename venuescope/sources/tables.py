@@ -118,9 +118,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_coordinates_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan a headed coordinates CSV (``Postal Code,Latitude,Longitude``) into
     the ``postcode_points`` schema, by position so header spelling does not
-    matter."""
-    raw = spark.read.schema(POSTCODE_POINTS).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return raw
+    matter.  Cell text is kept as written, spaces included; postcode
+    validation normalises it later."""
+    return (
+        spark.read.schema(POSTCODE_POINTS)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 class Tables:
