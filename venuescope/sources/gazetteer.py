@@ -62,9 +62,18 @@ def fill_missing_points(areas: DataFrame, entries: DataFrame) -> DataFrame:
 
 def locate_address(spark: SparkSession, entries: DataFrame, address: str) -> DataFrame:
     """One row: the address as given and its gazetteer point (nulls when the
-    gazetteer has no entry for it)."""
-    wanted = spark.range(1).select(F.lit(address).alias("address"))
-    found = geocode(wanted, "address", gazetteer_index(entries))
-    return found.select(
-        "address", F.col("gz_latitude").alias("latitude"), F.col("gz_longitude").alias("longitude")
+    gazetteer has no entry for it).
+
+    The entries are filtered to the address's key before anything else, and
+    the winning entry is a global aggregate, which always yields one row; no
+    join is needed for a single address."""
+    key = address_key(F.lit(address))
+    located = entries.filter(
+        (address_key("address") == key) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    best = located.agg(F.min(F.struct("priority", "latitude", "longitude")).alias("best"))
+    return best.select(
+        F.lit(address).alias("address"),
+        F.col("best.latitude").alias("latitude"),
+        F.col("best.longitude").alias("longitude"),
     )
