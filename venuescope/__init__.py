@@ -21,6 +21,14 @@ Subpackages:
 * ``streaming`` - Structured Streaming versions of the maintenance jobs.
 """
 
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions that run on workers travel with their code, so that workers need
+# no installed copy of the package.
+register_pickle_by_value(sys.modules[__name__])
