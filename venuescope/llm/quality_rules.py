@@ -157,4 +157,5 @@ def judge(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
         q["n_words"].alias("n_words"), q["word_chars"].alias("word_chars"), q["symbol"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
         q["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"), F.col("_distance_").alias("distance"), (~failed & (F.col("_distance_") <= most_distance)).alias("kept"),
     )
-    return measured.withColumn("quality", verdict).drop("_distance_")
+    # A filter on a generated column isn't pushed into the expressions behind it.
+    return measured.select(*docs.columns, F.explode(F.array(verdict)).alias("quality"))
