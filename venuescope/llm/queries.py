@@ -5,11 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuescope.llm.language_id import document_languages
+from venuescope.llm.language_model import document_scores
 from venuescope.llm.near_duplicates import near_duplicate_groups
+from venuescope.llm.nearest_neighbours import nearest_neighbours
 from venuescope.llm.packing import piece_digests
 from venuescope.llm.quality_rules import quality_verdicts
 from venuescope.llm.source_mix import mixed_sizes
 from venuescope.llm.substring_dedup import passage_digests
+from venuescope.llm.token_rollups import corpus_token_totals
+from venuescope.llm.url_filter import judge_urls
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -40,3 +45,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixed_sizes(_read(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth embedding."""
+    return nearest_neighbours(_read(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow or block by their address alone."""
+    return judge_urls(_read(spark, data_dir, "pages"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus."""
+    return document_scores(_read(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document by its characters."""
+    return document_languages(_read(spark, data_dir, "documents"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version."""
+    return corpus_token_totals(_read(spark, data_dir, "documents"))
