@@ -6,21 +6,23 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from venuescope.llm.packing import packed_sequences, piece_digests
 from venuescope.llm.tokens import default_tokenizer
 
 
-def made_up_documents():
-    rng = random.Random(8)
-    words = ["The", "don't", "it's,", "houses!!", "<|endoftext|>", "<|", "|>", "Éáb", "ΑΣ", "x1y22", "a\xa0b", "'s", "o'LL've", "&&&", "_a", "zürich%%%", "𝔘", "İ", "ofherean", "\x1f"]
+def made_up_documents(special):
+    rng = random.Random(8 + special)
+    words = ["the%", "THE%!", "ß,", "íà.", "x9.", "9.", "é...", "“a”.", "dé'", "a'.", "A.b.", "~", "nein.'s", "e\u0301x.", "÷a", "ﬁ.", *special * ["<|endoftext|>", "a<|endoftext|>.", "<|ENDOFTEXT|>", "<|"],"The", "don't", "it's,", "houses!!", "|>", "Éáb", "ΑΣ", "x1y22", "a\xa0b", "'s", "o'LL've", "&&&", "_a", "zürich%%%", "𝔘", "İ", "ofherean", "\x1f"]
     texts = ["".join(rng.choice(words) + rng.choice([" ", "\n", " \t"]) for _ in range(rng.choice([0, 1, 20, 200, 1500]))) for _ in range(80)]
     return [(i, t) for i, t in enumerate(texts)] + [(100, None), (101, " "), (102, "word " * 30000)]
 
 
-def test_pieces_give_back_every_document(spark):
-    rows = made_up_documents()
+@pytest.mark.parametrize("special", [0, 1])
+def test_pieces_give_back_every_document(spark, special):
+    rows = made_up_documents(special)
     pieces = packed_sequences(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     tokenizer = Tokenizer.from_file(default_tokenizer())
     parts, sequences = defaultdict(list), defaultdict(list)

@@ -19,9 +19,13 @@ from venuescope.llm.words import Words, split_words
 #: Distinct words after which a task forgets those it has seen.
 MOST_WORDS = 1_000_000
 
-#: A word of ASCII letters and then other signs is two runs for the tokenizer.
-#: An apostrophe can begin a run of its own; such words are encoded whole.
-_PLAIN = re.compile(rb"([A-Za-z]*)([!-&(-/:-@\[-`{-~]*)")
+#: Runs of letters that stay as they are when the tokenizer normalizes them:
+#: a-z and ß to ÿ.  Its model takes them directly.
+_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+
+#: The model reads bytes as characters; these three of such letters have others
+#: than their own.
+_BYTE_SIGNS = {0x9F: 321, 0xA0: 322, 0xAD: 323}
 
 
 def default_tokenizer() -> str:
@@ -42,12 +46,11 @@ class WordEncoder:
         self.first = np.empty(0, np.int64)  # where each one's ids begin in self.ids
         self.length = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
-        self.runs: dict[bytes, list[int]] = {}
 
     def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's
         begin, with the total at the end."""
-        words = split_words(text)
+        words = _parted(split_words(text))
         codes, first, place = np.unique(words.codes(), return_index=True, return_inverse=True)
         if len(self.codes) > MOST_WORDS:
             self._forget()
@@ -63,17 +66,17 @@ class WordEncoder:
         return ids, np.concatenate([[0], ends])[words.first_words()]
 
     def _learn(self, codes: np.ndarray, first: np.ndarray, words: Words) -> None:
-        data = words.data.tobytes()
-        new = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        found: list[list[int]] = []
+        data, model = words.data.tobytes(), self.tokenizer.model
+        found: list[list[int] | None] = []
         other = []
-        for place, word in enumerate(new):
-            if plain := _PLAIN.fullmatch(word):
-                found.append(self._run(plain[1].lower()) + self._run(plain[2]))
+        for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True):
+            word = data[a:b]
+            if _LETTERS.fullmatch(word):
+                found.append([token.id for token in model.tokenize(word.decode("latin-1").translate(_BYTE_SIGNS))])
             else:
-                found.append([])
-                other.append(place)
-        for place, encoded in zip(other, self.tokenizer.encode_batch_fast([new[i].decode() for i in other], add_special_tokens=False), strict=True):
+                other.append((len(found), word.decode()))
+                found.append(None)
+        for (place, _), encoded in zip(other, self.tokenizer.encode_batch_fast([word for _, word in other], add_special_tokens=False), strict=True):
             found[place] = encoded.ids
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for word in found for i in word), np.uint32, int(lengths.sum()))
@@ -83,9 +86,21 @@ class WordEncoder:
         order = np.argsort(self.codes)
         self.codes, self.first, self.length = self.codes[order], self.first[order], self.length[order]
 
-    def _run(self, run: bytes) -> list[int]:
-        if not run:
-            return []
-        if run not in self.runs:
-            self.runs[run] = [token.id for token in self.tokenizer.model.tokenize(run.decode())]
-        return self.runs[run]
+
+def _parted(words: Words) -> Words:
+    """The words in lower case, each cut before the signs that follow its last
+    letter, as the tokenizer does.  It keeps the names of its special tokens
+    whole, so a block with a sign that begins one stays as it is."""
+    data = words.data
+    if not len(words.starts) or b"<|" in data.tobytes():
+        return words
+    small = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    # Signs of ASCII but the apostrophe, which can begin a run with letters.
+    sign = (small > 32) & (small < 127) & (small != 39) & ~((small >= 97) & (small <= 122)) & ~((small >= 48) & (small <= 57))
+    last = np.maximum.accumulate(np.where(sign, 0, np.arange(len(data))))
+    cut = last[words.ends - 1] + 1
+    letter = small[np.maximum(cut - 1, 0)]
+    split = np.flatnonzero((cut > words.starts) & (cut < words.ends) & (letter >= 97) & (letter <= 122))
+    counts = np.diff(np.concatenate([[0], np.cumsum(np.bincount(split, minlength=len(words.starts)) + 1)])[words.first_words()])
+    starts, ends = np.insert(words.starts, split + 1, cut[split]), np.insert(words.ends, split, cut[split])
+    return Words(small, words.offsets, starts, ends, counts)
