@@ -28,9 +28,9 @@ COMMON_WORDS = {
     "es": ["de", "el", "los", "las", "y", "por", "con", "una", "para", "del", "se", "su", "al", "lo", "como", "más", "o", "pero", "sus", "no"],
 }
 
-#: Characters by class, as what is left when all others are taken out.  The
-#: rest of a text's word characters make up one more class.
-CHARACTER_CLASSES = {"small": "a-z", "capital": "A-Z", "digit": "0-9", "symbol": "#*$%&|<>", "beyond_ascii": "\\x{80}-\\x{10FFFF}"}
+#: Characters by class, as what is left when all others are taken out.  a-z
+#: are one more class, and so is the rest of a text's word characters.
+CHARACTER_CLASSES = {"capital": "A-Z", "digit": "0-9", "symbol": "#*$%&|<>", "beyond_ascii": "\\x{80}-\\x{10FFFF}"}
 
 LEAST_WORDS = 50
 REPEAT_PERCENT = 50
@@ -47,7 +47,7 @@ def with_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     rules use (see ``judge``)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
-    staged = docs.withColumn("_words_", word_list(text)).withColumn("_lines_", lines)
+    staged = docs.withColumn("_words_", word_list(text)).withColumn("_lines_", lines).withColumn("_rare_", _rare(text))
     staged = staged.withColumn("_n_", F.when(F.element_at("_words_", 1) == "", 0).otherwise(F.size("_words_")))
     # A window of three words becomes one long: its hash, and in the lowest
     # bits, as many as the word count needs, its place.
@@ -68,19 +68,22 @@ def with_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     repeated = F.expr("aggregate(transform(_repeats_, (x, i) -> least(3L, coalesce(get(_repeats_, i + 1), x + 3) - x)), 0L, (a, b) -> a + b)")
     measures = [
         F.col("_n_").cast("long").alias("n_words"),
-        _length_of(text, f"{SPACE}+").alias("word_chars"),
         (F.size("_lines_") - F.size(F.array_distinct("_lines_"))).cast("long").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
     ]
-    return staged.withColumn("quality", F.struct(*measures, *_class_counts(text), *_common_counts("_words_"))).drop("_words_", "_lines_", "_n_", "_bits_", "_mask_", "_windows_", "_repeats_")
+    return staged.withColumn("quality", F.struct(*measures, *_class_counts("_words_", "_rare_"), *_common_counts("_words_"))).drop("_words_", "_lines_", "_rare_", "_n_", "_bits_", "_mask_", "_windows_", "_repeats_")
 
 
-def _length_of(text: Column, taken_out: str) -> Column:
-    return F.length(F.regexp_replace(text, taken_out, "")).cast("long")
+def _rare(text: Column) -> Column:
+    """A text without white space and a-z: few characters, if it is prose."""
+    return F.regexp_replace(text, "[a-z\\x20\\x09-\\x0D]+", "")
 
 
-def _class_counts(text: Column) -> list[Column]:
-    return [_length_of(text, f"[^{chars}]+").alias(name) for name, chars in CHARACTER_CLASSES.items()]
+def _class_counts(words: str, rare: str) -> list[Column]:
+    """The number of word characters, of a-z and of each other class."""
+    total = F.length(F.array_join(words, "")).cast("long")
+    others = [F.length(F.regexp_replace(rare, f"[^{chars}]+", "")).cast("long").alias(name) for name, chars in CHARACTER_CLASSES.items()]
+    return [total.alias("word_chars"), (total - F.length(rare)).alias("small"), *others]
 
 
 def _common_counts(words: str) -> list[Column]:
@@ -100,7 +103,7 @@ def _count_of(words: str, listed: list[str]) -> Column:
 def _histograms(at: str) -> tuple[list[Column], list[Column]]:
     """Shares of the character classes and of the common words, each with the
     share of the rest."""
-    chars = [F.col(f"{at}.{name}") for name in CHARACTER_CLASSES]
+    chars = [F.col(f"{at}.{name}") for name in ("small", *CHARACTER_CLASSES)]
     common = [F.col(f"{at}.common_{language}") for language in COMMON_WORDS]
     out = []
     for counts, total in ((chars, F.col(f"{at}.word_chars")), (common, F.col(f"{at}.n_words"))):
@@ -114,8 +117,8 @@ def language_references(docs: DataFrame, text_column: str = "text", lang_column:
     all its documents of at least ``least_words`` words: a few numbers for each
     of these languages."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    counted = docs.where(F.col(lang_column).isin(list(COMMON_WORDS))).select(F.col(lang_column).alias("lang"), text.alias("text"), word_list(text).alias("words"))
-    counts = F.struct(F.size("words").alias("n_words"), _length_of(F.col("text"), f"{SPACE}+").alias("word_chars"), *_class_counts(F.col("text")), *_common_counts("words"))
+    counted = docs.where(F.col(lang_column).isin(list(COMMON_WORDS))).select(F.col(lang_column).alias("lang"), word_list(text).alias("words"), _rare(text).alias("rare"))
+    counts = F.struct(F.size("words").alias("n_words"), *_class_counts("words", "rare"), *_common_counts("words"))
     chars, common = _histograms("quality")
     means = counted.select("lang", counts.alias("quality")).where(F.col("quality.n_words") >= least_words).groupBy("lang").agg(*[F.avg(share) for share in [*chars, *common]])
     return [([*row[1 : len(chars) + 1]], [*row[len(chars) + 1 :]]) for row in means.orderBy("lang").collect()]
