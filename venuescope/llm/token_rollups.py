@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from venuescope.llm.tokens import WordEncoder, default_tokenizer
 from venuescope.llm.words import blocks, split_words
 from venuescope.session import new_run_dir
+from venuescope.sources.sinks import write_table
 
 LOG = "batch_id string, folder string"
 KEYS = ["doc_id", "source", "lang", "tokenizer"]
@@ -59,6 +60,7 @@ class TokenLedger:
         if batch_id in self._committed():
             return False
         new = changes.groupBy("doc_id", "tokenizer").agg(F.max_by(F.struct("source", "lang", "tokens"), F.coalesce("tokens", F.lit(-1))).alias("x")).select("doc_id", "tokenizer", "x.*")
+        new = write_table(new, "token_changes")  # read twice below, counted once
         old = self.deltas().join(new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
         rows = (
             old.select(*KEYS, (-F.col("tokens")).alias("tokens"), (-F.col("documents")).alias("documents"))
