@@ -93,3 +93,14 @@ def test_area_rules(spark):
     located = all_areas(rows, points)
     assert located.filter("postcode = 'P1'").count() == 2
     assert located.filter("postcode = 'P2'").first().latitude is None
+
+
+def test_names_without_any_category_and_a_large_vocabulary(spark):
+    pairs = spark.createDataFrame([("a", f"c{i:05}") for i in range(10_500)] + [("bare", None), ("bare", None)], PAIRS)
+    vocab = vocabulary(pairs)
+    assert len(vocab) == 10_500 and vocabulary(pairs, first=2) == ["c00000", "c00001"]
+    profiles = category_frequency(pairs)
+    ranked = top_n_per_group(profiles, vocab, 2, names=pairs).filter("neighbourhood = 'bare'").orderBy("rank").collect()
+    assert [(r.venue_category, r.frequency) for r in ranked] == [("c00000", 0.0), ("c00001", 0.0)]
+    features = {r.neighbourhood: r.features for r in feature_vectors(profiles, vocab, names=pairs).collect()}
+    assert features["bare"] == [0.0] * 10_500 and abs(sum(features["a"]) - 1) < 1e-9

@@ -107,3 +107,9 @@ def test_west_candidates_and_filtered_site_rule(spark):
     picks = [(r.rank, r.neighbourhood, r.competitors, r.restaurants)
              for r in site_recommendation(segments, competitors, restaurants, 2, candidates=candidates).collect()]
     assert picks == [(1, "far_west", 0, 7), (2, "west", 2, 0)]
+
+
+def test_equal_vectors_form_one_group(spark):
+    seg = kmeans_segments(spark.createDataFrame([("a", [0.5, 0.5]), ("b", [0.5, 0.5])], FEATURES), k=5)
+    assert {(r.neighbourhood, r.cluster_label, r.distance) for r in seg.labels.collect()} == {("a", 0, 0.0), ("b", 0, 0.0)}
+    assert (seg.sizes, seg.centres) == ([2], [[0.5, 0.5]])

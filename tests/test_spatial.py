@@ -49,8 +49,17 @@ def _cloud(rng, centre, n, spread_deg):
 CENTRES = [(42.0, -80.9), (0.0, 180.0), (89.998, 0.0), (-89.999, 120.0), (0.0, 0.0)]
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0])
-def test_radius_join_equals_brute_force(spark, max_broadcast_rows):
+@pytest.fixture(params=["10m", "-1"])
+def broadcast_threshold(spark, request):
+    """Spark's own limit for broadcast sides: joins with and without them."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_radius_join_equals_brute_force(spark, broadcast_threshold):
     rng = random.Random(7)
     areas, venues = [], []
     for c in CENTRES:
@@ -68,7 +77,7 @@ def test_radius_join_equals_brute_force(spark, max_broadcast_rows):
     for radius, limit in ((500.0, 100), (500.0, 7), (150.0, None)):
         got = sorted(
             (r.postcode, r.venue_id)
-            for r in radius_join(adf, vdf, radius, limit, max_broadcast_rows).collect()
+            for r in radius_join(adf, vdf, radius, limit).collect()
         )
         assert got == _brute(areas, venues, radius, limit if limit else 10**9)
 
@@ -88,12 +97,11 @@ def test_boundary_and_antimeridian_cases(spark):
     assert ("am", 3) in got and ("pole", 4) in got
 
 
-def test_plan_has_no_cartesian_or_nested_loop(spark):
+def test_plan_has_no_cartesian_or_nested_loop(spark, broadcast_threshold):
     areas = spark.createDataFrame([("a", 42.0, -80.0)], "postcode string, latitude double, longitude double")
     venues = spark.createDataFrame(
         [(1, "v", 42.001, -80.0, "c")],
         "venue_id long, venue string, venue_latitude double, venue_longitude double, venue_category string",
     )
-    for rows in (1_000_000, 0):
-        plan = radius_join(areas, venues, 500.0, 100, rows)._jdf.queryExecution().executedPlan().toString()
-        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    plan = radius_join(areas, venues, 500.0, 100)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.sources.sinks import write_table
@@ -28,6 +28,8 @@ from venuescope.sources.sinks import write_table
 DEFAULT_SEEDS = tuple(range(6))
 INIT_MODES = ("k-means||", "random")
 MAX_CONCURRENT_FITS = 8
+# Partitions of the feature rows, the same on every cluster.
+PARTITIONS = 4
 
 
 @dataclass
@@ -41,36 +43,34 @@ class Segmentation:
     cost: float
 
 
-def _partitions_for(spark: SparkSession, n_rows: int) -> int:
-    target = max(1, min(spark.sparkContext.defaultParallelism, n_rows // 2000 + 1))
-    return target
-
-
 def kmeans_segments(
     features: DataFrame,
     k: int = 5,
     key: str = "neighbourhood",
     seeds=DEFAULT_SEEDS,
     max_iter: int = 300,
+    partitions: int = PARTITIONS,
 ) -> Segmentation:
     """Cluster ``features`` (key, features array<double>) into at most ``k``
-    groups by squared Euclidean distance, each key weighted once."""
-    spark = features.sparkSession
-    sizes_row = features.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("features").alias("d")
-    ).collect()[0]
-    n_rows, n_distinct = int(sizes_row["n"]), int(sizes_row["d"])
-    if n_rows == 0:
+    groups by squared Euclidean distance, each key weighted once.
+
+    Fewer than ``k`` distinct vectors give fewer groups.  The starts of a seed
+    depend on the partitions, so their number is a setting and not taken from
+    the cluster."""
+    n_distinct = features.select("features").distinct().limit(max(k, 2)).count()
+    if n_distinct == 0:
         empty = features.select(key, F.lit(None).cast("int").alias("cluster_label"),
                                 F.lit(None).cast("double").alias("distance")).limit(0)
         members = features.select(key, "features", F.lit(None).cast("int").alias("cluster_label")).limit(0)
         return Segmentation(empty, members, [], [], 0.0)
-    k_eff = max(1, min(k, n_distinct))
+    if n_distinct == 1:  # all alike: one group around that vector, nothing to fit
+        only = features.select(key, "features", F.lit(0).alias("cluster_label"))
+        summary = only.agg(F.count(F.lit(1)), F.first("features")).first()
+        return Segmentation(only.select(key, "cluster_label", F.lit(0.0).alias("distance")), only, [summary[1]], [summary[0]], 0.0)
 
-    parts = _partitions_for(spark, n_rows)
     data = (
         features.select(key, "features", array_to_vector("features").alias("vec"))
-        .repartition(parts, key)
+        .repartition(partitions, key)
         .sortWithinPartitions(key)
         .cache()
     )
@@ -78,7 +78,7 @@ def kmeans_segments(
     def fit(start):
         mode, seed = start
         model = KMeans(
-            k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
+            k=min(k, n_distinct), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec",
             predictionCol="raw_label", solver="row", initMode=mode,
         ).fit(data)
         return model.summary.trainingCost, start, model

@@ -3,32 +3,33 @@
 A profile is the share of an area's venue pairs in each category.  It is
 computed by counting ``(area, category)`` pairs and dividing by the area's
 total, never by building the dense one-hot matrix: the dense form exists only
-as an explicit, capped output (``one_hot`` and ``profiles_wide``).
+as an explicit output (``one_hot`` and ``profiles_wide``).
 
 The category vocabulary (distinct non-null categories, sorted by code point)
-is the one value brought to the driver; it is bounded by the taxonomy and
-checked against ``MAX_VOCABULARY``.
+is the one value brought to the driver.  Rankings need only its first entries.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.functions.text import contains_text
 
-# Largest vocabulary accepted for wide layouts and feature vectors.
-MAX_VOCABULARY = 10_000
-
 
-def vocabulary(pairs: DataFrame, category: str = "venue_category") -> list[str]:
-    """Distinct non-null categories in code-point order."""
+def vocabulary(pairs: DataFrame, category: str = "venue_category", first: int | None = None) -> list[str]:
+    """Distinct non-null categories in code-point order, or the ``first`` so many."""
     distinct = pairs.select(category).filter(F.col(category).isNotNull()).distinct()
-    n = distinct.count()
-    if n > MAX_VOCABULARY:
-        raise ValueError(f"{n} categories exceed the vocabulary cap of {MAX_VOCABULARY}")
-    values = [r[0] for r in distinct.collect()]
-    return sorted(values)
+    if first is not None:
+        distinct = distinct.orderBy(category).limit(first)
+    return sorted(r[0] for r in distinct.collect())
+
+
+def _literal_list(values: list[str]) -> Column:
+    """One constant array, however many values it holds."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
 def check_column_names(values: list[str]) -> None:
@@ -109,6 +110,7 @@ def top_n_per_group(
     key: str = "neighbourhood",
     category: str = "venue_category",
     include_zero: bool = True,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Each key's ``n`` highest-frequency categories: key, rank, category,
     frequency.
@@ -116,13 +118,15 @@ def top_n_per_group(
     Ties go to the smaller category.  With ``include_zero`` a key with fewer
     than ``n`` categories is padded with vocabulary categories it lacks, at
     frequency 0; only the first ``n`` vocabulary entries can ever be needed for
-    that, so each key gets at most ``n`` padding candidates.
+    that, so each key gets at most ``n`` padding candidates.  ``names`` (rows
+    of the key, repeats allowed) adds keys that no profile row has because all
+    their pairs lack a category; they get padding only.
     """
     candidates = profiles.select(key, category, "frequency")
     if include_zero and vocab:
-        pad = F.array(*[F.lit(v) for v in vocab[:n]])
+        pad = _literal_list(vocab[:n])
         padding = (
-            profiles.select(key).distinct()
+            (profiles if names is None else names).select(key).distinct()
             .select(key, F.explode(pad).alias(category))
             .withColumn("frequency", F.lit(0.0))
         )
@@ -160,12 +164,14 @@ def profiles_wide(profiles: DataFrame, vocab: list[str], key: str = "neighbourho
 
 
 def feature_vectors(profiles: DataFrame, vocab: list[str], key: str = "neighbourhood",
-                    category: str = "venue_category") -> DataFrame:
+                    category: str = "venue_category", names: DataFrame | None = None) -> DataFrame:
     """key, features: an array of len(vocab) doubles holding the key's
-    frequency of each vocabulary entry in order, 0 where it lacks one."""
+    frequency of each vocabulary entry in order, 0 where it lacks one.  Keys
+    that only ``names`` has (see ``top_n_per_group``) get zeros."""
     entries = profiles.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(category), F.col("frequency")))).alias("m")
     )
-    vocab_col = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    features = F.transform(vocab_col, lambda c: F.coalesce(F.col("m")[c], F.lit(0.0)).cast("double"))
+    if names is not None:
+        entries = names.select(key).distinct().join(entries, key, "left")
+    features = F.transform(_literal_list(vocab), lambda c: F.coalesce(F.col("m")[c], F.lit(0.0)).cast("double"))
     return entries.select(key, features.alias("features"))

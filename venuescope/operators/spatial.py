@@ -15,9 +15,9 @@ pair, so the join is given an equi-join key:
 * Pairs are joined on ``(band, cell)`` and then filtered by the exact
   haversine distance.
 
-The search side (one row per distinct point) is broadcast when its exploded
-row count, counted first, is under a checked bound; otherwise both sides are shuffled on the cell
-key and adaptive execution splits hot cells.  The nearest-``limit`` step is a
+Spark decides from real sizes whether the search side (one row per distinct
+point and cell) is broadcast; otherwise both sides are shuffled on the cell key
+and adaptive execution splits hot cells.  The nearest-``limit`` step is a
 ranking window; Spark inserts a partial per-point limit before the shuffle,
 so even a point with a very large number of candidates sends at most
 ``limit`` rows per input split across the network.
@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 
 from venuescope.functions.geo import EARTH_RADIUS_M, canonical_point, haversine_m
 
-# Largest exploded search side (rows of point x cell) that is broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
 # Slack added to the circle when choosing cells, in metres, so rounding can
 # never drop a venue that lies within the radius.
 _CELL_SLACK_M = 1.0
@@ -99,7 +96,6 @@ def radius_candidates(
     points: DataFrame,
     venues: DataFrame,
     radius_m: float = 500.0,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (point, venue) pair within ``radius_m`` metres, no limit.
 
@@ -116,11 +112,7 @@ def radius_candidates(
     band, cell = grid.venue_cell(F.col("venue_latitude"), F.col("venue_longitude"))
     venue_cells = venues.withColumn("band", band).withColumn("cell", cell)
 
-    # The size check is its own small job over the search side; nothing is
-    # cached, so a long-lived session does not pile up cached frames.
-    if point_cells.count() <= max_broadcast_rows:
-        point_cells = F.broadcast(point_cells)
-
+    # Adaptive execution broadcasts the search side if its real size allows.
     pairs = venue_cells.join(point_cells, ["band", "cell"], "inner").drop("band", "cell")
     distance = haversine_m("latitude", "longitude", "venue_latitude", "venue_longitude")
     return pairs.withColumn("distance_m", distance).filter(F.col("distance_m") <= F.lit(float(radius_m)))
@@ -146,7 +138,6 @@ def radius_join(
     venues: DataFrame,
     radius_m: float = 500.0,
     limit: int | None = 100,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Pair each area row with up to ``limit`` nearest venues within
     ``radius_m`` metres.
@@ -158,5 +149,5 @@ def radius_join(
     located = areas.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = located.select("latitude", "longitude").distinct()
     usable = venues.filter(F.col("venue_latitude").isNotNull() & F.col("venue_longitude").isNotNull())
-    nearest = nearest_per_point(radius_candidates(points, usable, radius_m, max_broadcast_rows), limit)
+    nearest = nearest_per_point(radius_candidates(points, usable, radius_m), limit)
     return located.join(nearest, ["latitude", "longitude"], "inner")

@@ -146,7 +146,7 @@ def response_source_agreement(response_pairs: DataFrame, search_pairs: DataFrame
     resp_refs = response_pairs.filter(F.col("venue_ref").isNotNull()).select("postcode", "venue_ref").distinct()
     search_ids = search_pairs.select("postcode", "venue_id").distinct()
     search_refs = search_ids.join(current.select("venue_id", "venue_ref"), "venue_id", "left")
-    n_resp = resp_refs.groupBy("postcode").agg(F.count(F.lit(1)).alias("n_response"))
+    n_resp = response_pairs.groupBy("postcode").agg(F.count_distinct("venue_ref").alias("n_response"))
     n_search = search_ids.groupBy("postcode").agg(F.count(F.lit(1)).alias("n_search"))
     common = search_refs.join(resp_refs, ["postcode", "venue_ref"], "left_semi")
     n_common = common.groupBy("postcode").agg(F.count_distinct("venue_id").alias("n_common"))

@@ -217,7 +217,9 @@ def area_category_profiles_wide(spark: SparkSession, root: str) -> DataFrame:
 def area_top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Each name's ten most common categories, padded from the vocabulary."""
     pairs = _written_pairs(_t(spark, root))
-    return prof.top_n_per_group(prof.category_frequency(pairs), prof.vocabulary(pairs), segments.TOP_N)
+    return prof.top_n_per_group(
+        prof.category_frequency(pairs), prof.vocabulary(pairs, first=segments.TOP_N), segments.TOP_N, names=pairs
+    )
 
 
 def area_top_categories_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +236,7 @@ def rank_ordinal_labels(spark: SparkSession, root: str) -> DataFrame:
 def area_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-order category shares per name."""
     pairs = _written_pairs(_t(spark, root))
-    return prof.feature_vectors(prof.category_frequency(pairs), prof.vocabulary(pairs))
+    return prof.feature_vectors(prof.category_frequency(pairs), prof.vocabulary(pairs), names=pairs)
 
 
 def restaurant_share_by_area(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +346,7 @@ def kmeans_area_labels(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     pairs = _written_pairs(t)
     vocab = prof.vocabulary(pairs)
-    features = prof.feature_vectors(prof.category_frequency(pairs), vocab)
+    features = prof.feature_vectors(prof.category_frequency(pairs), vocab, names=pairs)
     return kmeans_segments(features, segments.CLUSTERS).labels
 
 

@@ -46,9 +46,9 @@ def fit_segments(pairs: DataFrame, k: int = CLUSTERS, n: int = TOP_N, key: str =
     """Profiles, rankings, feature vectors and the clustering of ``pairs``."""
     vocab = vocabulary(pairs)
     profiles = category_frequency(pairs, key)
-    ranked = top_n_per_group(profiles, vocab, n, key)
+    ranked = top_n_per_group(profiles, vocab, n, key, names=pairs)
     wide = top_n_wide(ranked, n, key)
-    features = feature_vectors(profiles, vocab, key)
+    features = feature_vectors(profiles, vocab, key, names=pairs)
     segmentation = kmeans_segments(features, k, key)
     return SegmentModel(vocab, profiles, ranked, wide, features, segmentation)
 

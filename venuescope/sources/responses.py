@@ -1,11 +1,10 @@
 """Stored venue-search responses: validation, choice and flattening.
 
 Each body is checked with Spark's JSON functions (no Python): it must be a
-JSON object whose ``response.groups`` is an array.  Per postcode the usable
-response with the latest ``requested_at`` (then greatest ``response_id``)
-wins; the winner is chosen on a narrow projection before any body is decoded,
-so only one body per postcode is parsed, with a declared schema that names
-just the fields the analysis reads.
+JSON object, with nothing after it, whose ``response.groups`` is an array.  Per
+postcode the usable response with the latest ``requested_at`` (then greatest
+``response_id``) wins.  One scan decodes the fields that the analysis reads and
+one aggregation keeps the winners, so bodies are never shuffled.
 """
 
 from __future__ import annotations
@@ -52,10 +51,13 @@ def response_problem(http_status: Column, body: Column) -> Column:
     included), 'bad_json' (null body or not a JSON object), 'no_groups'
     (``response.groups`` missing or not an array)."""
     is_object = F.json_object_keys(body).isNotNull()
-    groups_array = F.json_array_length(F.get_json_object(body, "$.response.groups")).isNotNull()
+    # As the only element of an array, a body can't be followed by more text.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # A declared array stays null if the document has a string in its place.
+    groups_array = F.from_json(body, "response struct<groups: array<string>>")["response"]["groups"].isNotNull()
     return (
         F.when(F.coalesce(http_status != 200, F.lit(True)), F.lit("http_status"))
-        .when(body.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
+        .when(body.isNull() | ~F.coalesce(is_object & alone, F.lit(False)), F.lit("bad_json"))
         .when(~F.coalesce(groups_array, F.lit(False)), F.lit("no_groups"))
     )
 
@@ -64,20 +66,13 @@ def with_problem(responses: DataFrame) -> DataFrame:
     return responses.withColumn("problem", response_problem(F.col("http_status"), F.col("body")))
 
 
-def chosen_response_ids(responses: DataFrame) -> DataFrame:
-    """response_id of each postcode's latest usable response (narrow: the
-    bodies are only read to test usability)."""
-    usable = with_problem(responses).filter(F.col("problem").isNull())
-    best = usable.groupBy("postcode").agg(
-        F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
-    )
-    return best.select("response_id")
-
-
 def chosen_responses(responses: DataFrame) -> DataFrame:
-    """The winning response rows, body decoded into ``doc``."""
-    winners = responses.join(chosen_response_ids(responses), "response_id", "left_semi")
-    return winners.withColumn("doc", F.from_json("body", BODY)).drop("body")
+    """Each postcode's latest usable response, its body decoded into ``doc``."""
+    kept = ("response_id", "neighbourhood", "latitude", "longitude", "limit_n")
+    usable = with_problem(responses).filter(F.col("problem").isNull())
+    decoded = usable.select("postcode", "requested_at", F.struct(*kept, F.from_json("body", BODY).alias("doc")).alias("row"))
+    latest = F.max_by("row", F.struct("requested_at", "row.response_id")).alias("row")
+    return decoded.groupBy("postcode").agg(latest).select("postcode", "row.*")
 
 
 def first_group_items(doc: Column) -> Column:
