@@ -208,3 +208,14 @@ def test_bodies_that_only_look_usable_lose_to_an_older_good_one(spark):
     assert reasons == {1: "bad_json", 2: "no_groups", 3: "bad_json"}
     found = venues_from_responses(responses)
     assert [r.venue_ref for r in found.collect()] == ["v"]
+
+
+def test_spans_cover_rows_and_columns():
+    # A table made up for the test.
+    html = (
+        "<table><tr><th>B<th>P<th>A<th>R</tr><tr><td rowspan=2>b1<td rowspan='9'>p1<td colspan=2>both</tr>"
+        "<tr><td>a2<td>r2</tr><tr><td rowspan=0 colspan=x>b2<td>a3</tr><tr></tr></table>"
+    )
+    assert parse_first_table(html) == (
+        True, [["B", "P", "A", "R"], ["b1", "p1", "both", "both"], ["b1", "p1", "a2", "r2"], ["b2", "p1", "a3"], [None, "p1"]]
+    )

@@ -6,8 +6,6 @@ code generation on the executors.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,14 +46,3 @@ def canonical_point(lat, lon) -> tuple[Column, Column]:
     clat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
     clon = F.degrees(F.atan2(y, x))
     return clat, clon
-
-
-def in_range_point(lat, lon) -> Column:
-    """True when the point is in the ordinary degree ranges."""
-    lat, lon = _col(lat), _col(lon)
-    return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-
-
-def radius_in_degrees(radius_m: float, earth_radius_m: float = EARTH_RADIUS_M) -> float:
-    """Angular radius of a circle of ``radius_m`` metres, in degrees."""
-    return math.degrees(radius_m / earth_radius_m)

@@ -36,8 +36,19 @@ def _written_pairs(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- sources
 
 def postal_page_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the first table of each url's latest usable page fetch."""
-    return html_tables.postal_page_rows(_t(spark, root).postal_pages)
+    """Rows of the first table of each url's latest usable page fetch.
+    Fetches without a table are written aside with status and reason."""
+    status = write_table(html_tables.fetch_status(_t(spark, root).postal_pages), "postal_fetches")
+    write_table(html_tables.fetches_without_table(status), "postal_fetches_without_table")
+    return html_tables.postal_rows_of(status)
+
+
+def census_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Residents by age group from the latest usable fetch of each census
+    page.  Fetches without a table are written aside with status and reason."""
+    status = write_table(html_tables.fetch_status(_t(spark, root).census_pages), "census_fetches")
+    write_table(html_tables.fetches_without_table(status), "census_fetches_without_table")
+    return html_tables.census_page_rows(status)
 
 
 def postal_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +57,11 @@ def postal_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postcode_points_clean(spark: SparkSession, root: str) -> DataFrame:
-    """One trusted point per normalised postcode."""
-    return points.postcode_points_clean(_t(spark, root).postcode_points)
+    """One trusted point per normalised postcode.  Invalid rows and rows of
+    conflicting codes are written aside with their reason."""
+    rows = _t(spark, root).postcode_points
+    write_table(points.postcode_points_quarantine(rows), "postcode_points_left_out")
+    return points.postcode_points_clean(rows)
 
 
 def postcode_point_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +81,9 @@ def venue_catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def venues_from_responses(spark: SparkSession, root: str) -> DataFrame:
     """Stored responses flattened to one row per area and returned venue,
-    written as the response area-venue table."""
+    written as the response area-venue table.  Unusable responses are written
+    aside with their reason."""
+    write_table(responses.response_decode_quarantine(_t(spark, root).venue_responses), "responses_left_out")
     return write_table(pipeline.response_venues(_t(spark, root)), "response_area_venues")
 
 
@@ -401,6 +417,27 @@ def west_site_recommendation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def candidate_sites_in_region(
+    spark: SparkSession, root: str, box: tuple[float, float, float, float] = (42.01, 42.20, -80.99, -80.80),
+    boroughs: tuple[str, ...] = ("Downtown Larkport", "Central Larkport"),
+) -> DataFrame:
+    """The recommended areas of two regions: a ``box`` (least and greatest
+    latitude, then longitude, bounds included) and a list of ``boroughs``.
+    The cluster is chosen over the whole city, and counts cover all of it."""
+    s = _Segmented(spark, root)
+    inside = {
+        "box": F.col("latitude").between(*box[:2]) & F.col("longitude").between(*box[2:]),
+        "boroughs": F.col("borough").isin(*boroughs),
+    }
+    found = [
+        competition.site_recommendation(
+            s.segments, s.competitors(), s.restaurants(), candidates=s.directory.filter(rule).select("neighbourhood")
+        ).select(F.lit(region).alias("region"), "rank", "neighbourhood", "competitors", "restaurants")
+        for region, rule in inside.items()
+    ]
+    return found[0].unionByName(found[1])
+
+
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:

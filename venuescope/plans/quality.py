@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuescope.sources.tables import INPUT_TABLES, read_table
@@ -24,6 +24,15 @@ def table_shapes(spark: SparkSession, root: str, tables=INPUT_TABLES) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row, so that long texts are compared without being
+    shuffled.  Nulls differ from the text 'null', timestamps keep their
+    microseconds, and -0.0 equals 0.0."""
+    exact = {"timestamp": F.unix_micros, "double": lambda c: c + F.lit(0.0), "float": lambda c: c + F.lit(0.0)}
+    fields = [exact.get(kind, lambda c: c)(F.col(f"`{name}`")).alias(name) for name, kind in df.dtypes]
+    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_row_report(spark: SparkSession, root: str, tables=INPUT_TABLES) -> DataFrame:
     """table_name, n_rows, n_distinct_rows (exact repeats removed, nested
     values and nulls compared as values) and n_distinct_first (distinct
@@ -32,11 +41,12 @@ def duplicate_row_report(spark: SparkSession, root: str, tables=INPUT_TABLES) ->
     for name in tables:
         df = read_table(spark, root, name)
         first = df.columns[0]
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("n_distinct_rows"),
-                F.count_distinct(F.col(first)).alias("n_distinct_first"),
-            ).select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows", "n_distinct_first")
-        )
-    return reduce(DataFrame.unionByName, parts)
+        # Each distinct count groups by its own value; one aggregate with both
+        # would shuffle every row twice.
+        copies = df.groupBy(row_digest(df).alias("row")).count()
+        whole = copies.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"), F.count("row").alias("n_distinct_rows"))
+        firsts = df.agg(F.count_distinct(F.col(first)).alias("n_distinct_first"))
+        parts += [counts.withColumn("table_name", F.lit(name)) for counts in (whole, firsts)]
+    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = ("n_rows", "n_distinct_rows", "n_distinct_first")
+    return counted.groupBy("table_name").agg(*[F.max(n).alias(n) for n in names])

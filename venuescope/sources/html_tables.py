@@ -25,6 +25,40 @@ PARSED_TABLE = T.StructType(
 )
 
 
+# Most columns that one cell may cover, as browsers have it.
+MOST_COLUMNS = 1000
+
+# A cell as parsed: its text, and the rows and columns that it covers.
+Cell = tuple[str, int, int]
+
+
+def _span(attrs: list[tuple[str, str | None]], name: str) -> int:
+    """A cell's span; one that is missing, invalid or zero counts as 1."""
+    value = (dict(attrs).get(name) or "").strip()
+    return max(1, int(value)) if value.isascii() and value.isdigit() else 1
+
+
+def fill_spans(rows: list[list[Cell]]) -> list[list[str | None]]:
+    """Give each cell's text to every position that it covers.  A row's own
+    cells take its free positions from left to right; a position before the
+    row's last one that no cell covers is None."""
+    filled, held = [], {}  # column -> text and rows left, from the rows above
+    for cells in rows:
+        row: dict[int, str] = {column: text for column, (text, _) in held.items()}
+        below = {column: (text, left - 1) for column, (text, left) in held.items() if left > 1}
+        column = 0
+        for text, down, across in cells:
+            while column in row:
+                column += 1
+            for place in range(column, column + min(across, MOST_COLUMNS)):
+                row.setdefault(place, text)
+                if down > 1:
+                    below.setdefault(place, (text, down - 1))
+        filled.append([row.get(place) for place in range(max(row, default=-1) + 1)])
+        held = below
+    return filled
+
+
 class _FirstTableCells(HTMLParser):
     """Collects the cell texts of the first ``<table>`` in document order.
 
@@ -38,15 +72,16 @@ class _FirstTableCells(HTMLParser):
         self.found = False
         self.done = False
         self.depth = 0
-        self.rows: list[list[str]] = []
-        self._row: list[str] | None = None
+        self.rows: list[list[Cell]] = []
+        self._row: list[Cell] | None = None
+        self._spans = (1, 1)
         self._cell: list[str] | None = None
 
     def _close_cell(self) -> None:
         if self._cell is not None:
             if self._row is None:
                 self._row = []
-            self._row.append("".join(self._cell).strip())
+            self._row.append(("".join(self._cell).strip(), *self._spans))
             self._cell = None
 
     def _close_row(self) -> None:
@@ -72,6 +107,7 @@ class _FirstTableCells(HTMLParser):
             if self._row is None:
                 self._row = []
             self._cell = []
+            self._spans = (_span(attrs, "rowspan"), _span(attrs, "colspan"))
 
     def handle_endtag(self, tag):
         if self.done or self.depth == 0:
@@ -94,9 +130,9 @@ class _FirstTableCells(HTMLParser):
             self._cell.append(data)
 
 
-def parse_first_table(html: str | None) -> tuple[bool, list[list[str]]]:
+def parse_first_table(html: str | None) -> tuple[bool, list[list[str | None]]]:
     """``(has_table, rows)`` of the first table of one page; each row is the
-    list of its cells' trimmed text."""
+    list of its positions' trimmed text, spans filled in."""
     if not html:
         return False, []
     parser = _FirstTableCells()
@@ -104,7 +140,7 @@ def parse_first_table(html: str | None) -> tuple[bool, list[list[str]]]:
     parser.close()
     if parser.found and not parser.done:
         parser._close_row()
-    return parser.found, parser.rows
+    return parser.found, fill_spans(parser.rows)
 
 
 @pandas_udf(PARSED_TABLE)
@@ -132,7 +168,7 @@ def _header_position(header: Column, name: str, default: int) -> Column:
 def fetch_status(pages: DataFrame) -> DataFrame:
     """Every fetch with its parsed first table and why it is unusable.
 
-    Columns: page_id, url, fetched_at, rows, problem, where problem is
+    Columns: page_id, url, fetched_at, http_status, rows, problem, where problem is
     'http_status', 'no_html', 'no_table' or null for a usable fetch.  Only
     pages whose status and body allow it are sent to the parser.
     """
@@ -151,7 +187,7 @@ def fetch_status(pages: DataFrame) -> DataFrame:
         .when(~F.col("table.has_table"), F.lit("no_table"))
     )
     return parsed.select(
-        "page_id", "url", "fetched_at", F.col("table.rows").alias("rows"), problem.alias("problem")
+        "page_id", "url", "fetched_at", "http_status", F.col("table.rows").alias("rows"), problem.alias("problem")
     )
 
 
@@ -172,12 +208,17 @@ def latest_usable_fetch(status: DataFrame) -> DataFrame:
 
 
 def postal_page_rows(pages: DataFrame) -> DataFrame:
+    """``postal_rows_of`` the fetches in ``pages``."""
+    return postal_rows_of(fetch_status(pages))
+
+
+def postal_rows_of(status: DataFrame) -> DataFrame:
     """Postal-code rows of the first table of each url's latest usable fetch.
 
     Columns: url, page_id, fetched_at, row_pos (1-based among data rows),
     postcode, borough, neighbourhood.  Cells are picked by header name.
     """
-    chosen = latest_usable_fetch(fetch_status(pages))
+    chosen = latest_usable_fetch(status)
     header = F.get(F.col("rows"), 0)
     with_pos = chosen.select(
         "url",
@@ -203,6 +244,20 @@ def postal_page_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def census_page_rows(status: DataFrame) -> DataFrame:
+    """Residents by age group from the fetches in ``status`` (see
+    ``fetch_status``): url, page_id, row_pos (1-based among data rows),
+    borough, postcode, age_group and residents, all text as written."""
+    rows = latest_usable_fetch(status).select("url", "page_id", F.posexplode("rows").alias("row_pos", "cells"))
+    names = ("borough", "postcode", "age_group", "residents")
+    return rows.filter("row_pos >= 1").select("url", "page_id", "row_pos", *[F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(names)])
+
+
+def fetches_without_table(status: DataFrame) -> DataFrame:
+    """Fetches that yield no table: page_id, url, http_status and reason."""
+    return status.filter(F.col("problem").isNotNull()).select("page_id", "url", "http_status", F.col("problem").alias("reason"))
+
+
 def postal_page_quarantine(pages: DataFrame) -> DataFrame:
     """Fetches that contribute no rows, with the reason: 'http_status',
     'no_html', 'no_table' or 'superseded' (a later usable fetch of the same

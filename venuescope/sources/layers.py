@@ -25,7 +25,7 @@ def area_point_layer(areas: DataFrame) -> DataFrame:
         "longitude",
         "latitude",
         {
-            "label": F.format_string("%s, %s", F.col("neighbourhood"), F.col("borough")),
+            "label": F.concat("neighbourhood", F.lit(", "), "borough"),
             "radius": F.lit(5),
             "color": F.lit("blue"),
             "fill_color": F.lit("#3186cc"),
@@ -41,7 +41,7 @@ def cluster_point_layer(segments: DataFrame, k: int = 5) -> DataFrame:
     Columns: postcode, cluster_label, feature."""
     label = F.col("cluster_label")
     text = F.when(label.isNull(), F.col("neighbourhood")).otherwise(
-        F.format_string("%s Cluster %d", F.col("neighbourhood"), label)
+        F.concat("neighbourhood", F.lit(" Cluster "), label)
     )
     colour = F.when(label.isNull(), F.lit(NO_CLUSTER_COLOUR)).otherwise(cluster_colour(label, k))
     feature = point_feature(

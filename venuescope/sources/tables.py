@@ -93,6 +93,8 @@ VENUE_CATEGORIES = T.StructType(
     ]
 )
 
+CENSUS_PAGES = POSTAL_PAGES  # fetches of another site, stored alike
+
 SCHEMAS: dict[str, T.StructType] = {
     "postal_pages": POSTAL_PAGES,
     "postcode_points": POSTCODE_POINTS,
@@ -104,6 +106,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(SCHEMAS)
 
+# Tables that single jobs read besides.
+EXTRA_SCHEMAS = {"census_pages": CENSUS_PAGES}
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the data folder ``root``."""
@@ -112,7 +117,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((SCHEMAS | EXTRA_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 def read_coordinates_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -138,6 +143,6 @@ class Tables:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in EXTRA_SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)

@@ -54,15 +54,3 @@ def newest_recorded(spark: SparkSession, table_path: str, before: int | None = N
 def current_catalog(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-venues table: one row per open venue."""
     return current_from_newest(newest_recorded(spark, table_path))
-
-
-def run_catalog_upsert(spark: SparkSession, source: str, schema: T.StructType, table_path: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process everything available at ``source`` and stop; running it again
-    with the same checkpoint resumes where the last run stopped."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = start_catalog_upsert(reader.parquet(source), table_path, checkpoint)
-    query.awaitTermination()
-
