@@ -189,7 +189,8 @@ def test_coordinates_csv_round_trip(spark, odd_dir, tmp_path):
 
     points = read_table(spark, odd_dir, "postcode_points")
     target = str(tmp_path / "points_csv")
-    points.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+    headed = points.toDF("Postal Code", "Latitude", "Longitude")
+    headed.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False).csv(target)
     back = read_coordinates_csv(spark, target)
     assert back.schema == points.schema

@@ -106,6 +106,8 @@ SCHEMAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(SCHEMAS)
 
+COORDINATES_HEADER = ("Postal Code", "Latitude", "Longitude")
+
 # Tables that single jobs read besides.
 EXTRA_SCHEMAS = {"census_pages": CENSUS_PAGES}
 
@@ -121,18 +123,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_coordinates_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a headed coordinates CSV (``Postal Code,Latitude,Longitude``) into
-    the ``postcode_points`` schema, by position so header spelling does not
-    matter.  Cell text is kept as written, spaces included; postcode
-    validation normalises it later."""
-    return (
-        spark.read.schema(POSTCODE_POINTS)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+    """Scan a coordinates CSV headed ``Postal Code,Latitude,Longitude`` into
+    the ``postcode_points`` schema; a file with another header fails.
+
+    Cell text is kept as written, with outer spaces and line breaks; an empty
+    quoted code stays empty.  Postcode validation normalises it later."""
+    declared = T.StructType([T.StructField(name, f.dataType) for name, f in zip(COORDINATES_HEADER, POSTCODE_POINTS, strict=True)])
+    rows = (
+        spark.read.schema(declared)
+        .options(header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        # Spark reads a cell that equals nullValue as null; a quoted empty code must not.
+        .option("nullValue", "\0")
         .csv(path)
     )
+    return rows.toDF(*POSTCODE_POINTS.names)
 
 
 class Tables:
