@@ -53,7 +53,8 @@ def census_page_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def postal_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Page fetches that contribute no rows, with the reason."""
-    return html_tables.postal_page_quarantine(_t(spark, root).postal_pages)
+    status = html_tables.fetch_status(_t(spark, root).postal_pages)
+    return html_tables.unused_fetches(write_table(status, "postal_fetches"))  # read twice, parsed once
 
 
 def postcode_points_clean(spark: SparkSession, root: str) -> DataFrame:

@@ -259,10 +259,14 @@ def fetches_without_table(status: DataFrame) -> DataFrame:
 
 
 def postal_page_quarantine(pages: DataFrame) -> DataFrame:
+    """``unused_fetches`` of the fetches in ``pages``."""
+    return unused_fetches(fetch_status(pages))
+
+
+def unused_fetches(status: DataFrame) -> DataFrame:
     """Fetches that contribute no rows, with the reason: 'http_status',
     'no_html', 'no_table' or 'superseded' (a later usable fetch of the same
     url was used instead)."""
-    status = fetch_status(pages)
     chosen = latest_usable_fetch(status).select("page_id")
     unused = status.join(chosen, "page_id", "left_anti")
     return unused.select(
