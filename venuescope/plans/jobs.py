@@ -70,9 +70,12 @@ def postcode_point_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return points.postcode_point_conflicts(_t(spark, root).postcode_points)
 
 
-def venue_catalog_current(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per open venue, written as the current-venues table."""
-    return write_table(pipeline.current_venues(_t(spark, root)), "venues_current")
+def venue_catalog_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One current row per open venue.  The versions are merged into the
+    current-venues table at ``table``, by default a new one."""
+    table = table or new_run_dir(spark, "tables/venues_current")
+    catalog.merge_versions(_t(spark, root).venues, table, "load")
+    return catalog.written_catalog(spark, table)
 
 
 def venue_catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:

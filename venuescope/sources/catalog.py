@@ -1,6 +1,10 @@
 """The venue catalog: from a change feed of versions to one current row per
 open venue.
 
+Batch loads and streams merge versions into the same written table.  It keeps
+the newest version of every venue, closed ones included, so an older open
+version that arrives later cannot revive a closed venue.
+
 The merge is one aggregation keyed by ``venue_id``: the newest version wins
 (``max`` over a struct that leads with ``updated_at``, so ties between
 distinct rows resolve the same way on every run), and a venue whose newest
@@ -11,10 +15,12 @@ network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuescope.functions.text import first_category_name
+from venuescope.sources.merged_tables import finish_step, hashed_part, merge_rows, parts_of, path_exists, read_merged
 
 CURRENT_COLUMNS = (
     "venue_id",
@@ -27,6 +33,23 @@ CURRENT_COLUMNS = (
     "updated_at",
 )
 
+NEWEST_SCHEMA = T.StructType(
+    [
+        T.StructField("venue_id", T.LongType()),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("is_closed", T.BooleanType()),
+        T.StructField("venue_ref", T.StringType()),
+        T.StructField("venue", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("venue_category", T.StringType()),
+        T.StructField("postal_code", T.StringType()),
+    ]
+)
+
+# Parts of the written catalog.
+CATALOG_PARTS = 32
+
 
 def version_rows(venues: DataFrame) -> DataFrame:
     """Versions projected to the columns the catalog keeps, plus is_closed."""
@@ -85,3 +108,35 @@ def venue_catalog_quarantine(current: DataFrame) -> DataFrame:
         .when(~(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)), F.lit("out_of_range"))
     )
     return current.select("venue_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def stored_versions(spark: SparkSession, table: str, parts: list[int] | None = None) -> DataFrame:
+    """The newest version of every venue in the written catalog."""
+    return read_merged(spark, table, NEWEST_SCHEMA, parts)
+
+
+def changed_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> DataFrame:
+    """The newest versions among the rows ``venues`` that the written catalog
+    does not hold yet, with their part."""
+    incoming = newest_versions(version_rows(venues)).withColumn("part", hashed_part(parts, "venue_id"))
+    spark = venues.sparkSession
+    if not path_exists(spark, table):
+        return incoming
+    incoming = incoming.persist()
+    stored = stored_versions(spark, table, parts_of(incoming))
+    known = stored.join(incoming.select("venue_id"), "venue_id", "left_semi")
+    return newest_versions(known.unionByName(incoming)).select(*known.columns).subtract(known)
+
+
+def merge_versions(venues: DataFrame, table: str, step: str, parts: int = CATALOG_PARTS) -> None:
+    """Merge version rows into the written catalog, in any order and as often
+    as they come."""
+    finish_step(venues.sparkSession, table, step)
+    changed = changed_versions(venues, table, parts).persist()
+    merge_rows(changed, table, ["venue_id"], step)
+    changed.unpersist()
+
+
+def written_catalog(spark: SparkSession, table: str) -> DataFrame:
+    """One row per open venue of the written catalog."""
+    return current_from_newest(stored_versions(spark, table))

@@ -68,7 +68,7 @@ def with_problem(responses: DataFrame) -> DataFrame:
 
 def chosen_responses(responses: DataFrame) -> DataFrame:
     """Each postcode's latest usable response, its body decoded into ``doc``."""
-    kept = ("response_id", "neighbourhood", "latitude", "longitude", "limit_n")
+    kept = ("response_id", "requested_at", "neighbourhood", "latitude", "longitude", "limit_n")
     usable = with_problem(responses).filter(F.col("problem").isNull())
     decoded = usable.select("postcode", "requested_at", F.struct(*kept, F.from_json("body", BODY).alias("doc")).alias("row"))
     latest = F.max_by("row", F.struct("requested_at", "row.response_id")).alias("row")
@@ -83,11 +83,13 @@ def first_group_items(doc: Column) -> Column:
 def venues_from_responses(responses: DataFrame) -> DataFrame:
     """One row per area and returned venue of each postcode's chosen
     response, with the item's 0-based position."""
-    chosen = chosen_responses(responses)
-    items = chosen.select(
-        "postcode", "neighbourhood", "latitude", "longitude",
-        F.posexplode(first_group_items(F.col("doc"))).alias("item_pos", "item"),
-    )
+    items = F.posexplode(first_group_items(F.col("doc"))).alias("item_pos", "item")
+    return item_rows(chosen_responses(responses).select("*", items))
+
+
+def item_rows(items: DataFrame, *more: str) -> DataFrame:
+    """Responses with one ``item`` a row, named as area-venue rows; columns
+    named in ``more`` follow."""
     venue = F.col("item.venue")
     return items.select(
         "postcode",
@@ -100,6 +102,7 @@ def venues_from_responses(responses: DataFrame) -> DataFrame:
         venue["location"]["lat"].alias("venue_latitude"),
         venue["location"]["lng"].alias("venue_longitude"),
         F.get(venue["categories"], 0)["name"].alias("venue_category"),
+        *more,
     )
 
 

@@ -1,56 +1,25 @@
 """Streaming upsert of venue versions into the current-venues table.
 
-A streaming aggregation keyed by ``venue_id`` keeps the newest version of
-every venue in the state store (closed newest versions included, so an older
-open version arriving later cannot revive a closed venue).  In update mode
-each micro-batch emits the keys it touched with their newest version, and
-``foreachBatch`` records them as that batch's changes.  The current table is
-the newest recorded version per venue, open venues only.
+Each micro-batch is merged into the same table, and by the same rule, as a
+batch load.  A batch that is repeated after a stop changes nothing, so the
+stream's checkpoint is all that a restart needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from venuescope.sources.catalog import current_from_newest, newest_versions, version_rows
-from venuescope.streaming.changelog import read_log, write_batch
-
-NEWEST_SCHEMA = T.StructType(
-    [
-        T.StructField("venue_id", T.LongType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("is_closed", T.BooleanType()),
-        T.StructField("venue_ref", T.StringType()),
-        T.StructField("venue", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("venue_category", T.StringType()),
-        T.StructField("postal_code", T.StringType()),
-    ]
-)
-
-
-def start_catalog_upsert(venue_stream: DataFrame, table_path: str, checkpoint: str,
+from venuescope.sources.catalog import merge_versions
+
+
+def start_catalog_upsert(venue_stream: DataFrame, table: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the upsert stream from a streaming frame of venue rows."""
-    updates = newest_versions(version_rows(venue_stream))
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*NEWEST_SCHEMA.fieldNames()), table_path, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_versions(batch, table, f"batch_{batch_id}")
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(record).option("checkpointLocation", checkpoint)
+    writer = venue_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def newest_recorded(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
-    """Newest recorded version per venue (tombstones included)."""
-    log = read_log(spark, table_path, NEWEST_SCHEMA, before).drop("batch_id")
-    return newest_versions(log)
-
-
-def current_catalog(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-venues table: one row per open venue."""
-    return current_from_newest(newest_recorded(spark, table_path))

@@ -2,9 +2,9 @@
 
 Each job streams an input table from ``data_dir`` (a folder of arriving
 files, or the single table file), processes everything available, stops,
-and returns the maintained table.  Checkpoints and recorded changes go to a
-new folder below the shared work folder; starting the same query again with
-that checkpoint resumes where it stopped.
+and returns the maintained table.  Checkpoints and tables go to a new folder
+below the shared work folder; starting the same job again with that folder
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -15,16 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuescope.plans import pipeline
 from venuescope.session import new_run_dir
-from venuescope.sources.tables import VENUE_RESPONSES, VENUES, Tables
+from venuescope.sources.catalog import written_catalog
+from venuescope.sources.tables import VENUE_RESPONSES, VENUES, Tables, table_path
 from venuescope.streaming import catalog_stream, refresh, response_stream
-from venuescope.streaming.changelog import source_path
 
-# Files read per micro-batch.  Each batch has a fixed cost (the refresh reads
-# the recorded catalog once per batch), so a backlog is taken in large
-# batches; the bound keeps one batch's input within what the cluster holds.
+# Files read per micro-batch.  Each batch has a fixed cost, so a backlog is
+# taken in large batches; the bound keeps one batch's input within what the
+# cluster holds.
 FILES_PER_BATCH = 1000
 
 
+def source_path(spark: SparkSession, root: str, name: str) -> str:
+    """Stream source path for table ``name`` under ``root``: a folder of
+    arriving files when it is a folder, else a pattern matching the single
+    file (the file source needs a folder or a pattern)."""
+    plain = table_path(root, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(plain)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isDirectory():
+        return plain
+    return plain[:-1] + "[t]"
+
+
 def _stream(spark: SparkSession, root: str, name: str, schema, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -39,7 +51,7 @@ def venue_catalog_stream_upsert(spark: SparkSession, root: str, run_dir: str | N
         _stream(spark, root, "venues", VENUES), os.path.join(run, "table"), os.path.join(run, "checkpoint")
     )
     query.awaitTermination()
-    return catalog_stream.current_catalog(spark, os.path.join(run, "table"))
+    return written_catalog(spark, os.path.join(run, "table"))
 
 
 def response_stream_area_venues(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
@@ -75,7 +87,7 @@ def area_venues_incremental_refresh(spark: SparkSession, root: str, run_dir: str
     areas = pipeline.written_directory(Tables(spark, root))
     query = refresh.start_incremental_refresh(
         _stream(spark, root, "venues", VENUES), areas, os.path.join(run, "tables"),
-        os.path.join(run, "checkpoint"), pipeline.RADIUS_M, pipeline.VENUE_LIMIT,
+        os.path.join(run, "checkpoint"), pipeline.RADIUS_M,
     )
     query.awaitTermination()
-    return refresh.refreshed_area_venues(spark, os.path.join(run, "tables"), areas)
+    return refresh.refreshed_area_venues(spark, os.path.join(run, "tables"), areas, pipeline.VENUE_LIMIT)

@@ -1,35 +1,34 @@
 """Incremental refresh of the written area-venue table as venue versions
 arrive.
 
-Each micro-batch of venue rows is merged into the recorded catalog (newest
-version per venue, closed ones kept).  Only venues whose newest version
-changed matter, and only area points within the radius of such a venue's
-old or new position can see a different result, so the search is rerun for
-those points alone, against the whole current catalog, and their pairs are
-recorded for the batch.  A point's current pairs are those of the last batch
-that touched it.  Everything a batch reads is limited to earlier batches and
-itself, so a replayed batch reproduces the same folders.
+The table holds every pair of an area point and a current venue within the
+radius; the limit of nearest venues applies when it is read.  So a venue that
+closes or moves away makes room for the next nearest without a new search, and
+a micro-batch only removes the pairs of its changed venues and adds their new
+ones.  It reads the catalog's parts that hold these venues and the pairs' parts
+around their old and new positions.
+
+Pairs are written before the catalog: a batch repeated after a stop between the
+two still sees the old positions.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from venuescope.operators.spatial import nearest_per_point, radius_candidates
-from venuescope.sources.catalog import current_from_newest, newest_versions, version_rows
-from venuescope.streaming.catalog_stream import NEWEST_SCHEMA, newest_recorded
-from venuescope.streaming.changelog import read_log, write_batch
-
-POINT_SCHEMA = T.StructType([T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())])
+from venuescope.sources.catalog import changed_versions, stored_versions
+from venuescope.sources.merged_tables import PART, finish_step, merge_rows, parts_of, read_merged
 
 PAIR_SCHEMA = T.StructType(
-    list(POINT_SCHEMA.fields)
-    + [
+    [
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
         T.StructField("venue_id", T.LongType()),
         T.StructField("venue", T.StringType()),
         T.StructField("venue_latitude", T.DoubleType()),
@@ -40,56 +39,49 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
-def _positions(frame: DataFrame) -> DataFrame:
-    return frame.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "venue_id", F.col("latitude").alias("venue_latitude"), F.col("longitude").alias("venue_longitude")
-    )
+def _map_part() -> Column:
+    """Part of an area point: its cell of half a degree, so neighbours share
+    one (at most 259,200 parts on the globe)."""
+    return (F.floor(F.col("latitude") * 2) * 720 + F.floor(F.col("longitude") * 2)).cast("int")
 
 
-def _searchable(current: DataFrame) -> DataFrame:
-    return current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "venue_id", "venue",
+def _located(versions: DataFrame) -> DataFrame:
+    return versions.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "venue_id", "venue", "venue_category", "is_closed",
         F.col("latitude").alias("venue_latitude"), F.col("longitude").alias("venue_longitude"),
-        "venue_category",
     )
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, points: DataFrame, out: str,
-                  radius_m: float, limit: int) -> None:
-    """Merge one batch of venue rows and re-search the points it affects."""
-    spark = batch.sparkSession
-    catalog_log = os.path.join(out, "catalog")
-    incoming = newest_versions(version_rows(batch)).select(*NEWEST_SCHEMA.fieldNames())
-    incoming = incoming.persist()
-    prior = newest_recorded(spark, catalog_log, before=batch_id).join(
-        incoming.select("venue_id"), "venue_id", "left_semi"
-    )
-    merged = newest_versions(prior.unionByName(incoming)).alias("merged")
-    prior = prior.alias("prior")
-    same = [merged[c].eqNullSafe(prior[c]) for c in NEWEST_SCHEMA.fieldNames()]
-    changed = merged.join(prior, same, "left_anti").persist()
-    write_batch(changed, catalog_log, batch_id)
-
-    moved = _positions(changed).unionByName(_positions(prior.join(changed.select("venue_id"), "venue_id", "left_semi")))
-    affected = radius_candidates(points, moved, radius_m).select("latitude", "longitude").distinct()
-    affected = affected.persist()
-    write_batch(affected, os.path.join(out, "affected"), batch_id)
-
-    current = current_from_newest(newest_recorded(spark, catalog_log, before=batch_id + 1))
-    pairs = nearest_per_point(radius_candidates(affected, _searchable(current), radius_m), limit)
-    write_batch(pairs.select(*PAIR_SCHEMA.fieldNames()), os.path.join(out, "pairs"), batch_id)
-    for frame in (incoming, changed, affected):
+def refresh_batch(batch: DataFrame, batch_id: int, points: DataFrame, out: str, radius_m: float) -> None:
+    """Merge one batch of venue rows into the pairs, then into the catalog."""
+    spark, step = batch.sparkSession, f"batch_{batch_id}"
+    catalog, pairs = os.path.join(out, "catalog"), os.path.join(out, "pairs")
+    finish_step(spark, pairs, step)
+    finish_step(spark, catalog, step)
+
+    changed = changed_versions(batch, catalog).persist()
+    before = stored_versions(spark, catalog, parts_of(changed)).join(changed.select("venue_id"), "venue_id", "left_semi")
+    old = radius_candidates(points, _located(before.filter(~F.col("is_closed"))), radius_m)
+    new = radius_candidates(points, _located(changed.filter(~F.col("is_closed"))), radius_m)
+    new = new.select(*PAIR_SCHEMA.names, _map_part().alias(PART)).persist()
+    # A row without a venue keeps each part from becoming empty.
+    touched = old.select(_map_part().alias(PART)).union(new.select(PART)).distinct()
+    keepers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAIR_SCHEMA], PART)
+    replaced = changed.select("venue_id").union(keepers.select("venue_id"))
+    merge_rows(new.unionByName(keepers), pairs, ["venue_id"], step, replaced)
+    merge_rows(changed, catalog, ["venue_id"], step)
+    for frame in (changed, new):
         frame.unpersist()
 
 
 def start_incremental_refresh(venue_stream: DataFrame, areas: DataFrame, out: str, checkpoint: str,
-                              radius_m: float = 500.0, limit: int = 100) -> StreamingQuery:
+                              radius_m: float = 500.0) -> StreamingQuery:
     """Start the refresh stream for the located rows of ``areas``."""
     located = areas.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     points = located.select("latitude", "longitude").distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, points, out, radius_m, limit)
+        refresh_batch(batch, batch_id, points, out, radius_m)
 
     return (
         venue_stream.writeStream.foreachBatch(process)
@@ -97,14 +89,10 @@ def start_incremental_refresh(venue_stream: DataFrame, areas: DataFrame, out: st
     )
 
 
-def refreshed_area_venues(spark: SparkSession, out: str, areas: DataFrame) -> DataFrame:
-    """The area-venue table as of the last committed batch."""
-    affected = read_log(spark, os.path.join(out, "affected"), POINT_SCHEMA)
-    latest = affected.groupBy("latitude", "longitude").agg(F.max("batch_id").alias("batch_id"))
-    pairs = read_log(spark, os.path.join(out, "pairs"), PAIR_SCHEMA)
-    current = pairs.join(latest, ["latitude", "longitude", "batch_id"], "left_semi").drop("batch_id")
-    located = areas.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    joined = located.join(current, ["latitude", "longitude"], "inner")
+def refreshed_area_venues(spark: SparkSession, out: str, areas: DataFrame, limit: int | None = 100) -> DataFrame:
+    """Each area row with its ``limit`` nearest venues as of the last batch."""
+    pairs = read_merged(spark, os.path.join(out, "pairs"), PAIR_SCHEMA).filter(F.col("venue_id").isNotNull())
+    joined = areas.join(nearest_per_point(pairs, limit), ["latitude", "longitude"], "inner")
     return joined.select(
         "postcode", "borough", "neighbourhood", "latitude", "longitude",
         "venue_id", "venue", "venue_latitude", "venue_longitude", "venue_category", "distance_m",

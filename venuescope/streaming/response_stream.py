@@ -1,17 +1,15 @@
 """Streaming maintenance of the response-derived tables.
 
-Response area-venues: each micro-batch of stored responses is checked with
-the same rules as the batch decoder; usable responses record their version
-``(postcode, requested_at, response_id)`` and their decoded items, unusable
-ones go to the quarantine.  A postcode's current rows are those of its
-greatest version, so a newer response replaces all of the postcode's rows
-and an older one arriving late changes nothing, whatever the arrival order.
+Response area-venues: each micro-batch of stored responses is checked and
+decoded by the rules of the batch job.  A postcode's rows are replaced when a
+greater version ``(requested_at, response_id)`` arrives, so an older response
+arriving late changes nothing, whatever the arrival order.  Unusable responses
+go to the quarantine, one part per micro-batch.
 
 Hourly volume: a streaming aggregation over one-hour windows of
 ``requested_at``; rows received more than a day after the request are
 dropped before counting.  The window state lives in the checkpointed state
-store (one row per hour) and each micro-batch records the windows it
-updated.
+store (one row per hour), and each micro-batch replaces the windows it updated.
 """
 
 from __future__ import annotations
@@ -25,20 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuescope.functions.text import COMPETITOR
 from venuescope.operators.profiles import pattern_counts
-from venuescope.sources.responses import BODY, first_group_items, is_late, with_problem
-from venuescope.streaming.changelog import read_log, write_batch
-
-VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("postcode", T.StringType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("response_id", T.LongType()),
-    ]
+from venuescope.sources.merged_tables import PART, finish_step, hashed_part, merge_rows, parts_of, read_merged
+from venuescope.sources.responses import (
+    RESPONSE_VENUE_COLUMNS,
+    chosen_responses,
+    first_group_items,
+    is_late,
+    item_rows,
+    response_decode_quarantine,
+    with_problem,
 )
 
 ITEM_SCHEMA = T.StructType(
     [
-        T.StructField("response_id", T.LongType()),
         T.StructField("postcode", T.StringType()),
         T.StructField("neighbourhood", T.StringType()),
         T.StructField("latitude", T.DoubleType()),
@@ -49,6 +46,8 @@ ITEM_SCHEMA = T.StructType(
         T.StructField("venue_latitude", T.DoubleType()),
         T.StructField("venue_longitude", T.DoubleType()),
         T.StructField("venue_category", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("response_id", T.LongType()),
     ]
 )
 
@@ -68,43 +67,41 @@ VOLUME_SCHEMA = T.StructType(
     ]
 )
 
+# Parts of the written response table.
+RESPONSE_PARTS = 32
 
-def _decoded_items(usable: DataFrame) -> DataFrame:
-    doc = F.from_json("body", BODY)
-    exploded = usable.select(
-        "response_id", "postcode", "neighbourhood", "latitude", "longitude",
-        F.posexplode(first_group_items(doc)).alias("item_pos", "item"),
-    )
-    venue = F.col("item.venue")
-    return exploded.select(
-        "response_id", "postcode", "neighbourhood", "latitude", "longitude",
-        F.col("item_pos").cast("int").alias("item_pos"),
-        venue["id"].alias("venue_ref"),
-        venue["name"].alias("venue"),
-        venue["location"]["lat"].alias("venue_latitude"),
-        venue["location"]["lng"].alias("venue_longitude"),
-        F.get(venue["categories"], 0)["name"].alias("venue_category"),
-    )
+
+def merge_responses(batch: DataFrame, batch_id: int, out: str, parts: int = RESPONSE_PARTS) -> None:
+    """Merge one batch of stored responses into the tables below ``out``."""
+    spark, step = batch.sparkSession, f"batch_{batch_id}"
+    table, quarantine = os.path.join(out, "items"), os.path.join(out, "quarantine")
+    for written in (table, quarantine):
+        finish_step(spark, written, step)
+
+    unusable = response_decode_quarantine(batch).withColumn(PART, F.lit(batch_id).cast("int"))
+    merge_rows(unusable, quarantine, ["response_id"], step)
+
+    chosen = chosen_responses(batch).withColumn(PART, hashed_part(parts, "postcode")).persist()
+    stored = read_merged(spark, table, ITEM_SCHEMA, parts_of(chosen))
+    version = F.struct("requested_at", "response_id")
+    held = stored.groupBy("postcode").agg(F.max(version).alias("held"))
+    newer = chosen.join(held, "postcode", "left").filter(F.col("held").isNull() | (version > F.col("held")))
+    # A response without items keeps one row, which holds its version.
+    items = F.posexplode_outer(first_group_items(F.col("doc"))).alias("item_pos", "item")
+    rows = item_rows(newer.select("*", items), "requested_at", "response_id", PART).persist()
+    merge_rows(rows, table, ["postcode"], step)
+    for frame in (chosen, rows):
+        frame.unpersist()
 
 
 def start_response_tables(response_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Record versions, decoded items and quarantined responses per
-    micro-batch under ``out``."""
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        checked = with_problem(batch).persist()
-        usable = checked.filter(F.col("problem").isNull())
-        write_batch(usable.select(*VERSION_SCHEMA.fieldNames()), os.path.join(out, "versions"), batch_id)
-        write_batch(_decoded_items(usable), os.path.join(out, "items"), batch_id)
-        write_batch(
-            checked.filter(F.col("problem").isNotNull()).select("response_id", "postcode", F.col("problem").alias("reason")),
-            os.path.join(out, "quarantine"),
-            batch_id,
-        )
-        checked.unpersist()
+    """Keep the response area-venue table and the quarantine under ``out``."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_responses(batch, batch_id, out)
 
     return (
-        response_stream.writeStream.foreachBatch(record)
+        response_stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -113,19 +110,14 @@ def start_response_tables(response_stream: DataFrame, out: str, checkpoint: str)
 
 def current_response_venues(spark: SparkSession, out: str) -> DataFrame:
     """The response area-venue table: the items of each postcode's greatest
-    recorded version."""
-    versions = read_log(spark, os.path.join(out, "versions"), VERSION_SCHEMA)
-    winners = versions.groupBy("postcode").agg(
-        F.max_by("response_id", F.struct("requested_at", "response_id")).alias("response_id")
-    )
-    items = read_log(spark, os.path.join(out, "items"), ITEM_SCHEMA)
-    current = items.join(winners.select("response_id"), "response_id", "left_semi")
-    return current.select(*[c for c in ITEM_SCHEMA.fieldNames() if c != "response_id"])
+    version."""
+    rows = read_merged(spark, os.path.join(out, "items"), ITEM_SCHEMA)
+    return rows.filter(F.col("item_pos").isNotNull()).select(*RESPONSE_VENUE_COLUMNS)
 
 
 def response_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Every unusable response seen by the stream, with the reason."""
-    return read_log(spark, os.path.join(out, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id").distinct()
+    return read_merged(spark, os.path.join(out, "quarantine"), QUARANTINE_SCHEMA).drop(PART).distinct()
 
 
 def competitor_counts(area_venues: DataFrame) -> DataFrame:
@@ -143,20 +135,21 @@ def hourly_volume_updates(response_stream: DataFrame, max_lag_hours: float = 24.
 
 
 def start_hourly_volume(response_stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Record the windows each micro-batch updated under ``out``."""
+    """Keep the counts of every window in the table ``out``, a part per month."""
     updates = hourly_volume_updates(response_stream)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        step = f"batch_{batch_id}"
+        finish_step(batch.sparkSession, out, step)
+        month = F.year("window_start") * 100 + F.month("window_start")
+        merge_rows(batch.withColumn(PART, month), out, ["window_start"], step)
 
     return (
-        updates.writeStream.outputMode("update").foreachBatch(record)
+        updates.writeStream.outputMode("update").foreachBatch(merge)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
 
 
 def hourly_volume(spark: SparkSession, out: str) -> DataFrame:
-    """The latest recorded counts of every window."""
-    log = read_log(spark, out, VOLUME_SCHEMA)
-    latest = log.groupBy("window_start").agg(F.max_by(F.struct("responses", "usable"), "batch_id").alias("v"))
-    return latest.select("window_start", "v.responses", "v.usable")
+    """The current counts of every window."""
+    return read_merged(spark, out, VOLUME_SCHEMA).drop(PART)
