@@ -13,13 +13,13 @@ from tests.rows import duck_rows, same_rows, spark_rows
 from venuescope.plans import jobs
 from venuescope.streaming import jobs as stream_jobs
 from venuescope.plans.reference_sql import REFERENCE_SQL
-from venuescope.sources.tables import INPUT_TABLES, table_path
+from venuescope.sources.tables import EXTRA_SCHEMAS, INPUT_TABLES, table_path
 
 
 def _duck(root: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, *EXTRA_SCHEMAS):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 

@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, pipeline, quality, report, segments
+from venuescope.plans import analysis, competition, pipeline, quality, report, segments, sites
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -442,6 +442,44 @@ def candidate_sites_in_region(
     return found[0].unionByName(found[1])
 
 
+# ---------------------------------------------------------------- sites
+
+def site_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Residents, spending, restaurants and competitors of every area name."""
+    t = _t(spark, root)
+    areas = pipeline.written_directory(t)
+    return sites.site_demographics(areas, pipeline.search_pairs(areas, pipeline.search_catalog(t)), t.area_demographics)
+
+
+def cluster_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Residents, spending and restaurants of every cluster."""
+    s = _Segmented(spark, root)
+    return sites.cluster_demographics(s.segments, s.pairs, s.t.area_demographics)
+
+
+def areas_like_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """How much each name's venue mix differs from that of the names with
+    competitors."""
+    return sites.areas_like_competitors(_written_pairs(_t(spark, root)))
+
+
+def competitor_catchment_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Competitors whose catchments overlap, with the areas they share."""
+    return sites.competitor_catchment_overlap(_written_pairs(_t(spark, root)), pipeline.RADIUS_M)
+
+
+def competitors_missed_by_search(spark: SparkSession, root: str) -> DataFrame:
+    """Competitors that only the search for their category returned."""
+    t = _t(spark, root)
+    return sites.competitors_missed_by_search(t.venue_responses, t.category_responses, t.venue_categories)
+
+
+def venue_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Venues of each category around each area, month by month."""
+    t = _t(spark, root)
+    return sites.venue_category_trend(pipeline.written_directory(t), t.venues, pipeline.RADIUS_M)
+
+
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:

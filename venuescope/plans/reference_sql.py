@@ -514,3 +514,76 @@ REFERENCE_SQL.update(
         "area_venues_incremental_refresh": AREA_VENUES_INCREMENTAL_REFRESH,
     }
 )
+
+
+# ------------------------------------------------------------------ sites
+
+SITE_DEMOGRAPHICS = _with(SEARCH_CTE, """
+, surveys AS (
+  SELECT DISTINCT * FROM area_demographics
+  QUALIFY rank() OVER (PARTITION BY postcode ORDER BY survey_year DESC) = 1
+)
+SELECT a.neighbourhood, CAST(sum(population) AS BIGINT), CAST(sum(households) AS BIGINT),
+       sum(household_spending * households)
+         / nullif(sum(households) FILTER (WHERE household_spending IS NOT NULL), 0),
+       sum(restaurant_spending * households)
+         / nullif(sum(households) FILTER (WHERE restaurant_spending IS NOT NULL), 0),
+       (SELECT count(*) FROM area_venues v
+        WHERE v.neighbourhood = a.neighbourhood AND contains(venue_category, 'Restaurant')),
+       (SELECT count(*) FROM area_venues v
+        WHERE v.neighbourhood = a.neighbourhood AND contains(venue_category, 'Thai Restaurant'))
+FROM (SELECT DISTINCT neighbourhood, postcode FROM area_directory) a LEFT JOIN surveys s ON s.postcode = a.postcode
+GROUP BY a.neighbourhood
+""")
+
+AREAS_LIKE_COMPETITORS = _with(SEARCH_CTE, """
+, names AS (
+  SELECT neighbourhood, count(*) AS n, count(*) FILTER (WHERE contains(venue_category, 'Thai Restaurant')) AS competitors
+  FROM area_venues GROUP BY neighbourhood
+),
+shares AS (
+  SELECT n.neighbourhood, n.competitors, c.venue_category, count(v.venue_id) / any_value(n.n) AS share
+  FROM names n
+  CROSS JOIN (SELECT DISTINCT venue_category FROM area_venues WHERE venue_category IS NOT NULL) c
+  LEFT JOIN area_venues v ON v.neighbourhood = n.neighbourhood AND v.venue_category = c.venue_category
+  GROUP BY ALL
+),
+target AS (SELECT venue_category, avg(share) AS share FROM shares WHERE competitors > 0 GROUP BY venue_category)
+SELECT s.neighbourhood, any_value(s.competitors), sqrt(sum(power(s.share - t.share, 2)))
+FROM shares s LEFT JOIN target t ON t.venue_category = s.venue_category GROUP BY s.neighbourhood
+""")
+
+COMPETITOR_CATCHMENT_OVERLAP = _with(SEARCH_CTE, f"""
+, found AS (SELECT * FROM area_venues WHERE contains(venue_category, 'Thai Restaurant')),
+p AS (SELECT DISTINCT venue_id, venue_latitude AS latitude, venue_longitude AS longitude FROM found),
+v AS (SELECT DISTINCT venue_id, venue_latitude, venue_longitude FROM found)
+SELECT p.venue_id, v.venue_id, {_HAVERSINE} AS distance_m,
+       (SELECT count(*) FROM (
+          SELECT postcode, borough, latitude, longitude FROM found f WHERE f.venue_id = p.venue_id
+          INTERSECT SELECT postcode, borough, latitude, longitude FROM found f WHERE f.venue_id = v.venue_id))
+FROM p JOIN v ON p.venue_id < v.venue_id WHERE {_HAVERSINE} <= 1000
+""")
+
+VENUE_CATEGORY_TREND = _with(SEARCH_CTE, f"""
+, months AS (SELECT DISTINCT CAST(date_trunc('month', updated_at) AS DATE) AS month FROM venues),
+as_of AS (
+  SELECT m.month, v.venue_id, v.is_closed, v.categories[1].name AS venue_category,
+         v.latitude AS venue_latitude, v.longitude AS venue_longitude
+  FROM months m JOIN venues v ON v.updated_at < m.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.month, v.venue_id ORDER BY v.updated_at DESC) = 1
+)
+SELECT p.postcode, p.borough, p.latitude, p.longitude, v.month, v.venue_category, count(*)
+FROM (SELECT DISTINCT postcode, borough, latitude, longitude FROM search_areas) p
+JOIN as_of v ON abs(v.venue_latitude - p.latitude) < 0.01 AND {_HAVERSINE} <= 500
+WHERE NOT v.is_closed AND v.venue_category IS NOT NULL
+GROUP BY ALL
+""")
+
+REFERENCE_SQL.update(
+    {
+        "site_demographics": SITE_DEMOGRAPHICS,
+        "areas_like_competitors": AREAS_LIKE_COMPETITORS,
+        "competitor_catchment_overlap": COMPETITOR_CATCHMENT_OVERLAP,
+        "venue_category_trend": VENUE_CATEGORY_TREND,
+    }
+)

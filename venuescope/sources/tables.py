@@ -95,6 +95,20 @@ VENUE_CATEGORIES = T.StructType(
 
 CENSUS_PAGES = POSTAL_PAGES  # fetches of another site, stored alike
 
+AREA_DEMOGRAPHICS = T.StructType(
+    [
+        T.StructField("postcode", T.StringType()),
+        T.StructField("survey_year", T.IntegerType()),
+        T.StructField("population", T.LongType()),
+        T.StructField("households", T.LongType()),
+        T.StructField("household_spending", T.DoubleType()),
+        T.StructField("restaurant_spending", T.DoubleType()),
+    ]
+)
+
+# Searches restricted to one category.
+CATEGORY_RESPONSES = T.StructType([*VENUE_RESPONSES.fields, T.StructField("category_id", T.LongType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "postal_pages": POSTAL_PAGES,
     "postcode_points": POSTCODE_POINTS,
@@ -109,7 +123,11 @@ INPUT_TABLES = tuple(SCHEMAS)
 COORDINATES_HEADER = ("Postal Code", "Latitude", "Longitude")
 
 # Tables that single jobs read besides.
-EXTRA_SCHEMAS = {"census_pages": CENSUS_PAGES}
+EXTRA_SCHEMAS = {
+    "census_pages": CENSUS_PAGES,
+    "area_demographics": AREA_DEMOGRAPHICS,
+    "category_responses": CATEGORY_RESPONSES,
+}
 
 
 def table_path(root: str, name: str) -> str:
