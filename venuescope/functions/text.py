@@ -20,9 +20,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def contains_text(c: Column | str, text: str) -> Column:
-    """Case-sensitive literal substring test; null never matches (false)."""
-    return F.coalesce(F.instr(_col(c), text) > 0, F.lit(False))
+def contains_text(c: Column | str, text: str, regex: bool = False) -> Column:
+    """Case-sensitive test for a literal substring, or for a match of a regular
+    expression anywhere in the text; null never matches (false)."""
+    found = F.regexp_like(_col(c), F.lit(text)) if regex else F.instr(_col(c), text) > 0
+    return F.coalesce(found, F.lit(False))
 
 
 def trim_space(c: Column | str) -> Column:

@@ -80,26 +80,29 @@ def category_frequency(pairs: DataFrame, key: str = "neighbourhood", category: s
     )
 
 
-def pattern_share(pairs: DataFrame, key: str, text: str, category: str = "venue_category") -> DataFrame:
+def pattern_share(pairs: DataFrame, key: str, text: str, category: str = "venue_category",
+                  regex: bool = False) -> DataFrame:
     """Per key: n_pairs, n_matching (category contains ``text``) and share."""
-    hit = contains_text(category, text)
+    hit = contains_text(category, text, regex)
     counted = pairs.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_pairs"), F.count_if(hit).alias("n_matching")
     )
     return counted.withColumn("share", F.col("n_matching") / F.col("n_pairs"))
 
 
-def pattern_counts(pairs: DataFrame, key: str, text: str, category: str = "venue_category") -> DataFrame:
+def pattern_counts(pairs: DataFrame, key: str, text: str, category: str = "venue_category",
+                   regex: bool = False) -> DataFrame:
     """Per key with at least one match: count of pairs whose category
     contains ``text`` (case-sensitive); ordered by falling count, then key."""
-    matched = pairs.filter(contains_text(category, text))
+    matched = pairs.filter(contains_text(category, text, regex))
     return matched.groupBy(key).count().orderBy(F.desc("count"), F.col(key))
 
 
-def top_pattern_categories(pairs: DataFrame, text: str, k: int = 10, category: str = "venue_category") -> DataFrame:
+def top_pattern_categories(pairs: DataFrame, text: str, k: int = 10, category: str = "venue_category",
+                           regex: bool = False) -> DataFrame:
     """The ``k`` most frequent categories containing ``text``, ties by
     category ascending: venue_category, count."""
-    matched = pairs.filter(contains_text(category, text))
+    matched = pairs.filter(contains_text(category, text, regex))
     return matched.groupBy(category).count().orderBy(F.desc("count"), F.col(category)).limit(k)
 
 

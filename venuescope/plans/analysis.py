@@ -22,12 +22,11 @@ def areas_at_limit(areas: DataFrame, venues: DataFrame, radius_m: float, limit:
     keys = located.select(*AREA_POINT).distinct()
     points = keys.select("latitude", "longitude").distinct()
     usable = venues.filter(F.col("venue_latitude").isNotNull() & F.col("venue_longitude").isNotNull())
-    candidates = radius_candidates(points, usable.select("venue_id", "venue_latitude", "venue_longitude"), radius_m)
-    counts = candidates.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n_within"))
+    searched = usable.select("venue_id", "venue_latitude", "venue_longitude")
+    counts = radius_candidates(points, searched, radius_m).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n_within"))
     over = counts.filter(F.col("n_within") > limit)
     cutoff = (
-        nearest_per_point(candidates.join(over.select("latitude", "longitude"), ["latitude", "longitude"], "left_semi"),
-                          limit, rank_col="rank")
+        nearest_per_point(radius_candidates(over.select("latitude", "longitude"), searched, radius_m), limit, "rank")
         .filter(F.col("rank") == limit)
         .select("latitude", "longitude", F.col("distance_m").alias("cutoff_m"))
     )

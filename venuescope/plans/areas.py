@@ -65,9 +65,10 @@ def all_areas(rows: DataFrame, points: DataFrame) -> DataFrame:
     return attach_points(combine_postal_rows(rows), points)
 
 
-def narrow_to_city(areas: DataFrame, city: str = CITY) -> DataFrame:
-    """Areas whose borough contains ``city`` (case-sensitive)."""
-    return areas.filter(contains_text("borough", city))
+def narrow_to_city(areas: DataFrame, city: str = CITY, regex: bool = False) -> DataFrame:
+    """Areas whose borough contains ``city`` (case-sensitive), or matches it
+    as a regular expression."""
+    return areas.filter(contains_text("borough", city, regex))
 
 
 def area_directory(rows: DataFrame, points: DataFrame, city: str = CITY) -> DataFrame:
@@ -99,7 +100,7 @@ def located(directory: DataFrame) -> DataFrame:
     return directory.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def first_located_area(directory: DataFrame) -> DataFrame:
-    """The first located area in (postcode, borough, latitude, longitude)
-    order, as a one-row frame."""
-    return located(directory).orderBy("postcode", "borough", "latitude", "longitude").limit(1)
+def located_area_at(directory: DataFrame, position: int = 0) -> DataFrame:
+    """The located area at ``position``, counted from 0 in (postcode, borough,
+    latitude, longitude) order, as a frame of one row; none past the end."""
+    return located(directory).orderBy("postcode", "borough", "latitude", "longitude").offset(position).limit(1)

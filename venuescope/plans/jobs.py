@@ -168,10 +168,11 @@ def radius_venue_search(spark: SparkSession, root: str) -> DataFrame:
     return _written_pairs(_t(spark, root))
 
 
-def first_area_search(spark: SparkSession, root: str) -> DataFrame:
-    """The search around the first located directory area."""
+def first_area_search(spark: SparkSession, root: str, position: int = 0) -> DataFrame:
+    """The search around the first located directory area, or the one at
+    another ``position``."""
     t = _t(spark, root)
-    first = area_plans.first_located_area(pipeline.written_directory(t))
+    first = area_plans.located_area_at(pipeline.written_directory(t), position)
     pairs = radius_join(first, pipeline.searchable_venues(pipeline.search_catalog(t)),
                         pipeline.RADIUS_M, pipeline.VENUE_LIMIT)
     return pairs.select("venue_id", "venue", "venue_category", "venue_latitude", "venue_longitude", "distance_m")

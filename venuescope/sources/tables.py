@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and a reader for each.
 
-Every input is read with its schema declared, never inferred, so a drifting
-file fails at the scan instead of changing types downstream.  Column pruning
+Every input is read with its schema declared, never inferred, and a file that
+lacks a declared column is refused: Spark would read that column as nulls.  Column pruning
 and filters still reach the Parquet scan because the readers return plain
 scans.
 """
@@ -137,7 +137,11 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
-    return spark.read.schema((SCHEMAS | EXTRA_SCHEMAS)[name]).parquet(table_path(root, name))
+    declared, path = (SCHEMAS | EXTRA_SCHEMAS)[name], table_path(root, name)
+    missing = set(declared.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_coordinates_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -159,13 +163,19 @@ def read_coordinates_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables of one data folder."""
+    """Lazy accessors for the input tables of one data folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``points_csv`` names a coordinates CSV to read in place of the table
+    ``postcode_points``."""
+
+    def __init__(self, spark: SparkSession, root: str, points_csv: str | None = None):
         self.spark = spark
         self.root = root
+        self.points_csv = points_csv
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "postcode_points" and self.points_csv:
+            return read_coordinates_csv(self.spark, self.points_csv)
         if name in SCHEMAS or name in EXTRA_SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
