@@ -1,4 +1,5 @@
-"""Input table reports: shapes and repeated rows."""
+"""Input table reports: shapes and repeated rows.  They read the files with
+their own schema, so that added columns count."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.sources.tables import INPUT_TABLES, read_table
+from venuescope.sources.tables import INPUT_TABLES, table_path
 
 
 def table_shapes(spark: SparkSession, root: str, tables=INPUT_TABLES) -> DataFrame:
@@ -15,7 +16,7 @@ def table_shapes(spark: SparkSession, root: str, tables=INPUT_TABLES) -> DataFra
     Row counts come from Parquet footers."""
     parts = []
     for name in tables:
-        df = read_table(spark, root, name)
+        df = spark.read.parquet(table_path(root, name))
         parts.append(
             df.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name.lower()).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
@@ -39,7 +40,7 @@ def duplicate_row_report(spark: SparkSession, root: str, tables=INPUT_TABLES) ->
     non-null values of the first column)."""
     parts = []
     for name in tables:
-        df = read_table(spark, root, name)
+        df = spark.read.parquet(table_path(root, name))
         first = df.columns[0]
         # Each distinct count groups by its own value; one aggregate with both
         # would shuffle every row twice.
