@@ -8,7 +8,7 @@ import re
 import pytest
 
 from venuescope.llm.components import connected_components
-from venuescope.llm.near_duplicates import near_duplicate_groups
+from venuescope.llm.near_duplicates import _buckets, _still_apart, near_duplicate_groups
 
 
 def all_pairs(rows, shingle, percent):
@@ -50,6 +50,18 @@ def test_same_groups_as_comparing_all_pairs(spark, seed, bucket_size):
     assert len(found) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_work_on_a_large_group_grows_with_its_size(spark):
+    sketches = spark.createDataFrame([(i, [1, 2]) for i in range(400)], "doc_id long, bands array<long>")
+    buckets = _buckets(sketches, 10).cache()
+    sizes = [len(r.members) for r in buckets.collect()]
+    assert sum(sizes) == 2 * 400 and max(sizes) < 30
+    linked = spark.createDataFrame([(i, 0) for i in range(400)], "node long, component long")
+    assert _still_apart(buckets, linked, 10).count() == 0
+    # Document 7 is in no component: it meets each other one once in each band.
+    pairs = _still_apart(buckets, linked.where("node <> 7"), 10).where("doc_id <> 7")
+    assert pairs.count() == 2 * 399 and pairs.select("doc_id").distinct().count() == 399
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (2, "A B C D E F"), (None, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()

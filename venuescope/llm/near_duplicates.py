@@ -9,12 +9,17 @@ reaches ``percent`` hundredths; a group is what links connect.
 2. Representatives that agree on all minima of a band share a bucket.  With
    the default bands a pair of similarity 0.8 misses all buckets with
    probability 3e-6.  Buckets with equal members are compared once, and one
-   with more than ``bucket_size`` members is compared in pairs of parts, so no
-   task holds more than two parts.
-3. In a bucket a search walks along the links: each document found is compared
-   with those not found yet, first by sketch, then by full set.  It reports
-   the links it walked, fewer than the documents, not all pairs.
+   with more than ``bucket_size`` members is dealt into parts of about that
+   size, in each band anew.
+3. In a bucket or part a search walks along the links: each document found is
+   compared with those not found yet, first by sketch, then by full set.  It
+   reports the links it walked, fewer than the documents, not all pairs.
 4. Connected components join the links of all buckets.
+5. Documents of one large bucket that are still in different components are
+   compared in pairs of parts.  A group of copies is one component by then, so
+   this costs it nothing; whatever its size, all links count.
+
+A task reads its buckets one after the other and holds one, two parts at most.
 """
 
 from __future__ import annotations
@@ -27,7 +32,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.llm.components import connected_components
-from venuescope.llm.exchange import part_count
 from venuescope.llm.words import WORD_STEP, blocks, mix, span_codes, split_words, windows
 from venuescope.sources.sinks import write_table
 
@@ -60,15 +64,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent
     members = linkable.select("doc_id", "set_a", "set_b").distinct().join(classes, ["set_a", "set_b"]).select("doc_id", "first_id")
     firsts = linkable.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
-    buckets = _buckets(firsts.select("doc_id", "bands"), bucket_size)
-    parts = part_count(docs.sparkSession)
-    texts = buckets.select("bucket", F.explode("members").alias("doc_id")).join(docs, "doc_id")
-    links = (
-        texts.groupBy(F.pmod("bucket", F.lit(4 * parts)).alias("part"))
-        .applyInArrow(lambda table: _links(table, shingle, percent, bands * rows), "a long, b long")
-        .union(members.where("doc_id <> first_id").toDF("a", "b"))
-    )
-    found = connected_components(links)
+    def links(members: DataFrame) -> DataFrame:
+        # Members are packed so tightly in their file that its size says little
+        # about whether they can be broadcast.
+        texts = members.hint("merge").join(docs, "doc_id").select("bucket", "doc_id", "component", "text")
+        return texts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _links(batches, shingle, percent, bands * rows), "a long, b long")
+
+    buckets = write_table(_buckets(firsts.select("doc_id", "bands"), bucket_size), "buckets")
+    near = links(buckets.select("bucket", F.explode("members").alias("doc_id")).withColumn("component", F.col("doc_id")))
+    found = connected_components(near.union(members.where("doc_id <> first_id").toDF("a", "b")))
+    large = buckets.where("band is not null")
+    if not large.isEmpty():
+        apart = write_table(_still_apart(large, found, bucket_size), "buckets_apart")
+        if not apart.isEmpty():
+            found = connected_components(links(apart).union(found.select("node", "component")))
     return (
         sketches.select("doc_id", "n_shingles")
         .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -79,20 +88,31 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent
 
 def _buckets(sketches: DataFrame, bucket_size: int) -> DataFrame:
     """``bucket`` and ``members``: the distinct sets of at least two documents
-    that share a band, large ones as all pairs of their parts."""
+    that share a band.  Large ones come in parts, with their ``band``."""
     keyed = sketches.select("doc_id", F.explode("bands").alias("band"))
     crowded = keyed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    parted = (
-        keyed.join(crowded, "band")
-        .withColumn("parts", F.ceil(F.col("n") / bucket_size))
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        # Of several parts each pair of two holds both of them whole.
-        .where("parts = 1 or part <> other")
-    )
-    pairs = parted.groupBy("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    members = pairs.agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where("size(members) > 1")
-    return members.select("members").distinct().withColumn("bucket", F.xxhash64("members"))
+    parted = keyed.join(crowded, "band").withColumn("parts", F.ceil(F.col("n") / bucket_size)).withColumn("part", F.pmod(F.xxhash64("doc_id", "band"), "parts"))
+    members = parted.groupBy("band", "parts", "part").agg(F.sort_array(F.collect_set("doc_id")).alias("members")).where("parts > 1 or size(members) > 1")
+    return members.select("members", F.when(F.col("parts") > 1, F.col("band")).alias("band")).distinct().withColumn("bucket", F.xxhash64("members", "band"))
+
+
+def _still_apart(large: DataFrame, found: DataFrame, bucket_size: int) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``component``: pairs of parts that together
+    hold each two documents of a large bucket that no links join yet.
+
+    A component of more than ``bucket_size`` members has parts of its own, which
+    needn't be compared with each other; the rest of the bucket shares parts.
+    """
+    members = large.select("band", F.explode("members").alias("doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = members.groupBy("band", "component").agg(F.count("*").alias("n")).withColumn("own", F.col("n") > bucket_size)
+    sizes = sizes.withColumn("owner", F.when(F.col("own"), F.col("component")).otherwise(0))
+    pools = sizes.groupBy("band", "own", "owner").agg(F.ceil(F.sum("n") / bucket_size).alias("parts"))
+    places = pools.select("band", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"), "own", "owner").select("band", F.struct("own", "owner", "part").alias("place"))
+    pairs = places.join(places.withColumnRenamed("place", "other"), "band").where("place < other and not (place.own and other.own and place.owner = other.owner)")
+    pairs = pairs.select("band", F.xxhash64("band", "place", "other").alias("bucket"), F.explode(F.array("place", "other")).alias("place"))
+    placed = members.join(sizes.drop("n"), ["band", "component"]).join(pools, ["band", "own", "owner"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts") + 1)
+    return placed.select("band", "doc_id", "component", F.struct("own", "owner", "part").alias("place")).join(pairs, ["band", "place"]).select("bucket", "doc_id", "component")
 
 
 def _shingles(text: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,27 +160,39 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: i
             yield pa.record_batch([batch["doc_id"].slice(at, to - at).cast(pa.int64()), pa.array(sizes), pa.array(set_a), pa.array(set_b), lists], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
-def _links(table: pa.Table, shingle: int, percent: int, hashes: int) -> pa.Table:
+def _bucket_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket after the other, of batches sorted by bucket."""
+    held, last = [], None
+    for batch in batches:
+        bucket = batch["bucket"].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else [0]
+        for at, to in zip(edges[:-1], edges[1:], strict=True):
+            if held and bucket[at] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(at, to - at))
+            last = bucket[at]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, hashes: int) -> Iterator[pa.RecordBatch]:
     """The links that a search through each bucket walks."""
-    table = table.combine_chunks().sort_by("bucket")
-    bucket = table["bucket"].to_numpy()
-    edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-    found = []
-    for at, to in zip(edges[:-1], edges[1:], strict=True):
-        group = table.slice(at, to - at)
+    for group in _bucket_tables(batches):
         sets = []
         for _, _, text in blocks(group["text"]):
             codes, ends = _shingles(text, shingle)
             sets += [codes[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         ids = group["doc_id"].to_numpy()
-        found += [(ids[a], ids[b]) for a, b in walk_links(sets, percent, hashes)]
-    a, b = zip(*found, strict=True) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        if found := [(ids[a], ids[b]) for a, b in walk_links(sets, percent, hashes, group["component"].to_numpy())]:
+            a, b = zip(*found, strict=True)
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def walk_links(sets: list[np.ndarray], percent: int, hashes: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the graph that links sets whose similarity reaches
-    ``percent`` hundredths."""
+def walk_links(sets: list[np.ndarray], percent: int, hashes: int, component: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between sets whose similarity reaches ``percent`` hundredths, as
+    many as join all that such links connect.  Sets of one ``component`` are
+    joined already."""
     if len(sets) > 8:  # below that, sketches cost more than they save
         sketch = np.stack([_minima(x, hashes) for x in sets])
         wanted = percent / 100 - SKETCH_MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / hashes)
@@ -170,6 +202,11 @@ def walk_links(sets: list[np.ndarray], percent: int, hashes: int) -> Iterator[tu
         if not frontier:
             frontier, left = [left[0]], left[1:]
         here = frontier.pop()
+        if (joined := component[left] == component[here]).any():
+            frontier.extend(left[joined])
+            left = left[~joined]
+            if not len(left):
+                break
         likely = 100 * np.minimum(sizes[left], sizes[here]) >= percent * np.maximum(sizes[left], sizes[here])
         if len(sets) > 8:
             likely[likely] = (sketch[left[likely]] == sketch[here]).mean(1) >= wanted
