@@ -41,3 +41,9 @@ def test_totals_of_a_corpus(spark):
     found = {(r.source, r.tokenizer): (r.documents, r.tokens) for r in corpus_token_totals(docs).collect()}
     assert found == {("x", "words"): (2, 3), ("x", "word_bpe_49k"): (2, 4), (None, "words"): (2, 2), (None, "word_bpe_49k"): (2, 2)}
     assert corpus_token_totals(docs.limit(0)).count() == 0
+
+
+def test_each_row_without_an_id_counts(spark):
+    rows = [(None, "a b", "x", "en"), (None, "a b", "x", "en"), (None, "a", "y", "de"), (None, None, "y", None), (1, "a", "x", "en"), (1, "a", "x", "en")]
+    found = corpus_token_totals(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).where("tokenizer = 'words'")
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in found.collect()} == {("x", "en"): (3, 5), ("y", "de"): (1, 1), ("y", None): (1, 0)}

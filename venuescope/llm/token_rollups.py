@@ -55,11 +55,13 @@ class TokenLedger:
         """Commit ``changes``, one row for each document and tokenizer version:
         ``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``tokens``, which is
         null for a deletion.  Exact repeats count once; of several rows for one
-        document and version the largest count holds.  Rows without an id are
-        added and can't be revised.  False if the batch was committed before."""
+        document and version the largest count holds.  Each row without an id is
+        a document of its own, which can't be revised.  False if the batch was
+        committed before."""
         if batch_id in self._committed():
             return False
-        new = changes.groupBy("doc_id", "tokenizer").agg(F.max_by(F.struct("source", "lang", "tokens"), F.coalesce("tokens", F.lit(-1))).alias("x")).select("doc_id", "tokenizer", "x.*")
+        changes = changes.withColumn("_row_", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+        new = changes.groupBy("doc_id", "tokenizer", "_row_").agg(F.max_by(F.struct("source", "lang", "tokens"), F.coalesce("tokens", F.lit(-1))).alias("x")).select("doc_id", "tokenizer", "x.*")
         new = write_table(new, "token_changes")  # read twice below, counted once
         old = self.deltas().join(new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
         rows = (
