@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from venuescope.llm.language_id import document_languages
+import numpy as np
+
+from venuescope.llm.language_id import document_languages, train
 from venuescope.llm.quality_rules import COMMON_WORDS
 
 
@@ -27,3 +29,12 @@ def test_without_labels_or_rows(spark):
     schema = "doc_id long, text string, lang string"
     assert document_languages(spark.createDataFrame([(1, "the", None)], schema)).first().lang_pred == "und"
     assert document_languages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    # Languages made up for the test, each with one document among many others.
+    rare = [(1000 + i, f"{c}{c}a {c}o{c} " * 20, f"x{c}") for i, c in enumerate("bcdfghjk")]
+    common = [(i, " ".join(COMMON_WORDS["en"]), "en") for i in range(600)]
+    model = train(spark.createDataFrame(common + rare, "doc_id long, text string, lang string"), most_labelled=60)
+    assert model.labels == ["en", *sorted(lang for *_, lang in rare)]
+    assert all(np.abs(model.weights).sum(0) > 0)

@@ -3,8 +3,9 @@
 A text's features are its hashed runs of two and three characters, weighted by
 term frequency and inverse document frequency.  Document frequencies come from
 all labelled documents.  The regression is trained with follow-the-regularised-
-leader and elastic-net penalties on a bounded sample of them, and a temperature
-fitted on a part kept back turns its scores into calibrated probabilities.
+leader and elastic-net penalties on a bounded sample of each language, so that
+rare ones are learned too, and a temperature fitted on a part kept back turns
+its scores into calibrated probabilities.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.llm.words import blocks
@@ -23,8 +24,10 @@ from venuescope.llm.words import blocks
 UNKNOWN = "und"
 FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
-#: The most labelled documents that the regression is fitted on.
+#: Labelled documents that the regression is fitted on, shared evenly by the
+#: languages; each may give as many as the bounds below, however many there are.
 MOST_LABELLED = 2000
+LEAST_SHARE, MOST_SHARE = 50, 1000
 #: Step size, smoothing, and weights of the absolute and squared penalties.
 STEP, SMOOTHING, ABSOLUTE, SQUARED = 0.3, 1.0, 0.02, 0.001
 PASSES = 3
@@ -102,13 +105,16 @@ def train(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> LanguageMo
     """A model of the languages in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Document frequencies cover all its rows; the regression is fitted on the
-    ``most_labelled`` rows with the smallest hashes of their ids.  None if no
-    row has a language.
+    rows of each language with the smallest hashes of their ids: an even share
+    of ``most_labelled``, but ``LEAST_SHARE`` to ``MOST_SHARE`` rows.  None if
+    no row has a language.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    chosen = [r[0] for r in labelled.select(F.xxhash64("doc_id").alias("hash")).orderBy("hash").limit(most_labelled).collect()]
-    if not chosen:
+    labelled = labelled.where("lang is not null and text is not null").withColumn("hash", F.xxhash64("doc_id"))
+    labels = sorted(r.lang for r in labelled.select("lang").distinct().collect())
+    if not labels:
         return None
+    share = min(max(most_labelled // len(labels), LEAST_SHARE), MOST_SHARE)
+    limits = _first_of_each(labelled.select("lang", "hash"), share).groupBy("lang").agg(F.max("hash").alias("last")).collect()
     seen = _document_frequencies(labelled)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + np.float32(1)
 
@@ -120,13 +126,25 @@ def train(labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> LanguageMo
                 some = [batch[c].slice(row, len(counts)) for c in ("hash", "lang")]
                 yield pa.record_batch([*some, pa.array([u.tobytes() for u in used]), pa.array([x[u].tobytes() for x, u in zip(values, used, strict=True)])], ["hash", "lang", "features", "amounts"])
 
-    sample = labelled.withColumn("hash", F.xxhash64("doc_id")).where(F.col("hash") <= chosen[-1]).select("hash", "lang", "text")
-    rows = sample.mapInArrow(sparse, "hash long, lang string, features binary, amounts binary").orderBy("hash").limit(most_labelled).collect()
-    labels = sorted({r.lang for r in rows})
-    data = [(np.frombuffer(r.features, np.uint16), np.frombuffer(r.amounts, np.float32), labels.index(r.lang)) for r in rows]
-    kept_back = data[::5]
-    weights = _fit([x for i, x in enumerate(data) if i % 5] or data, len(labels))
-    return LanguageModel(labels, weights, idf, _temperature(kept_back, weights))
+    last = F.broadcast(labelled.sparkSession.createDataFrame(limits, "lang string, last long"))
+    near = labelled.join(last, "lang").where("hash <= last").select("hash", "lang", "text")
+    sample = _first_of_each(near, share)  # ids may repeat
+    rows = sample.mapInArrow(sparse, "hash long, lang string, features binary, amounts binary").orderBy("hash").collect()
+    place = {lang: i for i, lang in enumerate(labels)}
+    learned, kept_back, seen_of = [], [], [0] * len(labels)
+    for r in rows:
+        label = place[r.lang]
+        seen_of[label] += 1
+        # A language of fewer than five documents keeps none back.
+        (learned if seen_of[label] % 5 else kept_back).append((np.frombuffer(r.features, np.uint16), np.frombuffer(r.amounts, np.float32), label))
+    weights = _fit(learned, len(labels))
+    return LanguageModel(labels, weights, idf, _temperature(kept_back or learned, weights))
+
+
+def _first_of_each(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows of each ``lang`` with the smallest ``hash``."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    return rows.withColumn("_rank_", rank).where(F.col("_rank_") <= n).drop("_rank_")
 
 
 def _fit(data: list[tuple[np.ndarray, np.ndarray, int]], labels: int) -> np.ndarray:
