@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from venuescope.llm.language_model import CLASSES, FEATURES, ROWS, _log_chances, _tokens, document_scores
+from venuescope.llm.language_model import CLASSES, FEATURES, ROWS, _log_chances, _tokens, _within_class, document_scores, score_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -61,3 +61,18 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     found = document_scores(spark.createDataFrame([(None, "a b"), (3, "a"), (3, "a")], SCHEMA)).collect()
     assert sorted(r.n_tokens for r in found) == [2, 2, 3] and not any(r.held_out for r in found if r.doc_id is None)
     assert document_scores(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_of_one_class_depend_on_the_words_before(spark):
+    rng = random.Random(4)
+    pairs = ["the cat", "my pat"]  # one class for both nouns, as often each
+    rows = [(i, " ".join(rng.choice(pairs) for _ in range(30)), False) for i in range(200)]
+    rows += [(1000, "the cat my pat " * 5, True), (1001, "the pat my cat " * 5, True)]
+    score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert score[1000] > score[1001] + 10
+
+
+def test_shares_within_a_class_sum_to_one():
+    share, after_skip, after = np.array([0.5, 0.3, 0.2]), np.array([4.0, 0, 1]), np.array([0.0, 2, 0])
+    found = _within_class(share, [after_skip, np.full(3, 5.0), after, np.full(3, 2.0)], np.zeros(3, bool))
+    assert found.sum() == pytest.approx(1) and found == pytest.approx([4 / 9, 19 / 45, 2 / 15])

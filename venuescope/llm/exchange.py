@@ -43,3 +43,14 @@ def bucket_slices(buckets: np.ndarray, parts: int) -> Iterator[tuple[int, slice]
 def unpack(column, kind) -> np.ndarray:
     """All packed values of a binary column, one after the other."""
     return np.concatenate([np.frombuffer(x, kind) for x in column.to_pylist()] or [np.empty(0, kind)])
+
+
+def pack_planes(values: np.ndarray) -> bytes:
+    """Integers with all their lowest bytes first, then the next ones: small
+    values leave runs of zeros, which Spark's compression takes out."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack_planes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()

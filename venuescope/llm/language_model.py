@@ -1,17 +1,20 @@
-"""Language-model scores by a hashed maximum-entropy model.
+"""Language-model scores by a hashed maximum-entropy model of word classes and
+context counts of words.
 
 The probability of a token is that of its class, given the tokens before it,
 times that of the token within its class.  A softmax over the classes reads
 hashed features: the class and the word before, the pair of classes before,
-and the class before the last word, which skips that.  Within a class, tokens
-have their smoothed share of the corpus's counts.  A class follows from a
-word's last two bytes, so unseen words have one too, and share one unit of
-smoothing in each class.  The probabilities of all tokens sum to one.
+and the class before the last word, which skips that.  Within a class, a token
+has its share of what followed the word before in the corpus, smoothed by its
+share after the word before that one (a skip), and this by its share of all
+counts.  A class follows from a word's last two bytes, so unseen words have one
+too, and share one unit of smoothing in each class.  The probabilities of all
+tokens sum to one.
 
 Training runs in rounds over the whole corpus.  In each, every task updates a
 copy of the weights by the gradients of its documents, and the changes are
-averaged by tokens.  Corpus counts of any vocabulary size are looked up through
-packed hash buckets (``exchange``).
+averaged by tokens.  Corpus counts of tokens and of their contexts, as many as
+the corpus has, are looked up through packed hash buckets (``exchange``).
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.llm.exchange import CHUNK, bucket_slices, part_count, with_chunk
+from venuescope.llm.exchange import CHUNK, bucket_slices, pack_planes, part_count, unpack, unpack_planes, with_chunk
 from venuescope.llm.language_id import fold
 from venuescope.llm.words import blocks, mix, split_words
 from venuescope.sources.sinks import write_table
@@ -35,6 +38,13 @@ END_CLASS, END_CODE = CLASSES - 1, np.uint64(0x0E0F7E87)
 ROW_BITS, FEATURES = 13, 4
 ROWS = 1 << ROW_BITS
 ROUNDS, BATCH, STEP = 3, 16384, 0.5
+#: What is counted: tokens; then for the word two before (the skip) and the word
+#: before, how often each token and each class followed it.
+LEVELS = 5
+#: The bits of a context's hash that count: the upper 44, to send less.
+CONTEXT_BITS = np.uint64(0xFFFFFFFFFFF00000)
+#: Occurrences of a context that weigh as much as the estimate without it.
+PRIOR = 4.0
 #: Rows of the weight table that travel as one packed row.
 SLICE = 512
 
@@ -50,6 +60,16 @@ def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(words.codes(), ends, END_CODE), np.insert(kind, ends, END_CLASS).astype(np.int64), words.counts + 1
 
 
+def _counted(level: int, codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The hash under which each token is counted on a level of ``LEVELS``."""
+    if not level:
+        return codes
+    back = 2 if level < 3 else 1
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    before = np.where(place >= back, np.roll(codes, back), np.uint64(back))
+    return mix(mix(before + np.uint64(level)) + (codes if level % 2 else kinds.astype(np.uint64))) & CONTEXT_BITS
+
+
 def _feature_rows(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The weight rows of each token's features."""
     place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -117,40 +137,62 @@ def train_classes(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
-def _vocabulary(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens of a chunk with class and number in documents that
-    train."""
-    codes, kinds, trains = [], [], []
+def _vocabulary(tokens: list[tuple], level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a chunk's tokens are counted under on a level, distinct, with number
+    in documents that train and, for tokens themselves, class."""
+    codes = np.concatenate([_counted(level, *t[:3]) for t in tokens])
+    code, place = np.unique(codes, return_inverse=True)
+    kind = np.zeros(0 if level else len(code), np.uint8)
+    if not level:
+        kind[place] = np.concatenate([t[1] for t in tokens])
+    return code, kind, np.bincount(place, np.concatenate([t[3] for t in tokens]), len(code)).astype(np.uint32)
+
+
+def _chunk_tokens(rows: pa.Table) -> list[tuple]:
+    """Per block of texts what ``_tokens`` gives, and whether each token trains."""
+    out = []
     for at, to, text in blocks(rows["text"]):
-        code, kind, counts = _tokens(text)
-        held_out = rows["held_out"].slice(at, to - at).to_numpy()
-        codes.append(code)
-        kinds.append(kind.astype(np.uint8))
-        trains.append(np.repeat(~held_out, counts))
-    code, first, place = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
-    return code, np.concatenate(kinds)[first], np.bincount(place, np.concatenate(trains), len(code)).astype(np.uint32)
+        codes, kinds, counts = _tokens(text)
+        out.append((codes, kinds, counts, np.repeat(~rows["held_out"].slice(at, to - at).to_numpy(), counts)))
+    return out
 
 
 def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
-    code, kind, count = _vocabulary(rows)
-    bucket = (code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the code
-    out = [(b, key[0].as_py(), code[s].tobytes(), kind[s].tobytes(), count[s].tobytes()) for b, s in bucket_slices(bucket, parts)]
+    tokens, out = _chunk_tokens(rows), []
+    for level in range(LEVELS):
+        code, kind, count = _vocabulary(tokens, level)
+        bucket = (code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the code
+        shift = np.uint64(20 if level else 0)
+        out += [(level, b, key[0].as_py(), pack_planes(np.diff(code[s] >> shift, prepend=np.uint64(0))), kind[s].tobytes(), pack_planes(count[s])) for b, s in bucket_slices(bucket, parts)]
     columns = list(zip(*out, strict=True))
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), *[pa.binary()] * 3), strict=True)], names=["bucket", CHUNK, "codes", "kinds", "counts"])
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (*[pa.int32()] * 3, *[pa.binary()] * 3), strict=True)], names=["level", "bucket", CHUNK, "codes", "kinds", "counts"])
 
 
 def _answer(key: tuple, rows: pa.Table) -> pa.Table:
-    """The corpus's count of each token that a chunk asks for, in its order;
-    and as chunk -1 the tokens and distinct tokens of each class."""
-    asked = [np.frombuffer(x, np.uint64) for x in rows["codes"].to_pylist()]
-    code, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
-    kind = np.concatenate([np.frombuffer(x, np.uint8) for x in rows["kinds"].to_pylist()])[first]
-    total = np.bincount(place, np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"].to_pylist()]), len(code))
-    sums = np.concatenate([np.bincount(kind, x, CLASSES) for x in (total, total > 0)]).astype(np.int64)
+    """The corpus's count of all that a chunk asks for, in its order; and as
+    chunk -1 the tokens and distinct tokens of each class."""
+    level, bucket = (k.as_py() for k in key)
+    asked = [np.cumsum(unpack_planes(x, np.uint64), dtype=np.uint64) for x in rows["codes"].to_pylist()]
+    code, place = np.unique(np.concatenate(asked), return_inverse=True)
+    total = np.bincount(place, np.concatenate([unpack_planes(x, np.uint32) for x in rows["counts"].to_pylist()]), len(code))
     ends = np.cumsum([len(x) for x in asked])
-    answers = [total[place[end - len(x) : end]].astype(np.uint32).tobytes() for x, end in zip(asked, ends, strict=True)]
-    chunks = [*rows[CHUNK].to_pylist(), -1]
-    return pa.table([pa.array(chunks, pa.int32()), pa.array([key[0].as_py()] * len(chunks), pa.int32()), pa.array([*answers, sums.tobytes()])], names=[CHUNK, "bucket", "counts"])
+    answers = [pack_planes(total[place[end - len(x) : end]].astype(np.uint32)) for x, end in zip(asked, ends, strict=True)]
+    chunks = rows[CHUNK].to_pylist()
+    if not level:
+        kind = np.zeros(len(code), np.uint8)
+        kind[place] = unpack(rows["kinds"], np.uint8)
+        answers.append(np.concatenate([np.bincount(kind, x, CLASSES) for x in (total, total > 0)]).astype(np.int64).tobytes())
+        chunks.append(-1)
+    return pa.table([pa.array(chunks, pa.int32()), *[pa.array([x] * len(chunks), pa.int32()) for x in (level, bucket)], pa.array(answers)], names=[CHUNK, "level", "bucket", "counts"])
+
+
+def _within_class(share: np.ndarray, followed: list[np.ndarray], trains: np.ndarray) -> np.ndarray:
+    """The probability of each token within its class.  ``share`` is that
+    without context, and ``followed`` has the counts of levels 1 and up.  A
+    token that trains doesn't count as its own evidence."""
+    for token, kind in zip(followed[::2], followed[1::2], strict=True):
+        share = (token - trains + PRIOR * share) / (kind - trains + PRIOR)
+    return share
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -165,8 +207,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = part_count(docs.sparkSession)
     docs = docs.select("doc_id", "text", "held_out")
     chunked = with_chunk(docs, "doc_id", parts)
-    asked = chunked.groupBy(CHUNK).applyInArrow(lambda key, rows: _ask(key, rows, parts), f"bucket int, {CHUNK} int, codes binary, kinds binary, counts binary")
-    answers = write_table(asked.groupBy("bucket").applyInArrow(_answer, f"{CHUNK} int, bucket int, counts binary"), "token_counts")
+    asked = chunked.groupBy(CHUNK).applyInArrow(lambda key, rows: _ask(key, rows, parts), f"level int, bucket int, {CHUNK} int, codes binary, kinds binary, counts binary")
+    answers = write_table(asked.groupBy("level", "bucket").applyInArrow(_answer, f"{CHUNK} int, level int, bucket int, counts binary"), "token_counts")
     sums = np.zeros((2, CLASSES), np.int64)
     for row in answers.where(F.col(CHUNK) == -1).select("counts").toLocalIterator():
         sums += np.frombuffer(row[0], np.int64).reshape(2, CLASSES)
@@ -179,18 +221,24 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 
 def _score(rows: pa.Table, answers: pa.Table, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
-    answers = answers.sort_by("bucket")
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in answers["counts"].to_pylist()]).astype(float)
-    vocabulary, _, _ = _vocabulary(rows)
+    answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
+    levels, packed = answers["level"].to_numpy(), answers["counts"]
+    texts, found = _chunk_tokens(rows), []
+    for level in range(LEVELS):
+        at, to = np.searchsorted(levels, [level, level + 1])
+        counts = np.concatenate([unpack_planes(x, np.uint32) for x in packed.slice(at, to - at).to_pylist()])
+        place = np.unique(np.concatenate([_counted(level, *t[:3]) for t in texts]), return_inverse=True)[1]
+        found.append(counts[place])
     (tokens, kinds_seen), everything = sums, sums[0].sum()
     base_total = np.log10(everything + 0.5 * (sums[1].sum() + 1))
     class_total = np.log10(tokens + 0.5 * (kinds_seen + 1))
-    out = []
-    for _, _, text in blocks(rows["text"]):
-        codes, kinds, lengths = _tokens(text)
-        count = counts[np.searchsorted(vocabulary, codes)]
+    out, begin = [], 0
+    for codes, kinds, lengths, trains in texts:
+        count, *followed = (x[begin : begin + len(codes)].astype(float) for x in found)
+        begin += len(codes)
         share = np.log10(count + 0.5)
-        within, features = share - class_total[kinds], _feature_rows(codes, kinds, lengths)
+        within = np.log10(_within_class(10 ** (share - class_total[kinds]), followed, trains))
+        features = _feature_rows(codes, kinds, lengths)
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
             chances = _log_chances(weights, features[some])
