@@ -10,6 +10,7 @@ from venuescope.llm.language_model import document_scores
 from venuescope.llm.near_duplicates import near_duplicate_groups
 from venuescope.llm.nearest_neighbours import nearest_neighbours
 from venuescope.llm.packing import piece_digests
+from venuescope.llm.quality_classifier import document_quality_scores
 from venuescope.llm.quality_rules import quality_verdicts
 from venuescope.llm.source_mix import mixed_sizes
 from venuescope.llm.substring_dedup import passage_digests
@@ -70,3 +71,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version."""
     return corpus_token_totals(_read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is by its words, as learned from labels."""
+    return document_quality_scores(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
