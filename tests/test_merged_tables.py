@@ -32,20 +32,20 @@ def _open(spark, table):
 def test_late_and_repeated_versions_change_nothing(spark):
     table = new_run_dir(spark, "merged")
     batch = _versions(spark, (1, 5, 42.0, False), (1, 5, 42.0, False), (2, 6, 42.1, True), (3, 1, 42.2, False))
-    catalog.merge_versions(batch, table, "first")
+    catalog.merge_versions(batch, table)
     assert _open(spark, table) == {1: 42.0, 3: 42.2}
     before = _files(table)
-    catalog.merge_versions(batch, table, "second")
-    catalog.merge_versions(_versions(spark, (2, 2, 42.9, False), (1, 4, 42.9, True)), table, "third")
+    catalog.merge_versions(batch, table)
+    catalog.merge_versions(_versions(spark, (2, 2, 42.9, False), (1, 4, 42.9, True)), table)
     assert _files(table) == before
-    catalog.merge_versions(_versions(spark, (2, 7, 42.5, False)), table, "fourth")
+    catalog.merge_versions(_versions(spark, (2, 7, 42.5, False)), table)
     assert _open(spark, table) == {1: 42.0, 2: 42.5, 3: 42.2}
     assert len(set(before) - set(_files(table))) == 1
 
 
 def test_a_stop_while_parts_are_replaced_loses_no_row(spark, monkeypatch):
     table = new_run_dir(spark, "merged")
-    catalog.merge_versions(_versions(spark, *[(i, 1, 42.0, False) for i in range(40)]), table, "first")
+    catalog.merge_versions(_versions(spark, *[(i, 1, 42.0, False) for i in range(40)]), table)
     update = _versions(spark, (1, 2, 43.0, False))
     replace = merged_tables._replace_parts
 
@@ -56,9 +56,9 @@ def test_a_stop_while_parts_are_replaced_loses_no_row(spark, monkeypatch):
 
     monkeypatch.setattr(merged_tables, "_replace_parts", stop_half_way)
     with pytest.raises(RuntimeError, match="stopped"):
-        catalog.merge_versions(update, table, "second")
+        catalog.merge_versions(update, table)
     monkeypatch.undo()
-    catalog.merge_versions(update, table, "second")
+    catalog.merge_versions(update, table)
     assert _open(spark, table) == {i: 43.0 if i == 1 else 42.0 for i in range(40)}
 
 
@@ -72,7 +72,7 @@ def test_a_stop_between_pairs_and_catalog_is_repeated_right(spark, monkeypatch):
         return {(r.postcode, r.venue_id) for r in refresh.refreshed_area_venues(spark, out, areas, limit=2).collect()}
 
     first = _versions(spark, (1, 1, 42.0, False), (2, 1, 42.001, False), (3, 1, 42.002, False))
-    refresh.refresh_batch(first, 0, points, out, 500.0)
+    refresh.refresh_batch(first, points, out, 500.0)
     assert pairs() == {("A", 1), ("A", 2)}
 
     merge = refresh.merge_rows
@@ -86,10 +86,30 @@ def test_a_stop_between_pairs_and_catalog_is_repeated_right(spark, monkeypatch):
     moved = _versions(spark, (1, 2, 43.0, False))
     monkeypatch.setattr(refresh, "merge_rows", stop_before_catalog)
     with pytest.raises(RuntimeError, match="stopped"):
-        refresh.refresh_batch(moved, 1, points, out, 500.0)
+        refresh.refresh_batch(moved, points, out, 500.0)
     monkeypatch.undo()
-    refresh.refresh_batch(moved, 1, points, out, 500.0)
+    refresh.refresh_batch(moved, points, out, 500.0)
     assert pairs() == {("A", 2), ("A", 3), ("C", 1)}
 
-    refresh.refresh_batch(_versions(spark, *[(i, 3, 42.0, True) for i in (1, 2, 3)]), 2, points, out, 500.0)
+    refresh.refresh_batch(_versions(spark, *[(i, 3, 42.0, True) for i in (1, 2, 3)]), points, out, 500.0)
     assert pairs() == set()
+
+
+def test_content_restored_after_a_stop_never_undoes_later_loads(spark, monkeypatch):
+    table = new_run_dir(spark, "merged")
+    catalog.merge_versions(_versions(spark, (1, 1, 42.0, False), (2, 1, 42.0, False)), table)
+    update = _versions(spark, (1, 2, 43.0, False))
+    replace = merged_tables._replace_parts
+
+    def stop_after(rows, target):
+        replace(rows, target)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(merged_tables, "_replace_parts", stop_after)
+    with pytest.raises(RuntimeError, match="stopped"):
+        catalog.merge_versions(update, table)
+    monkeypatch.undo()
+    catalog.merge_versions(update, table)
+    catalog.merge_versions(_versions(spark, (1, 3, 44.0, False)), table)
+    catalog.merge_versions(_versions(spark, (2, 4, 45.0, False)), table)
+    assert _open(spark, table) == {1: 44.0, 2: 45.0}

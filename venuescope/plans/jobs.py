@@ -74,7 +74,7 @@ def venue_catalog_current(spark: SparkSession, root: str, table: str | None = No
     """One current row per open venue.  The versions are merged into the
     current-venues table at ``table``, by default a new one."""
     table = table or new_run_dir(spark, "tables/venues_current")
-    catalog.merge_versions(_t(spark, root).venues, table, "load")
+    catalog.merge_versions(_t(spark, root).venues, table)
     return catalog.written_catalog(spark, table)
 
 

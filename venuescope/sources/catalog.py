@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuescope.functions.text import first_category_name
-from venuescope.sources.merged_tables import finish_step, hashed_part, merge_rows, parts_of, path_exists, read_merged
+from venuescope.sources.merged_tables import finish_stopped_merge, hashed_part, merge_rows, parts_of, path_exists, read_merged
 
 CURRENT_COLUMNS = (
     "venue_id",
@@ -118,22 +118,22 @@ def stored_versions(spark: SparkSession, table: str, parts: list[int] | None = N
 def changed_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> DataFrame:
     """The newest versions among the rows ``venues`` that the written catalog
     does not hold yet, with their part."""
-    incoming = newest_versions(version_rows(venues)).withColumn("part", hashed_part(parts, "venue_id"))
+    part = hashed_part(parts, "venue_id").alias("part")
+    incoming = newest_versions(version_rows(venues)).select("*", part)
     spark = venues.sparkSession
     if not path_exists(spark, table):
         return incoming
-    incoming = incoming.persist()
-    stored = stored_versions(spark, table, parts_of(incoming))
+    stored = stored_versions(spark, table, parts_of(venues.select(part)))
     known = stored.join(incoming.select("venue_id"), "venue_id", "left_semi")
     return newest_versions(known.unionByName(incoming)).select(*known.columns).subtract(known)
 
 
-def merge_versions(venues: DataFrame, table: str, step: str, parts: int = CATALOG_PARTS) -> None:
+def merge_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> None:
     """Merge version rows into the written catalog, in any order and as often
     as they come."""
-    finish_step(venues.sparkSession, table, step)
+    finish_stopped_merge(venues.sparkSession, table)
     changed = changed_versions(venues, table, parts).persist()
-    merge_rows(changed, table, ["venue_id"], step)
+    merge_rows(changed, table, ["venue_id"])
     changed.unpersist()
 
 

@@ -5,8 +5,9 @@ derives from the key.  A merge reads and rewrites only the parts that its rows
 belong to, so its cost follows the batch and not the table's history.
 
 Spark replaces parts one after another.  The new content is therefore written
-whole to a folder of its own first: when a step is repeated after a stop, it
-finds that content and puts it in place again, so no part is lost half way.
+whole to a folder of its own first.  Whatever merge comes next after a stop finds
+that content and puts it in place before anything else, once, so no part is lost
+half way and no later merge is undone.
 A merge of rows that the table already holds leaves it as it is.
 """
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART = "part"
+# Marks staged content that is in place (Parquet readers skip such files).
+PLACED = "_PLACED"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -62,21 +65,29 @@ def _replace_parts(rows: DataFrame, table: str) -> None:
      .partitionBy(PART).parquet(table))
 
 
-def finish_step(spark: SparkSession, table: str, step: str) -> None:
-    """Put in place what a stopped attempt at ``step`` had written whole."""
-    pattern, files = _file_system(spark, f"{table}_steps/{step}/*/_SUCCESS")
-    for marker in list(files.globStatus(pattern) or [])[:1]:
-        _replace_parts(spark.read.parquet(marker.getPath().getParent().toString()), table)
+def finish_stopped_merge(spark: SparkSession, table: str) -> None:
+    """Put in place what a stopped merge had written whole.  Call it before the
+    table is read for a merge.  Such content is marked, and never used again."""
+    pattern, files = _file_system(spark, f"{table}_merges/*/_SUCCESS")
+    for status in list(files.globStatus(pattern) or []):
+        staged = status.getPath().getParent().toString()
+        if not path_exists(spark, f"{staged}/{PLACED}"):
+            _replace_parts(spark.read.parquet(staged), table)
+            _mark_placed(spark, staged)
 
 
-def merge_rows(rows: DataFrame, table: str, keys: list[str], step: str, replaced: DataFrame | None = None) -> None:
+def _mark_placed(spark: SparkSession, staged: str) -> None:
+    marker, files = _file_system(spark, f"{staged}/{PLACED}")
+    files.create(marker).close()
+
+
+def merge_rows(rows: DataFrame, table: str, keys: list[str], replaced: DataFrame | None = None) -> None:
     """Put ``rows`` (with their ``part``) into the table.
 
     Stored rows of the same parts go when ``keys`` match a row of
     ``replaced``, by default ``rows`` itself; null keys match each other.
     A part that loses rows must get at least one, or it stays as it was.
-    ``step`` names this merge; repeat it under the same name after a stop,
-    with ``finish_step`` first.
+    Call ``finish_stopped_merge`` first, and repeat a merge that was stopped.
     """
     spark = rows.sparkSession
     parts = parts_of(rows)
@@ -89,7 +100,7 @@ def merge_rows(rows: DataFrame, table: str, keys: list[str], step: str, replaced
     stored = read_merged(spark, table, schema, parts).alias("stored")
     gone = (rows if replaced is None else replaced).select(*keys).alias("gone")
     match = [F.col(f"stored.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in keys]
-    attempt = f"{table}_steps/{step}/{uuid.uuid4().hex}"
+    attempt = f"{table}_merges/{uuid.uuid4().hex}"
     stored.join(gone, match, "left_anti").unionByName(rows).write.parquet(attempt)
     _replace_parts(spark.read.parquet(attempt), table)
     written, files = _file_system(spark, attempt)

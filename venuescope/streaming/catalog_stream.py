@@ -18,7 +18,7 @@ def start_catalog_upsert(venue_stream: DataFrame, table: str, checkpoint: str,
     """Start the upsert stream from a streaming frame of venue rows."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch, table, f"batch_{batch_id}")
+        merge_versions(batch, table)
 
     writer = venue_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuescope.operators.spatial import nearest_per_point, radius_candidates
 from venuescope.sources.catalog import changed_versions, stored_versions
-from venuescope.sources.merged_tables import PART, finish_step, merge_rows, parts_of, read_merged
+from venuescope.sources.merged_tables import PART, finish_stopped_merge, merge_rows, parts_of, read_merged
 
 PAIR_SCHEMA = T.StructType(
     [
@@ -40,9 +40,9 @@ PAIR_SCHEMA = T.StructType(
 
 
 def _map_part() -> Column:
-    """Part of an area point: its cell of half a degree, so neighbours share
-    one (at most 259,200 parts on the globe)."""
-    return (F.floor(F.col("latitude") * 2) * 720 + F.floor(F.col("longitude") * 2)).cast("int")
+    """Part of an area point: its cell of a twentieth of a degree, some five
+    kilometres, so a batch rewrites the neighbourhoods that it touches."""
+    return (F.floor(F.col("latitude") * 20) * 7200 + F.floor(F.col("longitude") * 20)).cast("int")
 
 
 def _located(versions: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def _located(versions: DataFrame) -> DataFrame:
     )
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, points: DataFrame, out: str, radius_m: float) -> None:
+def refresh_batch(batch: DataFrame, points: DataFrame, out: str, radius_m: float) -> None:
     """Merge one batch of venue rows into the pairs, then into the catalog."""
-    spark, step = batch.sparkSession, f"batch_{batch_id}"
+    spark = batch.sparkSession
     catalog, pairs = os.path.join(out, "catalog"), os.path.join(out, "pairs")
-    finish_step(spark, pairs, step)
-    finish_step(spark, catalog, step)
+    for table in (pairs, catalog):
+        finish_stopped_merge(spark, table)
 
     changed = changed_versions(batch, catalog).persist()
     before = stored_versions(spark, catalog, parts_of(changed)).join(changed.select("venue_id"), "venue_id", "left_semi")
@@ -68,8 +68,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, points: DataFrame, out: str,
     touched = old.select(_map_part().alias(PART)).union(new.select(PART)).distinct()
     keepers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAIR_SCHEMA], PART)
     replaced = changed.select("venue_id").union(keepers.select("venue_id"))
-    merge_rows(new.unionByName(keepers), pairs, ["venue_id"], step, replaced)
-    merge_rows(changed, catalog, ["venue_id"], step)
+    merge_rows(new.unionByName(keepers), pairs, ["venue_id"], replaced)
+    merge_rows(changed, catalog, ["venue_id"])
     for frame in (changed, new):
         frame.unpersist()
 
@@ -81,7 +81,7 @@ def start_incremental_refresh(venue_stream: DataFrame, areas: DataFrame, out: st
     points = located.select("latitude", "longitude").distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, points, out, radius_m)
+        refresh_batch(batch, points, out, radius_m)
 
     return (
         venue_stream.writeStream.foreachBatch(process)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuescope.functions.text import COMPETITOR
 from venuescope.operators.profiles import pattern_counts
-from venuescope.sources.merged_tables import PART, finish_step, hashed_part, merge_rows, parts_of, read_merged
+from venuescope.sources.merged_tables import PART, finish_stopped_merge, hashed_part, merge_rows, parts_of, read_merged
 from venuescope.sources.responses import (
     RESPONSE_VENUE_COLUMNS,
     chosen_responses,
@@ -73,13 +73,13 @@ RESPONSE_PARTS = 32
 
 def merge_responses(batch: DataFrame, batch_id: int, out: str, parts: int = RESPONSE_PARTS) -> None:
     """Merge one batch of stored responses into the tables below ``out``."""
-    spark, step = batch.sparkSession, f"batch_{batch_id}"
+    spark = batch.sparkSession
     table, quarantine = os.path.join(out, "items"), os.path.join(out, "quarantine")
     for written in (table, quarantine):
-        finish_step(spark, written, step)
+        finish_stopped_merge(spark, written)
 
     unusable = response_decode_quarantine(batch).withColumn(PART, F.lit(batch_id).cast("int"))
-    merge_rows(unusable, quarantine, ["response_id"], step)
+    merge_rows(unusable, quarantine, ["response_id"])
 
     chosen = chosen_responses(batch).withColumn(PART, hashed_part(parts, "postcode")).persist()
     stored = read_merged(spark, table, ITEM_SCHEMA, parts_of(chosen))
@@ -89,7 +89,7 @@ def merge_responses(batch: DataFrame, batch_id: int, out: str, parts: int = RESP
     # A response without items keeps one row, which holds its version.
     items = F.posexplode_outer(first_group_items(F.col("doc"))).alias("item_pos", "item")
     rows = item_rows(newer.select("*", items), "requested_at", "response_id", PART).persist()
-    merge_rows(rows, table, ["postcode"], step)
+    merge_rows(rows, table, ["postcode"])
     for frame in (chosen, rows):
         frame.unpersist()
 
@@ -139,10 +139,9 @@ def start_hourly_volume(response_stream: DataFrame, out: str, checkpoint: str) -
     updates = hourly_volume_updates(response_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch_{batch_id}"
-        finish_step(batch.sparkSession, out, step)
+        finish_stopped_merge(batch.sparkSession, out)
         month = F.year("window_start") * 100 + F.month("window_start")
-        merge_rows(batch.withColumn(PART, month), out, ["window_start"], step)
+        merge_rows(batch.withColumn(PART, month), out, ["window_start"])
 
     return (
         updates.writeStream.outputMode("update").foreachBatch(merge)
