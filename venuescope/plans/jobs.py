@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, pipeline, quality, report, segments, sites
+from venuescope.plans import analysis, competition, pipeline, proximity, quality, report, segments, sites
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -481,6 +481,41 @@ def venue_category_trend(spark: SparkSession, root: str) -> DataFrame:
     return sites.venue_category_trend(pipeline.written_directory(t), t.venues, pipeline.RADIUS_M)
 
 
+# ---------------------------------------------------------------- proximity
+
+# The chain whose outlets are looked at: this name, alone or before a space.
+CHAIN = "^Harbour Lane Coffee( |$)"
+
+
+def nearest_competitor_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How far each area is from the nearest competitor, however distant."""
+    t = _t(spark, root)
+    return proximity.nearest_competitor_distance(pipeline.written_directory(t), pipeline.search_catalog(t))
+
+
+def chain_outlet_spacing(spark: SparkSession, root: str, pattern: str = CHAIN) -> DataFrame:
+    """How close each outlet of a chain lies to the chain's next one."""
+    return proximity.chain_outlet_spacing(pipeline.search_catalog(_t(spark, root)), pattern)
+
+
+def competitor_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Places where competitors crowd together, whatever the area borders."""
+    return proximity.competitor_hotspots(pipeline.search_catalog(_t(spark, root)))
+
+
+def restaurant_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether areas with many restaurants lie next to each other, and where."""
+    t = _t(spark, root)
+    areas = pipeline.written_directory(t)
+    return proximity.restaurant_autocorrelation(areas, pipeline.search_pairs(areas, pipeline.search_catalog(t)))
+
+
+def search_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """The age of each area's stored search against the catalog around it."""
+    t = _t(spark, root)
+    return proximity.search_freshness(t.venue_responses, t.venues)
+
+
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,16 +98,24 @@ def venue_catalog_current(venues: DataFrame, columns=CURRENT_COLUMNS) -> DataFra
     return newest.filter(~F.col("is_closed")).select(*columns)
 
 
-def venue_catalog_quarantine(current: DataFrame) -> DataFrame:
-    """Current venues whose point is unusable for distance work, with the
-    reason 'no_point', 'zero_point' or 'out_of_range'."""
+def _point_problem() -> Column:
     lat, lon = F.col("latitude"), F.col("longitude")
-    reason = (
+    return (
         F.when(lat.isNull() | lon.isNull(), F.lit("no_point"))
         .when((lat == 0.0) & (lon == 0.0), F.lit("zero_point"))
         .when(~(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)), F.lit("out_of_range"))
     )
-    return current.select("venue_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def venue_catalog_quarantine(current: DataFrame) -> DataFrame:
+    """Current venues whose point is unusable for distance work, with the
+    reason 'no_point', 'zero_point' or 'out_of_range'."""
+    return current.select("venue_id", _point_problem().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def trusted_venues(current: DataFrame) -> DataFrame:
+    """Current venues without those that ``venue_catalog_quarantine`` lists."""
+    return current.filter(_point_problem().isNull())
 
 
 def stored_versions(spark: SparkSession, table: str, parts: list[int] | None = None) -> DataFrame:

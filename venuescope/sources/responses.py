@@ -68,7 +68,7 @@ def with_problem(responses: DataFrame) -> DataFrame:
 
 def chosen_responses(responses: DataFrame) -> DataFrame:
     """Each postcode's latest usable response, its body decoded into ``doc``."""
-    kept = ("response_id", "requested_at", "neighbourhood", "latitude", "longitude", "limit_n")
+    kept = ("response_id", "requested_at", "neighbourhood", "latitude", "longitude", "radius_m", "limit_n")
     usable = with_problem(responses).filter(F.col("problem").isNull())
     decoded = usable.select("postcode", "requested_at", F.struct(*kept, F.from_json("body", BODY).alias("doc")).alias("row"))
     latest = F.max_by("row", F.struct("requested_at", "row.response_id")).alias("row")
