@@ -104,3 +104,12 @@ def test_names_without_any_category_and_a_large_vocabulary(spark):
     assert [(r.venue_category, r.frequency) for r in ranked] == [("c00000", 0.0), ("c00001", 0.0)]
     features = {r.neighbourhood: r.features for r in feature_vectors(profiles, vocab, names=pairs).collect()}
     assert features["bare"] == [0.0] * 10_500 and abs(sum(features["a"]) - 1) < 1e-9
+
+
+def test_an_area_without_a_name_keeps_its_own_shares(spark):
+    pairs = spark.createDataFrame([(None, "Bar"), (None, "Bar"), (None, "Café"), ("a", "Zoo")], "neighbourhood string, venue_category string")
+    shares, vocab = category_frequency(pairs), vocabulary(pairs)
+    ranked = top_n_per_group(shares, vocab, 3, names=pairs).orderBy("neighbourhood", "rank").collect()
+    assert [r.venue_category for r in ranked] == ["Bar", "Café", "Zoo", "Zoo", "Bar", "Café"]
+    features = {r.neighbourhood: r.features for r in feature_vectors(shares, vocab, names=pairs).collect()}
+    assert features == {None: [2 / 3, 1 / 3, 0.0], "a": [0.0, 0.0, 1.0]}

@@ -3,17 +3,19 @@ planted labels."""
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from pyspark.sql import functions as F
 
-from venuescope.operators.clustering import centre_weights, kmeans_segments
+from venuescope.operators.clustering import _settled, centre_weights, kmeans_segments
 from venuescope.plans.competition import (
     competitor_areas,
     competitors_by_cluster,
     site_recommendation,
     west_candidates,
 )
+from venuescope.plans.stability import compare_runs, most_shared, segment_count_choice
 
 FEATURES = "neighbourhood string, features array<double>"
 
@@ -113,3 +115,50 @@ def test_equal_vectors_form_one_group(spark):
     seg = kmeans_segments(spark.createDataFrame([("a", [0.5, 0.5]), ("b", [0.5, 0.5])], FEATURES), k=5)
     assert {(r.neighbourhood, r.cluster_label, r.distance) for r in seg.labels.collect()} == {("a", 0, 0.0), ("b", 0, 0.0)}
     assert (seg.sizes, seg.centres) == ([2], [[0.5, 0.5]])
+
+
+def test_ties_go_to_the_lower_label(spark):
+    # "m" is as far from the mean of its own group as from that of the other one.
+    rows = [(f"a{i}", [0.0]) for i in range(3)] + [("m", [4.0])] + [(f"b{i}", [7.0]) for i in range(2)] + [(None, [7.0])]
+    labelled, centres, sizes = _settled(spark.createDataFrame(rows, FEATURES), "neighbourhood", [[1.0], [7.0]])
+    labels = {r.neighbourhood: (r.cluster_label, r.distance) for r in labelled.collect()}
+    assert (centres, sizes, labels["m"], labels[None]) == ([[1.0], [7.0]], [4, 3], (0, 3.0), (1, 0.0))
+
+
+def test_centres_are_numbered_by_size(spark):
+    rows = [("a", [0.0]), ("b", [7.0]), ("c", [8.0]), ("d", [-1.0]), ("e", [1.0])]
+    _, centres, sizes = _settled(spark.createDataFrame(rows, FEATURES), "neighbourhood", [[7.5], [0.5]])
+    assert (centres, sizes) == ([[0.0], [7.5]], [3, 2])
+
+
+def test_groupings_are_matched_as_by_all_permutations(spark):
+    rng = random.Random(4)
+    for _ in range(30):
+        n, m = rng.randint(1, 5), rng.randint(1, 5)
+        overlap = [[rng.randint(0, 9) for _ in range(m)] for _ in range(n)]
+        wide = [row + [0] * n for row in overlap]
+        assert most_shared(overlap) == max(sum(row[j] for row, j in zip(wide, p)) for p in itertools.permutations(range(n + m), n))
+    names = ["a", "b", "c", "d", None]
+    runs = {0: [0, 0, 0, 1, 1], 1: [1, 1, 1, 0, 0], 2: [0, 0, 1, 1, 2]}
+    labelled = [(run, name, label) for run, labels in runs.items() for name, label in zip(names, labels)]
+    found = compare_runs(spark.createDataFrame(labelled, "run int, neighbourhood string, cluster_label int"), [0, 1, 2])
+    assert [tuple(r) for r in found.orderBy("run_a", "run_b").collect()] == [
+        (0, 1, 5, 0, [[0, 3], [2, 0]]), (0, 2, 5, 2, [[2, 1, 0], [0, 1, 1]]), (1, 2, 5, 2, [[0, 1, 1], [2, 1, 0]]),
+    ]
+
+
+def test_segment_counts_on_planted_groups(spark):
+    rng = random.Random(5)
+    points = {f"n{g}{i}": [g * 5 + rng.random(), rng.random()] for g in range(3) for i in range(4)}
+    found = {r.k: r for r in segment_count_choice(spark.createDataFrame(list(points.items()), FEATURES), range(2, 5)).collect()}
+    assert [k for k, r in found.items() if r.best] == [3]
+    groups = [[p for n, p in points.items() if n[1] == g] for g in "012"]
+    scores = []
+    for own in groups:
+        for p in own:
+            a = sum(_sq(p, q) for q in own) / (len(own) - 1)
+            b = min(sum(_sq(p, q) for q in other) / len(other) for other in groups if other is not own)
+            scores.append((b - a) / max(a, b))
+    assert abs(found[3].silhouette - sum(scores) / len(scores)) < 1e-9
+    means = [[sum(x) / len(own) for x in zip(*own)] for own in groups]
+    assert abs(found[3].cost - sum(_sq(p, m) for own, m in zip(groups, means) for p in own)) < 1e-9

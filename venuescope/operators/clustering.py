@@ -15,11 +15,13 @@ only while the starts are fitted; the assignment is written as a table.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ from venuescope.sources.sinks import write_table
 DEFAULT_SEEDS = tuple(range(6))
 INIT_MODES = ("k-means||", "random")
 MAX_CONCURRENT_FITS = 8
-# Partitions of the feature rows, the same on every cluster.
-PARTITIONS = 4
+# The feature rows of a partition, and the fewest partitions: a start depends on
+# the partitions, so their number follows from the data and not from the cluster.
+PARTITION_ROWS, LEAST_PARTITIONS = 50_000, 4
+# Steps to number the fitted centres, at most.
+MAX_SETTLING = 20
 
 
 @dataclass
@@ -49,14 +54,12 @@ def kmeans_segments(
     key: str = "neighbourhood",
     seeds=DEFAULT_SEEDS,
     max_iter: int = 300,
-    partitions: int = PARTITIONS,
 ) -> Segmentation:
     """Cluster ``features`` (key, features array<double>) into at most ``k``
     groups by squared Euclidean distance, each key weighted once.
 
-    Fewer than ``k`` distinct vectors give fewer groups.  The starts of a seed
-    depend on the partitions, so their number is a setting and not taken from
-    the cluster."""
+    Fewer than ``k`` distinct vectors give fewer groups.  ``features`` is read
+    several times."""
     n_distinct = features.select("features").distinct().limit(max(k, 2)).count()
     if n_distinct == 0:
         empty = features.select(key, F.lit(None).cast("int").alias("cluster_label"),
@@ -68,6 +71,7 @@ def kmeans_segments(
         summary = only.agg(F.count(F.lit(1)), F.first("features")).first()
         return Segmentation(only.select(key, "cluster_label", F.lit(0.0).alias("distance")), only, [summary[1]], [summary[0]], 0.0)
 
+    partitions = max(LEAST_PARTITIONS, -(-features.count() // PARTITION_ROWS))
     data = (
         features.select(key, "features", array_to_vector("features").alias("vec"))
         .repartition(partitions, key)
@@ -87,36 +91,39 @@ def kmeans_segments(
     with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_FITS, len(starts))) as pool:
         fitted = list(pool.map(fit, starts))
     cost, _, model = min(fitted, key=lambda r: (r[0], INIT_MODES.index(r[1][0]), r[1][1]))
-    # The assignment is written once, so the cached features can be released
-    # and the labels that later steps read do not depend on the cache.
-    assigned = write_table(model.transform(data).select(key, "features", "raw_label"), "kmeans_assigned")
     data.unpersist()
-
-    # Renumber: falling size, then smallest member key.
-    order = (
-        assigned.groupBy("raw_label")
-        .agg(F.count(F.lit(1)).alias("size"), F.min(key).alias("first_key"))
-        .orderBy(F.desc("size"), F.col("first_key"))
-        .collect()
-    )
-    raw_centres = [list(map(float, c)) for c in model.clusterCenters()]
-    mapping = {row["raw_label"]: i for i, row in enumerate(order)}
-    centres = [raw_centres[row["raw_label"]] for row in order]
-    sizes = [int(row["size"]) for row in order]
-
-    relabel = F.create_map(*[x for raw, new in mapping.items() for x in (F.lit(raw), F.lit(new))])
-    centre_arr = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
-    label = relabel[F.col("raw_label")].cast("int")
-    labelled = assigned.select(key, "features", label.alias("cluster_label"))
-    distance = F.sqrt(
-        F.aggregate(
-            F.zip_with("features", F.get(centre_arr, F.col("cluster_label")), lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-    )
-    labels = labelled.select(key, "cluster_label", distance.alias("distance"))
-    return Segmentation(labels, labelled, centres, sizes, float(cost))
+    rows = write_table(features.select(key, "features"), "kmeans_features")
+    labelled, centres, sizes = _settled(rows, key, [list(map(float, c)) for c in model.clusterCenters()])
+    labelled = write_table(labelled, "kmeans_assigned")  # evaluated once
+    labels = labelled.select(key, "cluster_label", "distance")
+    return Segmentation(labels, labelled.select(key, "features", "cluster_label"), centres, sizes, float(cost))
+
+
+def _settled(rows: DataFrame, key: str, centres: list[list[float]]) -> tuple[DataFrame, list[list[float]], list[int]]:
+    """``rows`` with the label of their nearest centre and its distance, the
+    centres and the sizes, such that the centres are the means of their members,
+    sizes fall with the labels and ties in distance go to the lower label.
+
+    The centres are fitted already, so this takes a step or two: one to number
+    them, and more only if that moves a row that lies between two centres."""
+    for _ in range(MAX_SETTLING):
+        known = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")  # one constant, however wide
+        squares = F.transform(known, lambda c: F.aggregate(
+            F.zip_with("features", c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x
+        ))
+        measured = rows.select("*", squares.alias("squares")).select("*", F.array_min("squares").alias("least"))
+        label = (F.array_position("squares", F.col("least")) - 1).cast("int")
+        labelled = measured.select(key, "features", label.alias("cluster_label"), F.sqrt("least").alias("distance"))
+        groups = labelled.groupBy("cluster_label").agg(
+            F.count(F.lit(1)).alias("size"), F.min(key).alias("first"), Summarizer.mean(array_to_vector("features")).alias("mean")
+        ).collect()
+        groups.sort(key=lambda g: (-g["size"], g["first"] is None, g["first"]))
+        means = [g["mean"].toArray().tolist() for g in groups]
+        apart = max((abs(x - y) for c, m in zip(centres, means) for x, y in zip(c, m)), default=0.0)
+        if [g["cluster_label"] for g in groups] == list(range(len(centres))) and apart < 1e-12:
+            break
+        centres = means
+    return labelled, centres, [g["size"] for g in groups]
 
 
 def centre_weights(seg: Segmentation, vocab: list[str]) -> DataFrame:

@@ -133,8 +133,9 @@ def top_n_per_group(
             .select(key, F.explode(pad).alias(category))
             .withColumn("frequency", F.lit(0.0))
         )
-        own = candidates.select(key, category)
-        padding = padding.join(own, [key, category], "left_anti")
+        own = candidates.select(F.col(key).alias("_key"), F.col(category).alias("_category"))
+        held = F.col(key).eqNullSafe(F.col("_key")) & (F.col(category) == F.col("_category"))
+        padding = padding.join(own, held, "left_anti")
         candidates = candidates.unionByName(padding)
     order = Window.partitionBy(key).orderBy(F.desc("frequency"), F.col(category))
     ranked = candidates.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
@@ -175,6 +176,8 @@ def feature_vectors(profiles: DataFrame, vocab: list[str], key: str = "neighbour
         F.map_from_entries(F.collect_list(F.struct(F.col(category), F.col("frequency")))).alias("m")
     )
     if names is not None:
-        entries = names.select(key).distinct().join(entries, key, "left")
+        all_names = names.select(F.col(key).alias("_name")).distinct()
+        found = all_names.join(entries, F.col("_name").eqNullSafe(F.col(key)), "left")
+        entries = found.select(F.col("_name").alias(key), "m")
     features = F.transform(_literal_list(vocab), lambda c: F.coalesce(F.col("m")[c], F.lit(0.0)).cast("double"))
     return entries.select(key, features.alias("features"))

@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, pipeline, proximity, quality, report, segments, sites
+from venuescope.plans import analysis, competition, pipeline, proximity, quality, report, segments, sites, stability
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -366,11 +366,20 @@ def kmeans_area_labels(spark: SparkSession, root: str) -> DataFrame:
     """K-means label and centre distance per area name."""
     t = _t(spark, root)
     pairs = _written_pairs(t)
-    vocab = prof.vocabulary(pairs)
-    features = prof.feature_vectors(prof.category_frequency(pairs), vocab, names=pairs)
+    features = prof.feature_vectors(prof.category_frequency(pairs), prof.vocabulary(pairs), names=pairs)
     return kmeans_segments(features, segments.CLUSTERS).labels
 
 
+def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How many names change their group when the clustering is repeated."""
+    return stability.cluster_stability(write_table(area_feature_vectors(spark, root), "features"), segments.CLUSTERS)
+
+
+def segment_count_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and silhouette of segmentations with two to ten groups."""
+    return stability.segment_count_choice(write_table(area_feature_vectors(spark, root), "features"))
+
+
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Each cluster's heaviest categories in its centre."""
     t = _t(spark, root)
