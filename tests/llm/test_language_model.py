@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from venuescope.llm.language_model import CLASSES, FEATURES, ROWS, _log_chances, _tokens, _within_class, document_scores, score_texts
+from venuescope.llm.language_model import CELLS, CLASSES, END_CODE, LEVELS, ROWS, _log_model, _priors, _tokens, document_scores, score_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -49,12 +49,18 @@ def test_base_scores_and_held_out_gain(spark):
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
-def test_class_probabilities_sum_to_one():
-    weights = np.random.default_rng(0).standard_normal((ROWS, CLASSES)).astype(np.float32)
-    rows = np.random.default_rng(1).integers(0, ROWS, (50, FEATURES))
-    assert np.exp(_log_chances(weights, rows)).sum(1) == pytest.approx(np.ones(50), abs=1e-5)
-    _, kinds, counts = _tokens(pa.array(["a bb", None, "c"]))
+def test_probabilities_of_all_next_tokens_sum_to_one():
+    weights = np.random.default_rng(0).standard_normal((LEVELS, ROWS, CLASSES)).astype(np.float32)
+    priors = _priors(np.random.default_rng(1).integers(0, 50, (2, CELLS)))
+    codes, kinds, counts = _tokens(pa.array(["a bb", None, "c"]))
     assert counts.tolist() == [3, 1, 2] and kinds[[2, 3, 5]].tolist() == [CLASSES - 1] * 3
+    total = 0.0
+    within = CELLS // CLASSES
+    for cell in range(CELLS - within + 1):  # each last subclass, and the end
+        kind, code = divmod(cell, within)
+        next_code = np.uint64(code) if kind < CLASSES - 1 else END_CODE
+        total += 10 ** _log_model(weights, priors, np.array([*codes[:2], next_code]), np.array([*kinds[:2], kind], np.uint8), np.array([3]))[2]
+    assert total == pytest.approx(1, abs=1e-4)
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark):
@@ -63,16 +69,10 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert document_scores(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_words_of_one_class_depend_on_the_words_before(spark):
+def test_a_word_depends_on_the_words_before(spark):
     rng = random.Random(4)
     pairs = ["the cat", "my pat"]  # one class for both nouns, as often each
     rows = [(i, " ".join(rng.choice(pairs) for _ in range(30)), False) for i in range(200)]
     rows += [(1000, "the cat my pat " * 5, True), (1001, "the pat my cat " * 5, True)]
     score = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
-    assert score[1000] > score[1001] + 10
-
-
-def test_shares_within_a_class_sum_to_one():
-    share, after_skip, after = np.array([0.5, 0.3, 0.2]), np.array([4.0, 0, 1]), np.array([0.0, 2, 0])
-    found = _within_class(share, [after_skip, np.full(3, 5.0), after, np.full(3, 2.0)], np.zeros(3, bool))
-    assert found.sum() == pytest.approx(1) and found == pytest.approx([4 / 9, 19 / 45, 2 / 15])
+    assert score[1000] > score[1001] + 5

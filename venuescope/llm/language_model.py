@@ -1,20 +1,19 @@
-"""Language-model scores by a hashed maximum-entropy model of word classes and
-context counts of words.
-
-The probability of a token is that of its class, given the tokens before it,
-times that of the token within its class.  A softmax over the classes reads
-hashed features: the class and the word before, the pair of classes before,
-and the class before the last word, which skips that.  Within a class, a token
-has its share of what followed the word before in the corpus, smoothed by its
-share after the word before that one (a skip), and this by its share of all
-counts.  A class follows from a word's last two bytes, so unseen words have one
-too, and share one unit of smoothing in each class.  The probabilities of all
+"""Language-model scores by a hashed maximum-entropy model.
+
+Words lie in a tree of classes.  The probability of a token is that of its class,
+given the tokens before it, times those of its subclasses on the way down, times the
+token's share of its last subclass in the corpus.  Each level has a softmax of its
+own.  It starts from the branches' shares of the corpus, and moves them by hashed
+features of the context: the word before, the word two before (a skip), both as a
+pair, and the classes of the two.  A class follows from a
+word's last two bytes and a subclass from its hash, so unseen words have them too,
+and share one unit of smoothing in each last subclass.  The probabilities of all
 tokens sum to one.
 
 Training runs in rounds over the whole corpus.  In each, every task updates a
 copy of the weights by the gradients of its documents, and the changes are
-averaged by tokens.  Corpus counts of tokens and of their contexts, as many as
-the corpus has, are looked up through packed hash buckets (``exchange``).
+averaged by tokens.  The counts of the corpus's tokens, as many as it has, are
+looked up through packed hash buckets (``exchange``).
 """
 
 from __future__ import annotations
@@ -31,22 +30,17 @@ from venuescope.llm.language_id import fold
 from venuescope.llm.words import blocks, mix, split_words
 from venuescope.sources.sinks import write_table
 
-#: Classes; the last one holds the end of a text.
-CLASSES = 32
+#: Levels of the tree, and branches of each class; the last class of the first level
+#: holds the end of a text alone.
+LEVELS, CLASSES, CLASS_BITS = 3, 16, 4
 END_CLASS, END_CODE = CLASSES - 1, np.uint64(0x0E0F7E87)
-#: Rows of the weight table, and features of a token.
-ROW_BITS, FEATURES = 13, 4
+CELLS = CLASSES**LEVELS
+#: Features of a token, and rows of the weight table of a level.
+FEATURES, ROW_BITS = 4, 14
 ROWS = 1 << ROW_BITS
-ROUNDS, BATCH, STEP = 3, 16384, 0.5
-#: What is counted: tokens; then for the word two before (the skip) and the word
-#: before, how often each token and each class followed it.
-LEVELS = 5
-#: The bits of a context's hash that count: the upper 44, to send less.
-CONTEXT_BITS = np.uint64(0xFFFFFFFFFFF00000)
-#: Occurrences of a context that weigh as much as the estimate without it.
-PRIOR = 4.0
-#: Rows of the weight table that travel as one packed row.
-SLICE = 512
+ROUNDS, BATCH, STEP = 3, 8192, 0.5
+#: Rows of the weight tables that travel as one packed row.
+SLICE = 1024
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,60 +51,88 @@ def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint32)
     kind = ((last * np.uint32(40503) + before * np.uint32(60493)) >> np.uint32(7)) % np.uint32(END_CLASS)
     ends = words.first_words()[1:]
-    return np.insert(words.codes(), ends, END_CODE), np.insert(kind, ends, END_CLASS).astype(np.int64), words.counts + 1
+    return np.insert(words.codes(), ends, END_CODE), np.insert(kind, ends, END_CLASS).astype(np.uint8), words.counts + 1
 
 
-def _counted(level: int, codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The hash under which each token is counted on a level of ``LEVELS``."""
-    if not level:
-        return codes
-    back = 2 if level < 3 else 1
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    before = np.where(place >= back, np.roll(codes, back), np.uint64(back))
-    return mix(mix(before + np.uint64(level)) + (codes if level % 2 else kinds.astype(np.uint64))) & CONTEXT_BITS
+def _cells(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The last subclass of each token; its digits to the base ``CLASSES`` are the
+    class and the subclasses on the way."""
+    return kinds.astype(np.int64) * (CELLS // CLASSES) + (codes & np.uint64(CELLS // CLASSES - 1)).astype(np.int64)
 
 
-def _feature_rows(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weight rows of each token's features."""
+def _contexts(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The hashes of each token's features, one row a feature."""
     place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    one, two = (np.where(place >= back, np.roll(kinds, back), CLASSES + back) for back in (1, 2))
-    word = np.where(place >= 1, np.roll(codes, 1), np.uint64(1))
-    hashed = [one, 64 + two, 128 + one * 64 + two]
-    spread = [(mix(np.asarray(x, np.uint64) + np.uint64(17)) >> np.uint64(64 - ROW_BITS)).astype(np.int32) for x in hashed]
-    return np.stack([*spread, (mix(word) >> np.uint64(64 - ROW_BITS)).astype(np.int32)], 1)
+    one, two = (np.where(place >= back, np.roll(codes, back), np.uint64(back)) for back in (1, 2))
+    kind = [np.where(place >= back, np.roll(kinds, back), CLASSES + back).astype(np.uint64) for back in (1, 2)]
+    skip = mix(two + np.uint64(2))
+    return np.stack([mix(one + np.uint64(1)), skip, mix(one + skip), mix(kind[0] * np.uint64(64) + kind[1])])
+
+
+def _priors(sums: np.ndarray) -> list[np.ndarray]:
+    """For each level the logarithm of what each branch of each class holds."""
+    held = _cell_totals(sums)
+    return [np.log(held.reshape(CLASSES**level, CLASSES, -1).sum(2)).astype(np.float32) for level in range(LEVELS)]
 
 
-def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities."""
-    scores = weights[rows[:, 0]]
-    for f in range(1, FEATURES):
-        scores += weights[rows[:, f]]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def _cell_totals(sums: np.ndarray) -> np.ndarray:
+    """The tokens of each last subclass, smoothed as the token counts are."""
+    return sums[0] + 0.5 * (sums[1] + 1)
 
 
-def _learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """This task's weights after its documents, times its tokens."""
-    own, squares, seen = weights.copy(), np.ones((ROWS, CLASSES), np.float32), 0
+def _choices(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level the class above of every token, the weight rows of its
+    features, which follow from its context and that class, and the branch that it
+    takes.  Rows are small numbers, which sort fast."""
+    contexts, cells = _contexts(codes, kinds, counts), _cells(codes, kinds)
+    for level in range(LEVELS):
+        below = cells >> CLASS_BITS * (LEVELS - 1 - level)
+        above = below >> CLASS_BITS
+        place = above.astype(np.uint64) + np.uint64(1 << CLASS_BITS * level)
+        hashed = (contexts ^ place * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+        yield above, (hashed >> np.uint64(64 - ROW_BITS)).astype(np.uint16), below & (CLASSES - 1)
+
+
+def _log_chances(prior: np.ndarray, above: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probabilities of one level's branches."""
+    prior = prior - prior.max(1, keepdims=True)
+    scores = np.take(prior, above, axis=0)
+    for row in rows:
+        scores += np.take(weights, row, axis=0)
+    np.clip(scores, -60, 60, out=scores)
+    return scores - np.log(np.exp(scores) @ np.ones((CLASSES, 1), np.float32))
+
+
+def _step(chances: np.ndarray, weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
+    """Move ``weights`` along the gradient of the log probabilities of what was
+    ``chosen``, from the probabilities of all branches."""
+    gradient = -chances
+    gradient[np.arange(len(chosen)), chosen] += 1
+    for row in rows:
+        order = np.argsort(row, kind="stable")
+        row = row[order]
+        first = np.flatnonzero(np.diff(row.astype(np.int32), prepend=-1))
+        total = np.add.reduceat(np.take(gradient, order, axis=0), first, axis=0)
+        row = row[first]
+        squares[row] += total**2
+        weights[row] += STEP / FEATURES * total / np.sqrt(squares[row])
+
+
+def _learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray, priors: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """This task's changes of the weights by its documents, times its tokens."""
+    own, squares, seen = weights.copy(), np.ones_like(weights), 0
     for batch in batches:
         for _, _, text in blocks(batch["text"]):
             codes, kinds, counts = _tokens(text)
-            rows = _feature_rows(codes, kinds, counts)
-            for at in range(0, len(codes), BATCH):
-                some, kind = rows[at : at + BATCH], kinds[at : at + BATCH]
-                gradient = -np.exp(_log_chances(own, some))
-                gradient[np.arange(len(kind)), kind] += 1
-                for f in range(FEATURES):
-                    order = np.argsort(some[:, f], kind="stable")
-                    row = some[order, f]
-                    first = np.flatnonzero(np.diff(row, prepend=-1))
-                    total = np.add.reduceat(gradient[order], first, axis=0)
-                    squares[row[first]] += total**2
-                    own[row[first]] += STEP / FEATURES * total / np.sqrt(squares[row[first]])
+            for level, (above, rows, chosen) in enumerate(_choices(codes, kinds, counts)):
+                for at in range(0, len(codes), BATCH):
+                    some = slice(at, at + BATCH)
+                    chances = np.exp(_log_chances(priors[level], above[some], own[level], rows[:, some]))
+                    _step(chances, own[level], squares[level], rows[:, some], chosen[some])
             seen += len(codes)
     if seen:
-        moved = (own - weights) * np.float32(seen)
-        parts = [moved[at : at + SLICE].tobytes() for at in range(0, ROWS, SLICE)]
+        moved = ((own - weights) * np.float32(seen)).reshape(-1, SLICE, CLASSES)
+        parts = [part.tobytes() for part in moved]
         yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array([float(seen)] * len(parts)), pa.array(parts)], ["slice", "tokens", "moved"])
 
 
@@ -122,77 +144,53 @@ def _sum_moves(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"slice": [key[0].as_py()], "moved": [(total / tokens).astype(np.float32).tobytes()]})
 
 
-def train_classes(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """The class weights, learned from the texts of ``docs`` in ``rounds``
-    parts; the weight table has a fixed size."""
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+def train(docs: DataFrame, priors: list[np.ndarray], rounds: int = ROUNDS) -> np.ndarray:
+    """The weights of each level, learned from the texts of
+    ``docs`` in ``rounds`` parts; the tables have a fixed size."""
+    weights = np.zeros((LEVELS, ROWS, CLASSES), np.float32)
     for turn in range(rounds):
         part = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(rounds)) == turn).select("text")
-        shared = docs.sparkSession.sparkContext.broadcast(weights)
-        moves = part.mapInArrow(lambda batches, shared=shared: _learn(batches, shared.value), "slice long, tokens double, moved binary")
+        shared = docs.sparkSession.sparkContext.broadcast((weights, priors))
+        moves = part.mapInArrow(lambda batches, shared=shared: _learn(batches, *shared.value), "slice long, tokens double, moved binary")
         found = moves.groupBy("slice").applyInArrow(_sum_moves, "slice long, moved binary").collect()
         weights = weights.copy()
         for r in found:
-            weights[r.slice * SLICE : (r.slice + 1) * SLICE] += np.frombuffer(r.moved, np.float32).reshape(SLICE, CLASSES)
+            weights.reshape(-1, SLICE, CLASSES)[r.slice] += np.frombuffer(r.moved, np.float32).reshape(SLICE, CLASSES)
     return weights
 
 
-def _vocabulary(tokens: list[tuple], level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What a chunk's tokens are counted under on a level, distinct, with number
-    in documents that train and, for tokens themselves, class."""
-    codes = np.concatenate([_counted(level, *t[:3]) for t in tokens])
-    code, place = np.unique(codes, return_inverse=True)
-    kind = np.zeros(0 if level else len(code), np.uint8)
-    if not level:
-        kind[place] = np.concatenate([t[1] for t in tokens])
-    return code, kind, np.bincount(place, np.concatenate([t[3] for t in tokens]), len(code)).astype(np.uint32)
-
-
-def _chunk_tokens(rows: pa.Table) -> list[tuple]:
+def _chunk_tokens(rows: pa.Table) -> Iterator[tuple]:
     """Per block of texts what ``_tokens`` gives, and whether each token trains."""
-    out = []
     for at, to, text in blocks(rows["text"]):
         codes, kinds, counts = _tokens(text)
-        out.append((codes, kinds, counts, np.repeat(~rows["held_out"].slice(at, to - at).to_numpy(), counts)))
-    return out
+        yield codes, kinds, counts, np.repeat(~rows["held_out"].slice(at, to - at).to_numpy(), counts)
 
 
 def _ask(key: tuple, rows: pa.Table, parts: int) -> pa.Table:
-    tokens, out = _chunk_tokens(rows), []
-    for level in range(LEVELS):
-        code, kind, count = _vocabulary(tokens, level)
-        bucket = (code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the code
-        shift = np.uint64(20 if level else 0)
-        out += [(level, b, key[0].as_py(), pack_planes(np.diff(code[s] >> shift, prepend=np.uint64(0))), kind[s].tobytes(), pack_planes(count[s])) for b, s in bucket_slices(bucket, parts)]
+    """A chunk's distinct tokens by bucket, with their class and their number in
+    documents that train."""
+    tokens = list(_chunk_tokens(rows))
+    code, first, place = np.unique(np.concatenate([t[0] for t in tokens]), return_index=True, return_inverse=True)
+    kind = np.concatenate([t[1] for t in tokens])[first]
+    count = np.bincount(place, np.concatenate([t[3] for t in tokens]), len(code)).astype(np.uint32)
+    bucket = (code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascends with the code
+    out = [(b, key[0].as_py(), code[s].tobytes(), kind[s].tobytes(), pack_planes(count[s])) for b, s in bucket_slices(bucket, parts)]
     columns = list(zip(*out, strict=True))
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (*[pa.int32()] * 3, *[pa.binary()] * 3), strict=True)], names=["level", "bucket", CHUNK, "codes", "kinds", "counts"])
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (*[pa.int32()] * 2, *[pa.binary()] * 3), strict=True)], names=["bucket", CHUNK, "codes", "kinds", "counts"])
 
 
 def _answer(key: tuple, rows: pa.Table) -> pa.Table:
     """The corpus's count of all that a chunk asks for, in its order; and as
-    chunk -1 the tokens and distinct tokens of each class."""
-    level, bucket = (k.as_py() for k in key)
-    asked = [np.cumsum(unpack_planes(x, np.uint64), dtype=np.uint64) for x in rows["codes"].to_pylist()]
-    code, place = np.unique(np.concatenate(asked), return_inverse=True)
+    chunk -1 the tokens and distinct tokens of each last subclass."""
+    asked = [np.frombuffer(x, np.uint64) for x in rows["codes"].to_pylist()]
+    code, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
     total = np.bincount(place, np.concatenate([unpack_planes(x, np.uint32) for x in rows["counts"].to_pylist()]), len(code))
     ends = np.cumsum([len(x) for x in asked])
     answers = [pack_planes(total[place[end - len(x) : end]].astype(np.uint32)) for x, end in zip(asked, ends, strict=True)]
-    chunks = rows[CHUNK].to_pylist()
-    if not level:
-        kind = np.zeros(len(code), np.uint8)
-        kind[place] = unpack(rows["kinds"], np.uint8)
-        answers.append(np.concatenate([np.bincount(kind, x, CLASSES) for x in (total, total > 0)]).astype(np.int64).tobytes())
-        chunks.append(-1)
-    return pa.table([pa.array(chunks, pa.int32()), *[pa.array([x] * len(chunks), pa.int32()) for x in (level, bucket)], pa.array(answers)], names=[CHUNK, "level", "bucket", "counts"])
-
-
-def _within_class(share: np.ndarray, followed: list[np.ndarray], trains: np.ndarray) -> np.ndarray:
-    """The probability of each token within its class.  ``share`` is that
-    without context, and ``followed`` has the counts of levels 1 and up.  A
-    token that trains doesn't count as its own evidence."""
-    for token, kind in zip(followed[::2], followed[1::2], strict=True):
-        share = (token - trains + PRIOR * share) / (kind - trains + PRIOR)
-    return share
+    cell = _cells(code, unpack(rows["kinds"], np.uint8)[first])
+    answers.append(np.concatenate([np.bincount(cell, x, CELLS) for x in (total, total > 0)]).astype(np.int64).tobytes())
+    chunks = [*rows[CHUNK].to_pylist(), -1]
+    return pa.table([pa.array(chunks, pa.int32()), pa.array([key[0].as_py()] * len(chunks), pa.int32()), pa.array(answers)], names=[CHUNK, "bucket", "counts"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -207,12 +205,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = part_count(docs.sparkSession)
     docs = docs.select("doc_id", "text", "held_out")
     chunked = with_chunk(docs, "doc_id", parts)
-    asked = chunked.groupBy(CHUNK).applyInArrow(lambda key, rows: _ask(key, rows, parts), f"level int, bucket int, {CHUNK} int, codes binary, kinds binary, counts binary")
-    answers = write_table(asked.groupBy("level", "bucket").applyInArrow(_answer, f"{CHUNK} int, level int, bucket int, counts binary"), "token_counts")
-    sums = np.zeros((2, CLASSES), np.int64)
+    asked = chunked.groupBy(CHUNK).applyInArrow(lambda key, rows: _ask(key, rows, parts), f"bucket int, {CHUNK} int, codes binary, kinds binary, counts binary")
+    answers = write_table(asked.groupBy("bucket").applyInArrow(_answer, f"{CHUNK} int, bucket int, counts binary"), "token_counts")
+    sums = np.zeros((2, CELLS), np.int64)
     for row in answers.where(F.col(CHUNK) == -1).select("counts").toLocalIterator():
-        sums += np.frombuffer(row[0], np.int64).reshape(2, CLASSES)
-    model = docs.sparkSession.sparkContext.broadcast((train_classes(docs.where("not held_out")), sums))
+        sums += np.frombuffer(row[0], np.int64).reshape(2, CELLS)
+    model = docs.sparkSession.sparkContext.broadcast((train(docs.where("not held_out"), _priors(sums)), sums))
     found = answers.where(F.col(CHUNK) >= 0)
     return chunked.groupBy(CHUNK).cogroup(found.groupBy(CHUNK)).applyInArrow(
         lambda rows, counts: _score(rows, counts, *model.value),
@@ -220,34 +218,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _log_model(weights: np.ndarray, priors: list[np.ndarray], codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Base-10 log probability of each token's last subclass."""
+    out = np.zeros(len(codes))
+    for level, (above, rows, chosen) in enumerate(_choices(codes, kinds, counts)):
+        for at in range(0, len(codes), BATCH):
+            some = slice(at, at + BATCH)
+            chances = _log_chances(priors[level], above[some], weights[level], rows[:, some])
+            chances = chances[np.arange(len(chances)), chosen[some]]
+            # The end has no others in its class.
+            out[some] += np.where(kinds[some] == END_CLASS, 0, chances) if level else chances
+    return out / np.log(10)
+
+
 def _score(rows: pa.Table, answers: pa.Table, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
-    answers = answers.sort_by([("level", "ascending"), ("bucket", "ascending")])
-    levels, packed = answers["level"].to_numpy(), answers["counts"]
-    texts, found = _chunk_tokens(rows), []
-    for level in range(LEVELS):
-        at, to = np.searchsorted(levels, [level, level + 1])
-        counts = np.concatenate([unpack_planes(x, np.uint32) for x in packed.slice(at, to - at).to_pylist()])
-        place = np.unique(np.concatenate([_counted(level, *t[:3]) for t in texts]), return_inverse=True)[1]
-        found.append(counts[place])
-    (tokens, kinds_seen), everything = sums, sums[0].sum()
+    packed = answers.sort_by("bucket")["counts"].to_pylist()
+    counts = np.concatenate([unpack_planes(x, np.uint32) for x in packed])
+    known = np.unique(np.concatenate([t[0] for t in _chunk_tokens(rows)]))
+    everything = sums[0].sum()
     base_total = np.log10(everything + 0.5 * (sums[1].sum() + 1))
-    class_total = np.log10(tokens + 0.5 * (kinds_seen + 1))
-    out, begin = [], 0
-    for codes, kinds, lengths, trains in texts:
-        count, *followed = (x[begin : begin + len(codes)].astype(float) for x in found)
-        begin += len(codes)
+    cell_total, priors = np.log10(_cell_totals(sums)), _priors(sums)
+    out = []
+    for codes, kinds, lengths, _ in _chunk_tokens(rows):
+        count = counts[np.searchsorted(known, codes)]
         share = np.log10(count + 0.5)
-        within = np.log10(_within_class(10 ** (share - class_total[kinds]), followed, trains))
-        features = _feature_rows(codes, kinds, lengths)
-        for at in range(0, len(codes), BATCH):
-            some = slice(at, at + BATCH)
-            chances = _log_chances(weights, features[some])
-            within[some] += chances[np.arange(len(chances)), kinds[some]] / np.log(10)
+        score = _log_model(weights, priors, codes, kinds, lengths) + share - cell_total[_cells(codes, kinds)]
         first = np.cumsum(lengths) - lengths
-        out.append((lengths, np.add.reduceat((count > 0).astype(np.int64), first), np.add.reduceat(share - base_total, first), np.add.reduceat(within, first)))
-    lengths, known, base, score = (np.concatenate(x) for x in zip(*out, strict=True))
+        out.append((lengths, np.add.reduceat((count > 0).astype(np.int64), first), np.add.reduceat(share - base_total, first), np.add.reduceat(score, first)))
+    lengths, seen, base, score = (np.concatenate(x) for x in zip(*out, strict=True))
     return pa.table({
-        "doc_id": rows["doc_id"].cast(pa.int64()), "held_out": rows["held_out"], "n_tokens": pa.array(lengths), "n_known": pa.array(known),
+        "doc_id": rows["doc_id"].cast(pa.int64()), "held_out": rows["held_out"], "n_tokens": pa.array(lengths), "n_known": pa.array(seen),
         "train_tokens": pa.array(np.full(len(lengths), everything)), "base_score": pa.array(base), "score": pa.array(score),
     })
 
