@@ -4,8 +4,8 @@ Words lie in a tree of classes.  The probability of a token is that of its class
 given the tokens before it, times those of its subclasses on the way down, times the
 token's share of its last subclass in the corpus.  Each level has a softmax of its
 own.  It starts from the branches' shares of the corpus, and moves them by hashed
-features of the context: the word before, the word two before (a skip), both as a
-pair, and the classes of the two.  A class follows from a
+features of the context: the word before, the word two before (a skip), and the
+classes of the two as a pair.  A class follows from a
 word's last two bytes and a subclass from its hash, so unseen words have them too,
 and share one unit of smoothing in each last subclass.  The probabilities of all
 tokens sum to one.
@@ -36,9 +36,9 @@ LEVELS, CLASSES, CLASS_BITS = 3, 16, 4
 END_CLASS, END_CODE = CLASSES - 1, np.uint64(0x0E0F7E87)
 CELLS = CLASSES**LEVELS
 #: Features of a token, and rows of the weight table of a level.
-FEATURES, ROW_BITS = 4, 14
+FEATURES, ROW_BITS = 3, 14
 ROWS = 1 << ROW_BITS
-ROUNDS, BATCH, STEP = 3, 8192, 0.5
+ROUNDS, BATCH, STEP = 3, 8192, 1.5
 #: Rows of the weight tables that travel as one packed row.
 SLICE = 1024
 
@@ -63,16 +63,16 @@ def _cells(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 def _contexts(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The hashes of each token's features, one row a feature."""
     place = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    one, two = (np.where(place >= back, np.roll(codes, back), np.uint64(back)) for back in (1, 2))
+    word = [np.where(place >= back, np.roll(codes, back), np.uint64(back)) for back in (1, 2)]
     kind = [np.where(place >= back, np.roll(kinds, back), CLASSES + back).astype(np.uint64) for back in (1, 2)]
-    skip = mix(two + np.uint64(2))
-    return np.stack([mix(one + np.uint64(1)), skip, mix(one + skip), mix(kind[0] * np.uint64(64) + kind[1])])
+    return np.stack([mix(word[0] + np.uint64(1)), mix(word[1] + np.uint64(2)), mix(kind[0] * np.uint64(64) + kind[1])])
 
 
 def _priors(sums: np.ndarray) -> list[np.ndarray]:
-    """For each level the logarithm of what each branch of each class holds."""
-    held = _cell_totals(sums)
-    return [np.log(held.reshape(CLASSES**level, CLASSES, -1).sum(2)).astype(np.float32) for level in range(LEVELS)]
+    """For each level the logarithm of what each branch of each class holds, less
+    that of the largest."""
+    held = [_cell_totals(sums).reshape(CLASSES**level, CLASSES, -1).sum(2) for level in range(LEVELS)]
+    return [np.log(h / h.max(1, keepdims=True)).astype(np.float32) for h in held]
 
 
 def _cell_totals(sums: np.ndarray) -> np.ndarray:
@@ -93,20 +93,21 @@ def _choices(codes: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> Iterat
         yield above, (hashed >> np.uint64(64 - ROW_BITS)).astype(np.uint16), below & (CLASSES - 1)
 
 
-def _log_chances(prior: np.ndarray, above: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the probabilities of one level's branches."""
-    prior = prior - prior.max(1, keepdims=True)
+def _weigh(prior: np.ndarray, above: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each of one level's branches by its score, and their sum."""
     scores = np.take(prior, above, axis=0)
     for row in rows:
         scores += np.take(weights, row, axis=0)
-    np.clip(scores, -60, 60, out=scores)
-    return scores - np.log(np.exp(scores) @ np.ones((CLASSES, 1), np.float32))
+    np.minimum(scores, 80, out=scores)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(CLASSES, np.float32) + np.float32(1e-30)
 
 
-def _step(chances: np.ndarray, weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
+def _step(prior: np.ndarray, above: np.ndarray, weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
     """Move ``weights`` along the gradient of the log probabilities of what was
-    ``chosen``, from the probabilities of all branches."""
-    gradient = -chances
+    ``chosen``."""
+    gradient, total = _weigh(prior, above, weights, rows)
+    gradient *= (-1 / total)[:, None]
     gradient[np.arange(len(chosen)), chosen] += 1
     for row in rows:
         order = np.argsort(row, kind="stable")
@@ -114,21 +115,21 @@ def _step(chances: np.ndarray, weights: np.ndarray, squares: np.ndarray, rows: n
         first = np.flatnonzero(np.diff(row.astype(np.int32), prepend=-1))
         total = np.add.reduceat(np.take(gradient, order, axis=0), first, axis=0)
         row = row[first]
-        squares[row] += total**2
-        weights[row] += STEP / FEATURES * total / np.sqrt(squares[row])
+        squares[row] += np.einsum("ij,ij->i", total, total)
+        total *= (STEP / FEATURES / np.sqrt(squares[row]))[:, None]
+        weights[row] += total
 
 
 def _learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray, priors: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """This task's changes of the weights by its documents, times its tokens."""
-    own, squares, seen = weights.copy(), np.ones_like(weights), 0
+    own, squares, seen = weights.copy(), np.ones(weights.shape[:2], np.float32), 0
     for batch in batches:
         for _, _, text in blocks(batch["text"]):
             codes, kinds, counts = _tokens(text)
             for level, (above, rows, chosen) in enumerate(_choices(codes, kinds, counts)):
                 for at in range(0, len(codes), BATCH):
                     some = slice(at, at + BATCH)
-                    chances = np.exp(_log_chances(priors[level], above[some], own[level], rows[:, some]))
-                    _step(chances, own[level], squares[level], rows[:, some], chosen[some])
+                    _step(priors[level], above[some], own[level], squares[level], rows[:, some], chosen[some])
             seen += len(codes)
     if seen:
         moved = ((own - weights) * np.float32(seen)).reshape(-1, SLICE, CLASSES)
@@ -224,8 +225,8 @@ def _log_model(weights: np.ndarray, priors: list[np.ndarray], codes: np.ndarray,
     for level, (above, rows, chosen) in enumerate(_choices(codes, kinds, counts)):
         for at in range(0, len(codes), BATCH):
             some = slice(at, at + BATCH)
-            chances = _log_chances(priors[level], above[some], weights[level], rows[:, some])
-            chances = chances[np.arange(len(chances)), chosen[some]]
+            branches, total = _weigh(priors[level], above[some], weights[level], rows[:, some])
+            chances = np.log(np.maximum(branches[np.arange(len(total)), chosen[some]], 1e-30) / total)
             # The end has no others in its class.
             out[some] += np.where(kinds[some] == END_CLASS, 0, chances) if level else chances
     return out / np.log(10)
@@ -234,13 +235,14 @@ def _log_model(weights: np.ndarray, priors: list[np.ndarray], codes: np.ndarray,
 def _score(rows: pa.Table, answers: pa.Table, weights: np.ndarray, sums: np.ndarray) -> pa.Table:
     packed = answers.sort_by("bucket")["counts"].to_pylist()
     counts = np.concatenate([unpack_planes(x, np.uint32) for x in packed])
-    known = np.unique(np.concatenate([t[0] for t in _chunk_tokens(rows)]))
+    texts = list(_chunk_tokens(rows))
+    counts = counts[np.unique(np.concatenate([t[0] for t in texts]), return_inverse=True)[1]]
     everything = sums[0].sum()
     base_total = np.log10(everything + 0.5 * (sums[1].sum() + 1))
     cell_total, priors = np.log10(_cell_totals(sums)), _priors(sums)
-    out = []
-    for codes, kinds, lengths, _ in _chunk_tokens(rows):
-        count = counts[np.searchsorted(known, codes)]
+    out, begin = [], 0
+    for codes, kinds, lengths, _ in texts:
+        count, begin = counts[begin : begin + len(codes)], begin + len(codes)
         share = np.log10(count + 0.5)
         score = _log_model(weights, priors, codes, kinds, lengths) + share - cell_total[_cells(codes, kinds)]
         first = np.cumsum(lengths) - lengths
