@@ -28,9 +28,9 @@ def competitor_density(pairs: DataFrame, key: str = "neighbourhood") -> DataFram
 
 def competitor_areas(segments: DataFrame, competitors: DataFrame, key: str = "neighbourhood") -> DataFrame:
     """Segmented area rows of names with competitors, with their count,
-    most competitors first."""
+    most competitors first, then by name."""
     joined = segments.join(competitors.select(key, "count"), key, "inner")
-    return joined.select(*segments.columns, "count")
+    return joined.select(*segments.columns, "count").orderBy(F.desc("count"), key)
 
 
 def _labels_per_name(segments: DataFrame, key: str) -> DataFrame:
@@ -47,6 +47,12 @@ def competitors_by_cluster(segments: DataFrame, competitors: DataFrame, key: str
     )
 
 
+def competitor_cluster(segments: DataFrame, competitors: DataFrame, key: str = "neighbourhood") -> DataFrame:
+    """The label of the cluster with the most competitors, the lowest on a tie."""
+    by_cluster = competitors_by_cluster(segments, competitors, key)
+    return by_cluster.orderBy(F.desc("competitors"), F.col("cluster_label")).limit(1).select("cluster_label")
+
+
 def site_recommendation(segments: DataFrame, competitors: DataFrame, restaurants: DataFrame,
                         n: int = SITES, key: str = "neighbourhood",
                         candidates: DataFrame | None = None) -> DataFrame:
@@ -56,8 +62,7 @@ def site_recommendation(segments: DataFrame, competitors: DataFrame, restaurants
 
     ``candidates`` (a frame with the key column) narrows the names that may
     be recommended; the cluster is still chosen over all names."""
-    by_cluster = competitors_by_cluster(segments, competitors, key)
-    top = by_cluster.orderBy(F.desc("competitors"), F.col("cluster_label")).limit(1).select("cluster_label")
+    top = competitor_cluster(segments, competitors, key)
     names = _labels_per_name(segments, key).join(top, "cluster_label", "left_semi").select(key)
     if candidates is not None:
         names = names.join(candidates.select(key), key, "left_semi")

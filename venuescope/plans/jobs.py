@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, pipeline, proximity, quality, report, segments, sites, stability
+from venuescope.plans import analysis, competition, customers, pipeline, proximity, quality, report, segments, sites, stability
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -490,6 +490,27 @@ def venue_category_trend(spark: SparkSession, root: str) -> DataFrame:
     return sites.venue_category_trend(pipeline.written_directory(t), t.venues, pipeline.RADIUS_M)
 
 
+def _customers(t: Tables, everything: DataFrame) -> DataFrame:
+    clean = points.postcode_points_clean(t.postcode_points)
+    return write_table(customers.customer_postcodes(everything, clean, t.area_demographics), "customers")
+
+
+def joint_site_selection(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Sites like the competitors' areas that together reach the most residents."""
+    s = _Segmented(spark, root)
+    cluster = competition.competitor_cluster(s.segments, s.competitors())
+    candidates = s.segments.join(cluster, "cluster_label", "left_semi")
+    return customers.joint_site_selection(candidates, _customers(s.t, pipeline.all_areas(s.t)), n)
+
+
+def site_revenue_potential(spark: SparkSession, root: str) -> DataFrame:
+    """The restaurant spending that a new outlet could draw in each area."""
+    t = _t(spark, root)
+    everything = pipeline.written_all_areas(t)
+    directory = area_plans.narrow_to_city(everything)
+    return customers.site_revenue_potential(directory, _customers(t, everything), pipeline.search_catalog(t))
+
+
 # ---------------------------------------------------------------- proximity
 
 # The chain whose outlets are looked at: this name, alone or before a space.
