@@ -143,7 +143,7 @@ def judge(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     """``docs`` with the column ``quality``: the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``,
     ``base_failed`` (too short, or mostly repeated three-word windows),
-    ``distance`` from the nearest language and ``kept``.
+    ``kept`` and the ``distance`` from the nearest language.
 
     A null text counts as empty and fails.  If no document of a known language
     gives a reference, only the base rules reject.  An earlier column of that
@@ -158,7 +158,7 @@ def judge(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     measured = with_measures(docs, text_column).withColumn("_distance_", F.least(*distances) if len(distances) > 1 else [*distances, F.lit(0.0)][0])
     verdict = F.struct(
         q["n_words"].alias("n_words"), q["word_chars"].alias("word_chars"), q["symbol"].alias("n_symbols"), q["n_dup_lines"].alias("n_dup_lines"),
-        q["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"), F.col("_distance_").alias("distance"), (~failed & (F.col("_distance_") <= most_distance)).alias("kept"),
+        q["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"), (~failed & (F.col("_distance_") <= most_distance)).alias("kept"), F.col("_distance_").alias("distance"),
     )
     # A filter on a generated column isn't pushed into the expressions behind it.
     return measured.select(*docs.columns, F.explode(F.array(verdict)).alias("quality"))
