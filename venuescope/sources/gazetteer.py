@@ -8,20 +8,20 @@ partial aggregation, and lookups are then plain left equi-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuescope.functions.text import address_key
 
 
 def gazetteer_index(entries: DataFrame) -> DataFrame:
-    """key, latitude, longitude: the winning entry per address key; entries
-    without a point are ignored."""
+    """key, latitude, longitude, priority: the winning entry per address key;
+    entries without a point are ignored."""
     located = entries.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     best = located.groupBy(address_key("address").alias("key")).agg(
         F.min(F.struct("priority", "latitude", "longitude")).alias("best")
     )
-    return best.select("key", F.col("best.latitude").alias("latitude"), F.col("best.longitude").alias("longitude"))
+    return best.select("key", "best.latitude", "best.longitude", "best.priority")
 
 
 def geocode(frame: DataFrame, address_col: str, index: DataFrame) -> DataFrame:
@@ -36,6 +36,43 @@ def geocode(frame: DataFrame, address_col: str, index: DataFrame) -> DataFrame:
     return keyed.join(idx, keyed["_gz_lookup"] == idx["_gz_key"], "left").drop("_gz_lookup", "_gz_key")
 
 
+def _without(text: Column, at: Column) -> Column:
+    """``text`` without the character at ``at``, from 0; whole past its end."""
+    return F.concat(F.left(text, at), F.substring(text, at + 2, F.length(text)))
+
+
+def _shortened(rows: DataFrame, text: str, at: str) -> DataFrame:
+    """Each row once for the whole ``text`` and once without each character, with
+    the hash of what is left."""
+    places = F.explode(F.sequence(F.lit(0), F.length(text))).alias(at)
+    return rows.select("*", places).select("*", F.xxhash64(_without(F.col(text), F.col(at))).alias("left_over"))
+
+
+def fuzzy_geocode(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """The gazetteer's entry for each distinct ``request``, a trimmed and lower-cased
+    address that may have a typing error.
+
+    Returns ``request``, ``matched_key``, ``latitude``, ``longitude`` and ``edits``,
+    0 for the key itself, or 1 for a key with one character more, less or replaced,
+    or two neighbours swapped.  Of several the one of the smallest priority counts,
+    then the first by code point.  Requests without a match have no row.
+
+    Two texts at one edit are alike once each has lost at most one character, so
+    the join is on hashes of shortened texts and compares no other pairs.
+    """
+    asked = _shortened(requests.select("request").distinct(), "request", "i")
+    keys = _shortened(gazetteer_index(entries), "key", "j")
+    i, j, request, key = (F.col(c) for c in ("i", "j", "request", "key"))
+    whole = (i == F.length(request)) | (j == F.length(key))
+    swapped = (F.abs(i - j) == 1) & (F.substring(request, i + 1, F.lit(1)) == F.substring(key, j + 1, F.lit(1)))
+    near = asked.join(keys, "left_over").filter((whole | (i == j) | swapped) & (_without(request, i) == _without(key, j)))
+    edits = (request != key).cast("int").alias("edits")
+    best = F.min(F.struct(edits, "priority", "key", "latitude", "longitude")).alias("best")
+    return near.groupBy("request").agg(best).select(
+        "request", F.col("best.key").alias("matched_key"), "best.latitude", "best.longitude", "best.edits"
+    )
+
+
 def geocode_lookup(areas: DataFrame, entries: DataFrame) -> DataFrame:
     """postcode, borough and the gazetteer point of each area row's
     postcode (nulls when unmatched); repeated area rows repeat."""
