@@ -113,11 +113,12 @@ def _histograms(at: str) -> tuple[list[Column], list[Column]]:
 
 
 def language_references(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", least_words: int = LEAST_WORDS) -> list[tuple[list[float], list[float]]]:
-    """The mean histograms of each language that ``COMMON_WORDS`` lists, over
-    all its documents of at least ``least_words`` words: a few numbers for each
-    of these languages."""
+    """The mean histograms of each labelled language over all its documents of
+    at least ``least_words`` words: a few numbers a language.  One that
+    ``COMMON_WORDS`` doesn't list is known by its characters and by how few of the
+    listed words it has."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    counted = docs.where(F.col(lang_column).isin(list(COMMON_WORDS))).select(F.col(lang_column).alias("lang"), word_list(text).alias("words"), _rare(text).alias("rare"))
+    counted = docs.where(F.col(lang_column).isNotNull()).select(F.col(lang_column).alias("lang"), word_list(text).alias("words"), _rare(text).alias("rare"))
     counts = F.struct(F.size("words").alias("n_words"), *_class_counts("words", "rare"), *_common_counts("words"))
     chars, common = _histograms("quality")
     means = counted.select("lang", counts.alias("quality")).where(F.col("quality.n_words") >= least_words).groupBy("lang").agg(*[F.avg(share) for share in [*chars, *common]])
@@ -145,7 +146,7 @@ def judge(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     ``base_failed`` (too short, or mostly repeated three-word windows),
     ``kept`` and the ``distance`` from the nearest language.
 
-    A null text counts as empty and fails.  If no document of a known language
+    A null text counts as empty and fails.  If no document with a language
     gives a reference, only the base rules reject.  An earlier column of that
     name is replaced.
     """
