@@ -19,27 +19,44 @@ from venuescope.llm.substring_dedup import remove_repeated_passages
 from venuescope.sources.sinks import write_table
 
 
+#: What the stages read.  All other columns travel in one of their own, so their
+#: names can't clash with what a stage adds.
+READ = ("doc_id", "text", "lang", "source")
+SPACE = " \t\n\x0b\f\r"
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(*others, F.lit(0).alias("_")).alias("others"))
+
+
+def _unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in READ else F.col(f"others.`{c}`") for c in columns])
+
+
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge(docs).where("quality.kept").select(*docs.columns)
+    """Documents that pass the quality rules.  Null, empty and short texts fail."""
+    return _unpacked(judge(_packed(docs)).where("quality.kept"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates.  Rows that repeat an id and
+    its text count once; documents without an id or without words stay."""
     left_out = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+    once = _packed(docs).withColumn("same", F.xxhash64("text")).dropDuplicates(["doc_id", "same"])
+    return _unpacked(once.join(left_out, "doc_id", "left_anti"), docs.columns)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier documents hold; ``n_chars``
-    counts what is left."""
-    left = remove_repeated_passages(docs)
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    counts what is left.  Documents of which nothing is left go."""
+    left = _unpacked(remove_repeated_passages(_packed(docs)), docs.columns).where(F.rtrim("text", F.lit(SPACE)) != "")
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixed_documents(docs).select(*docs.columns)
+    return _unpacked(mixed_documents(_packed(docs)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
