@@ -43,7 +43,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One document of each group of near duplicates.  Rows that repeat an id and
     its text count once; documents without an id or without words stay."""
     left_out = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    once = _packed(docs).withColumn("same", F.xxhash64("text")).dropDuplicates(["doc_id", "same"])
+    rows = _packed(docs).withColumn("same", F.xxhash64("text"))
+    # Few rows are repeated, so only these are grouped with their texts.
+    repeated = rows.groupBy("doc_id", "same").count().where("count > 1").toDF("again", "alike", "count")
+    repeated = write_table(repeated, "repeated_documents")
+    is_repeated = F.col("doc_id").eqNullSafe(F.col("again")) & (F.col("same") == F.col("alike"))
+    copies = rows.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "same"])
+    once = rows.join(repeated, is_repeated, "left_anti").unionByName(copies)
     return _unpacked(once.join(left_out, "doc_id", "left_anti"), docs.columns)
 
 
