@@ -14,7 +14,7 @@ from venuescope.functions.text import ordinal_label
 from venuescope.operators import profiles as prof
 from venuescope.operators.clustering import centre_weights, kmeans_segments
 from venuescope.operators.spatial import radius_join
-from venuescope.plans import analysis, competition, customers, pipeline, proximity, quality, report, segments, sites, stability
+from venuescope.plans import analysis, competition, customers, matching, pipeline, proximity, quality, report, segments, sites, stability
 from venuescope.plans import areas as area_plans
 from venuescope.sources import catalog, gazetteer, html_tables, layers, points, responses
 from venuescope.sources.sinks import write_table
@@ -546,6 +546,12 @@ def search_freshness(spark: SparkSession, root: str) -> DataFrame:
     return proximity.search_freshness(t.venue_responses, t.venues)
 
 
+def venue_entity_match(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog venue of each venue of the stored searches, by name and place."""
+    t = _t(spark, root)
+    return matching.match_response_venues(pipeline.response_venues(t), pipeline.current_venues(t))
+
+
 # ---------------------------------------------------------------- layers
 
 def _export(layer: DataFrame, name: str) -> DataFrame:
