@@ -3,10 +3,14 @@
 A ledger folder holds signed rows.  A batch of changes adds +tokens for an
 inserted document, -tokens for a deleted one, and both for one whose count,
 source or language was revised; so totals are plain sums and no document is
-counted anew.  A batch is committed by one row of the ledger's log that names
-its files.  A batch whose id is in the log is skipped, files without a log row
-are never read, and if two writers commit one batch, the first folder by name
-counts.
+counted anew.  Each batch also leaves its own sums, a few rows, and totals read
+only these.
+
+A batch is committed by one row of the ledger's log that names its folder.  A
+batch whose id is in the log is skipped, and folders without a log row count for
+nothing.  If two writers commit one batch, the first folder by name counts.  Let
+one writer at a time commit different batches: two that revise one document at
+once would both take back its old count.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ from venuescope.sources.sinks import write_table
 
 LOG = "batch_id string, folder string"
 KEYS = ["doc_id", "source", "lang", "tokenizer"]
-DELTAS = "doc_id long, source string, lang string, tokenizer string, tokens long, documents long"
+DELTAS = "doc_id long, source string, lang string, tokenizer string, tokens long, documents long, folder string"
+SUMS = "source string, lang string, tokenizer string, documents long, tokens long, folder string"
 
 
 class TokenLedger:
@@ -36,20 +41,22 @@ class TokenLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _committed(self) -> dict[str, str]:
-        """Folder of each committed batch: one row for each batch."""
+    def _stored(self, table: str, schema: str) -> DataFrame:
         try:
-            log = self.spark.read.schema(LOG).parquet(f"{self.path}/log")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return {}
-        return {r.batch_id: r.folder for r in log.groupBy("batch_id").agg(F.min("folder").alias("folder")).collect()}
+            return self.spark.createDataFrame([], schema)
+
+    def _committed(self, table: str, schema: str) -> DataFrame:
+        """The rows of ``table`` in the folders that the log names."""
+        folders = self._stored("log", LOG).groupBy("batch_id").agg(F.min("folder").alias("folder")).select("folder")
+        return self._stored(table, schema).join(folders, "folder", "left_semi").drop("folder")
 
     def deltas(self) -> DataFrame:
         """The signed rows of all committed batches."""
-        folders = list(self._committed().values())
-        return self.spark.read.schema(DELTAS).parquet(*folders) if folders else self.spark.createDataFrame([], DELTAS)
+        return self._committed("deltas", DELTAS)
 
     def apply(self, batch_id: str, changes: DataFrame) -> bool:
         """Commit ``changes``, one row for each document and tokenizer version:
@@ -58,7 +65,7 @@ class TokenLedger:
         document and version the largest count holds.  Each row without an id is
         a document of its own, which can't be revised.  False if the batch was
         committed before."""
-        if batch_id in self._committed():
+        if not self._stored("log", LOG).where(F.col("batch_id") == batch_id).isEmpty():
             return False
         changes = changes.withColumn("_row_", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
         new = changes.groupBy("doc_id", "tokenizer", "_row_").agg(F.max_by(F.struct("source", "lang", "tokens"), F.coalesce("tokens", F.lit(-1))).alias("x")).select("doc_id", "tokenizer", "x.*")
@@ -71,15 +78,19 @@ class TokenLedger:
             .agg(F.sum("tokens").alias("tokens"), F.sum("documents").alias("documents"))
             .where("tokens <> 0 or documents <> 0")
         )
-        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        folder = f"batch-{uuid.uuid4().hex}"
+        written = write_table(rows, "deltas", f"{self.path}/deltas/folder={folder}")
+        write_table(_sums(written), "sums", f"{self.path}/sums/folder={folder}")
         self.spark.createDataFrame([(batch_id, folder)], LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return True
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` by source, language and tokenizer."""
-        sums = self.deltas().groupBy("source", "lang", "tokenizer").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        return sums.where("documents <> 0")
+        return _sums(self._committed("sums", SUMS)).where("documents <> 0")
+
+
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source", "lang", "tokenizer").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
