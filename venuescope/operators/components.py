@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from venuescope.sources.sinks import write_table
 
+#: Tasks that share the neighbours of one node.  A node can have most of all edges;
+#: adaptive execution splits what is still too large.
+SPREAD = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` has the long columns ``a`` and ``b``.  Returns one row for
@@ -41,8 +45,10 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour or itself."""
     both = edges.union(edges.select("b", "a")).toDF("u", "v")
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.max("v").alias("most")).where("most > u")
+    least = least.select("u", "m", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    larger = both.where("v > u").withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)).cast("int"))
+    return larger.join(least, ["u", "part"]).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
