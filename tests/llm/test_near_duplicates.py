@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from venuescope.operators.components import connected_components
+from venuescope.operators.components import _large_star, _small_star, connected_components
 from venuescope.llm.near_duplicates import _buckets, _still_apart, near_duplicate_groups
 
 
@@ -77,3 +77,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     star = [(7, i) for i in range(200, 260)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(path + star + [(5, 5)], "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]}
+
+
+def test_components_are_not_joined_in_the_driver(spark, capsys):
+    edges = spark.createDataFrame([(i, 0) for i in range(1, 50)], "a long, b long")
+    for step in (_large_star, _small_star):
+        step(edges).explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

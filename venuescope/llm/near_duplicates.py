@@ -60,13 +60,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent
         docs.mapInArrow(lambda batches: _sketch(batches, shingle, bands, rows), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches"
     )
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
+    # Joined by sort and merge: these tables grow with the corpus, but are packed so
+    # tightly that their size says little about whether the driver can hold them.
     classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    members = linkable.select("doc_id", "set_a", "set_b").distinct().join(classes, ["set_a", "set_b"]).select("doc_id", "first_id")
-    firsts = linkable.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    members = linkable.select("doc_id", "set_a", "set_b").distinct().join(classes.hint("merge"), ["set_a", "set_b"]).select("doc_id", "first_id")
+    firsts = linkable.join(classes.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
 
     def links(members: DataFrame) -> DataFrame:
-        # Members are packed so tightly in their file that its size says little
-        # about whether they can be broadcast.
         texts = members.hint("merge").join(docs, "doc_id").select("bucket", "doc_id", "component", "text")
         return texts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _links(batches, shingle, percent, bands * rows), "a long, b long")
 
@@ -80,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent
             found = connected_components(links(apart).union(found.select("node", "component")))
     return (
         sketches.select("doc_id", "n_shingles")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(found.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
@@ -103,7 +103,7 @@ def _still_apart(large: DataFrame, found: DataFrame, bucket_size: int) -> DataFr
     A component of more than ``bucket_size`` members has parts of its own, which
     needn't be compared with each other; the rest of the bucket shares parts.
     """
-    members = large.select("band", F.explode("members").alias("doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = large.select("band", F.explode("members").alias("doc_id")).join(found.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
     sizes = members.groupBy("band", "component").agg(F.count("*").alias("n")).withColumn("own", F.col("n") > bucket_size)
     sizes = sizes.withColumn("owner", F.when(F.col("own"), F.col("component")).otherwise(0))

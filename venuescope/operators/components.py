@@ -4,6 +4,10 @@ Each step rewires every edge towards the smallest neighbour of one of its
 ends, until only stars remain whose centres are the smallest members.  A step
 is two aggregations and joins over the edge table, and its result is written
 to the shared work folder, so a lost executor repeats one step at most.
+
+Joins are told to sort and merge.  Edges are packed so tightly in their files
+that Spark takes a large table for a small one, and would gather it in the driver
+to broadcast it.
 """
 
 from __future__ import annotations
@@ -48,11 +52,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.max("v").alias("most")).where("most > u")
     least = least.select("u", "m", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     larger = both.where("v > u").withColumn("part", F.pmod(F.xxhash64("v"), F.lit(SPREAD)).cast("int"))
-    return larger.join(least, ["u", "part"]).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return larger.join(least.hint("merge"), ["u", "part"]).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+    moved = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
     return moved.union(least.select("a", F.col("m").alias("b")))
