@@ -11,7 +11,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.test_nearest import distance
+from venuescope.operators import density
 from venuescope.plans import proximity
+from venuescope.sources import sinks
 from venuescope.sources.tables import VENUE_RESPONSES, VENUES
 
 CURRENT = "venue_id long, venue string, latitude double, longitude double, venue_category string"
@@ -47,6 +49,24 @@ def test_hotspots_equal_a_plain_density_clustering(spark):
     assert not found and len(set(spot.values())) > 1
 
 
+def test_crowds_are_linked_by_their_closest_members_without_all_pairs(spark, monkeypatch):
+    # Three crowds in a row, each 300 m long; 499 m and then 501 m lie between them.
+    metre, write, written = 1 / 111_194.927, sinks.write_table, []
+
+    def counted(frame, name):
+        table = write(frame, name)
+        written.append(table.count())
+        return table
+
+    for module in (proximity, density):
+        monkeypatch.setattr(module, "write_table", counted)
+    starts = (0, 799, 1600)
+    rows = [(1000 * c + i, "v", 42 + (start + i * 300 / 399) * metre, -81.0, "Thai Restaurant") for c, start in enumerate(starts) for i in range(400)]
+    found = proximity.competitor_hotspots(spark.createDataFrame(rows, CURRENT)).collect()
+    assert {(r.venue_id // 1000, r.is_core, r.hotspot) for r in found} == {(0, True, 0), (1, True, 0), (2, True, 2000)}
+    assert len(found) == len(rows) and max(written) < 5 * len(rows)
+
+
 def test_autocorrelation_equals_the_formula(spark):
     points = places(2, 40, 0.01) + [(50.0, 0.0)]
     areas = [(f"P{i}", "B", None, *p) for i, p in enumerate(points)] * 2 + [("X", "B", None, None, 1.0), ("Y", "B", None, 91.0, 1.0)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions.text import COMPETITOR, RESTAURANT, contains_text
-from venuescope.operators.components import connected_components
+from venuescope.operators.density import density_clusters
 from venuescope.operators.nearest import nearest_others, nearest_targets
 from venuescope.operators.spatial import radius_candidates
 from venuescope.sources.catalog import trusted_venues
@@ -61,26 +61,11 @@ def competitor_hotspots(current: DataFrame, radius_m: float = 500.0, crowd: int
     once.
     """
     venues = write_table(competitors(current).select("venue_id", "latitude", "longitude"), "competitors")
-    places = venues.groupBy("latitude", "longitude").agg(F.min("venue_id").alias("place"), F.count(F.lit(1)).alias("held"))
-    others = places.select(
-        F.col("place").alias("other"), "held", F.col("latitude").alias("venue_latitude"), F.col("longitude").alias("venue_longitude")
+    places = venues.groupBy("latitude", "longitude").agg(F.min("venue_id").alias("point"), F.count(F.lit(1)).alias("held"))
+    found = places.join(density_clusters(places, radius_m, crowd), "point")
+    return venues.join(found, ["latitude", "longitude"]).select(
+        "venue_id", "latitude", "longitude", "is_core", F.col("cluster").alias("hotspot")
     )
-    near = radius_candidates(places.select("latitude", "longitude"), others, radius_m)
-    near = near.join(places.drop("held"), ["latitude", "longitude"]).select("place", "other", "held", "distance_m")
-    near = write_table(near, "competitor_neighbours")
-
-    cores = near.groupBy("place").agg((F.sum("held") >= crowd).alias("is_core"))
-    core_ids = cores.filter("is_core").select(F.col("place").alias("other"))
-    to_cores = near.join(core_ids, "other", "left_semi")
-    links = to_cores.join(core_ids.toDF("place"), "place", "left_semi")
-    linked = connected_components(links.select(F.col("place").alias("a"), F.col("other").alias("b")))
-    # A core is its own nearest core.
-    nearest = to_cores.groupBy("place").agg(F.min(F.struct(F.round("distance_m", 3).alias("away"), "other")).alias("core"))
-    spots = nearest.join(linked, F.col("core.other") == F.col("node"), "left").select(
-        "place", F.coalesce("component", "core.other").alias("hotspot")
-    )
-    found = places.join(cores, "place").join(spots, "place", "left")
-    return venues.join(found, ["latitude", "longitude"]).select("venue_id", "latitude", "longitude", "is_core", "hotspot")
 
 
 def restaurant_autocorrelation(directory: DataFrame, pairs: DataFrame, reach_m: float = 1000.0) -> DataFrame:
