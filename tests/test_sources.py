@@ -202,8 +202,8 @@ def test_bodies_that_only_look_usable_lose_to_an_older_good_one(spark):
     # Bodies made up for the test: text after the object, and a string for the groups.
     good = '{"response":{"groups":[{"items":[{"venue":{"id":"v","name":"n"}}]}]}}'
     bodies = [good, good + " x", '{"response":{"groups":"[1]"}}', good + "," + good]
-    rows = [(i, "P", "N", 1.0, 2.0, 100, dt.datetime(2026, 5, 1 + i), 200, b) for i, b in enumerate(bodies)]
-    schema = "response_id long, postcode string, neighbourhood string, latitude double, longitude double, limit_n int, requested_at timestamp, http_status int, body string"
+    rows = [(i, "P", "N", 1.0, 2.0, 500, 100, dt.datetime(2026, 5, 1 + i), 200, b) for i, b in enumerate(bodies)]
+    schema = "response_id long, postcode string, neighbourhood string, latitude double, longitude double, radius_m int, limit_n int, requested_at timestamp, http_status int, body string"
     responses = spark.createDataFrame(rows, schema)
     reasons = {r.response_id: r.reason for r in response_decode_quarantine(responses).collect()}
     assert reasons == {1: "bad_json", 2: "no_groups", 3: "bad_json"}
