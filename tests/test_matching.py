@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from venuescope.functions.geo import haversine_m
+from venuescope.operators.spatial import CellGrid
 from venuescope.plans import pipeline
-from venuescope.plans.matching import match_response_venues
+from venuescope.plans.matching import _candidates, _named_places, match_response_venues
 from venuescope.sources.catalog import trusted_venues
 from venuescope.sources.tables import Tables
 
@@ -71,3 +73,16 @@ def test_shares_of_right_matches(spark, small_dir):
     renamed = judged.filter("right_id is not null and asked <> venue").agg(F.avg(hit)).first()[0]
     print(f"precision {precision:.4f}, recall {recall:.4f}, renamed {renamed}")
     assert precision >= 0.99 and recall >= 0.99 and (renamed is None or renamed >= 0.8)
+
+
+def test_few_copies_of_a_venue_are_compared(spark):
+    # Around one place, in steps of 13 and 17 m.
+    at = [(f"v{i}{j}", "Old Mill Inn", 43.0 + 13 * i * METRE, 10.0 + 17 * j * METRE) for i in range(20) for j in range(20)]
+    asked = _named_places(spark.createDataFrame(at, "venue_ref string, venue string, latitude double, longitude double"), "venue_ref", "asked")
+    known = _named_places(spark.createDataFrame([(1, "Old Mill", 43.0, 10.0)], CURRENT), "venue_id", "known")
+    plan = _candidates(asked, known, 100.0)
+    near = {r.venue_ref for r in plan.collect()}
+    assert near == {r.venue_ref for r in asked.filter(haversine_m("asked_latitude", "asked_longitude", F.lit(43.0), F.lit(10.0)) <= 100).collect()}
+    grid = CellGrid(100.0, cell_m=200.0)
+    copies = asked.select(F.avg(F.size(grid.covering_cells(F.col("asked_latitude"), F.col("asked_longitude"))))).first()[0]
+    assert copies < 5  # cells as small as the reach make it about nine

@@ -38,12 +38,15 @@ _CELL_SLACK_M = 1.0
 
 
 class CellGrid:
-    """Latitude bands of height ``h`` degrees, each cut into longitude cells."""
+    """Latitude bands of height ``h`` degrees, each cut into longitude cells.
 
-    def __init__(self, radius_m: float, earth_radius_m: float = EARTH_RADIUS_M):
+    Cells are as tall as the radius, or ``cell_m``: a circle touches fewer of larger
+    cells, but they hold more venues that lie outside it."""
+
+    def __init__(self, radius_m: float, earth_radius_m: float = EARTH_RADIUS_M, cell_m: float | None = None):
         self.radius_m = float(radius_m)
         self.earth_radius_m = earth_radius_m
-        self.height = max(math.degrees(self.radius_m / earth_radius_m), 1e-6)
+        self.height = max(math.degrees((cell_m or self.radius_m) / earth_radius_m), 1e-6)
         self.n_bands = int(math.ceil(180.0 / self.height))
 
     def band_of(self, lat: Column) -> Column:

@@ -34,32 +34,36 @@ def _longest(words: Column) -> Column:
 def _named_places(venues: DataFrame, key: str, prefix: str) -> DataFrame:
     """One venue for each name and point, the one of the smallest ``key``."""
     named = trusted_venues(venues).filter(F.trim("venue") != "")
-    places = named.groupBy("venue", "latitude", "longitude").agg(F.min(key).alias(key)).withColumn("words", name_words(F.col("venue")))
-    return places.select(key, *[F.col(c).alias(f"{prefix}_{c}") for c in ("venue", "latitude", "longitude", "words")])
+    places = named.groupBy("venue", "latitude", "longitude").agg(F.min(key).alias(key))
+    return places.select(key, *[F.col(c).alias(f"{prefix}_{c}") for c in ("venue", "latitude", "longitude")])
 
 
 def _candidates(asked: DataFrame, known: DataFrame, reach_m: float) -> DataFrame:
     """``venue_ref``, ``venue_id`` and ``gap`` of all pairs that can be the same
-    venue.  The smallest gap is the likeliest: by whole metres, then equal names."""
-    grid = CellGrid(reach_m)
-    band, cell = grid.venue_cell(F.col("known_latitude"), F.col("known_longitude"))
-    known = known.select("*", F.struct(band.alias("band"), cell.cast("long").alias("cell")).alias("at"))
-    asked = asked.select("*", F.explode(grid.covering_cells(F.col("asked_latitude"), F.col("asked_longitude"))).alias("at"))
+    venue.  The smallest gap is the likeliest: by whole metres, then equal names.
 
-    def by_longest(frame: DataFrame, words: str) -> DataFrame:
-        return frame.withColumn("word", _longest(F.col(words)))
+    A venue goes to the join once for each cell and word, so its rows are short: cell
+    and word are one number, and the words are taken from the name again for the
+    pairs within reach."""
+    grid = CellGrid(reach_m, cell_m=2 * reach_m)
+    band, cell = grid.venue_cell(F.col("known_latitude"), F.col("known_longitude"))
+    known_at = F.array(F.struct(band.alias("band"), cell.cast("long").alias("cell")))
+    asked_at = grid.covering_cells(F.col("asked_latitude"), F.col("asked_longitude"))
+    asked_words, known_words = name_words(F.col("asked_venue")), name_words(F.col("known_venue"))
 
-    def by_each(frame: DataFrame, words: str) -> DataFrame:
-        return frame.withColumn("word", F.explode(words))
+    def dealt(frame: DataFrame, cells: Column, words: Column) -> DataFrame:
+        placed = frame.select("*", F.explode(cells).alias("at"), words.alias("words")).select("*", F.explode("words").alias("word"))
+        return placed.select(*frame.columns, F.xxhash64("at.band", "at.cell", "word").alias("place"))
 
-    grown = by_longest(asked, "asked_words").join(by_each(known, "known_words"), ["at", "word"])
-    shortened = by_each(asked, "asked_words").join(by_longest(known, "known_words"), ["at", "word"])
-    held = F.size(F.array_except("asked_words", "known_words")) == 0
-    holds = F.size(F.array_except("known_words", "asked_words")) == 0
-    pairs = grown.filter(held).unionByName(shortened.filter(holds & ~held))
+    grown = dealt(asked, asked_at, F.array(_longest(asked_words))).join(dealt(known, known_at, known_words), "place")
+    shortened = dealt(asked, asked_at, asked_words).join(dealt(known, known_at, F.array(_longest(known_words))), "place")
     distance = haversine_m("asked_latitude", "asked_longitude", "known_latitude", "known_longitude")
+    held = F.size(F.array_except(asked_words, known_words)) == 0
+    holds = F.size(F.array_except(known_words, asked_words)) == 0
+    near = distance <= reach_m
+    pairs = grown.filter(near & held).unionByName(shortened.filter(near & holds & ~held)).withColumn("distance_m", distance)
     gap = F.struct(F.round("distance_m").alias("metres"), (F.col("asked_venue") != F.col("known_venue")).alias("renamed"), "distance_m")
-    return pairs.withColumn("distance_m", distance).filter(F.col("distance_m") <= reach_m).select("venue_ref", "venue_id", gap.alias("gap"))
+    return pairs.select("venue_ref", "venue_id", gap.alias("gap"))
 
 
 def closest_matches(pairs: DataFrame) -> DataFrame:
