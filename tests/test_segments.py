@@ -162,3 +162,27 @@ def test_segment_counts_on_planted_groups(spark):
     assert abs(found[3].silhouette - sum(scores) / len(scores)) < 1e-9
     means = [[sum(x) / len(own) for x in zip(*own)] for own in groups]
     assert abs(found[3].cost - sum(_sq(p, m) for own, m in zip(groups, means) for p in own)) < 1e-9
+
+
+def _jobs(spark, name, work):
+    """How many jobs this thread starts for ``work``, and its result."""
+    context = spark.sparkContext
+    context.setJobGroup(name, name)
+    try:
+        found = work()
+        return len(context.statusTracker().getJobIdsForGroup(name)), found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _scattered(spark, n):
+    rng = random.Random(8)
+    return spark.createDataFrame([(f"n{i}", [rng.random() for _ in range(3)]) for i in range(n)], FEATURES)
+
+
+def test_starts_of_all_group_counts_step_together(spark):
+    features = _scattered(spark, 80)
+    jobs, found = _jobs(spark, "counts", lambda: segment_count_choice(features, range(2, 8)).collect())
+    assert [r.k for r in found] == list(range(2, 8))
+    assert all(a.cost > b.cost for a, b in zip(found, found[1:]))
+    assert jobs < 150  # 72 starts, and each takes several steps

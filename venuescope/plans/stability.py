@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.operators.clustering import kmeans_segments
+from venuescope.operators.clustering import DEFAULT_SEEDS, kmeans_segmentations, kmeans_segments
 
 # Random seeds that each run tries.
 SEEDS_PER_RUN = 6
@@ -75,12 +75,11 @@ def segment_count_choice(features: DataFrame, counts: range = range(2, 11)) -> D
     of distinct vectors are left out."""
     evaluator = ClusteringEvaluator(featuresCol="vec", predictionCol="cluster_label", distanceMeasure="squaredEuclidean")
     n_distinct = features.select("features").distinct().limit(counts.stop).count()
+    possible = [k for k in counts if k <= n_distinct]
     rows = []
-    for k in counts:
-        if k <= n_distinct:
-            found = kmeans_segments(features, k)
-            cost = found.labels.agg(F.sum(F.pow("distance", F.lit(2)))).first()[0]
-            silhouette = evaluator.evaluate(found.members.select("cluster_label", array_to_vector("features").alias("vec")))
-            rows.append((k, float(cost), float(silhouette)))
+    for k, found in zip(possible, kmeans_segmentations(features, [(k, DEFAULT_SEEDS) for k in possible]) if possible else []):
+        cost = found.labels.agg(F.sum(F.pow("distance", F.lit(2)))).first()[0]
+        silhouette = evaluator.evaluate(found.members.select("cluster_label", array_to_vector("features").alias("vec")))
+        rows.append((k, float(cost), float(silhouette)))
     best = max(rows, key=lambda r: (r[2], -r[0]), default=None)
     return features.sparkSession.createDataFrame([(*r, r == best) for r in rows], "k int, cost double, silhouette double, best boolean")
