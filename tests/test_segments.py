@@ -15,7 +15,7 @@ from venuescope.plans.competition import (
     site_recommendation,
     west_candidates,
 )
-from venuescope.plans.stability import compare_runs, most_shared, segment_count_choice
+from venuescope.plans.stability import cluster_stability, compare_runs, most_shared, segment_count_choice
 
 FEATURES = "neighbourhood string, features array<double>"
 
@@ -186,3 +186,10 @@ def test_starts_of_all_group_counts_step_together(spark):
     assert [r.k for r in found] == list(range(2, 8))
     assert all(a.cost > b.cost for a, b in zip(found, found[1:]))
     assert jobs < 150  # 72 starts, and each takes several steps
+
+
+def test_starts_of_all_runs_step_together(spark):
+    features = _scattered(spark, 60)
+    jobs, found = _jobs(spark, "runs", lambda: cluster_stability(features, 4).collect())
+    assert len(found) == 10 and all(r.n_names == 60 == sum(map(sum, r.overlap)) for r in found)
+    assert jobs < 100  # 60 starts, and each takes several steps

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.operators.clustering import DEFAULT_SEEDS, kmeans_segmentations, kmeans_segments
+from venuescope.operators.clustering import DEFAULT_SEEDS, kmeans_segmentations
 
 # Random seeds that each run tries.
 SEEDS_PER_RUN = 6
@@ -60,13 +60,9 @@ def compare_runs(labelled: DataFrame, runs: list[int], key: str = "neighbourhood
 def cluster_stability(features: DataFrame, k: int, runs: int = 5) -> DataFrame:
     """Cluster ``features`` once for each run, with seeds of its own, and compare
     the groupings."""
-    fitted = [
-        kmeans_segments(features, k, seeds=range(run * SEEDS_PER_RUN, (run + 1) * SEEDS_PER_RUN)).labels.select(
-            F.lit(run).alias("run"), "neighbourhood", "cluster_label"
-        )
-        for run in range(runs)
-    ]
-    return compare_runs(reduce(DataFrame.unionByName, fitted), list(range(runs)))
+    fitted = kmeans_segmentations(features, [(k, range(run * SEEDS_PER_RUN, (run + 1) * SEEDS_PER_RUN)) for run in range(runs)])
+    labelled = [found.labels.select(F.lit(run).alias("run"), "neighbourhood", "cluster_label") for run, found in enumerate(fitted)]
+    return compare_runs(reduce(DataFrame.unionByName, labelled), list(range(runs)))
 
 
 def segment_count_choice(features: DataFrame, counts: range = range(2, 11)) -> DataFrame:
