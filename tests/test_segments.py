@@ -6,9 +6,10 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from venuescope.operators.clustering import _settled, centre_weights, kmeans_segments
+from venuescope.operators.clustering import _fitted, _settled, centre_weights, kmeans_segments
 from venuescope.plans.competition import (
     competitor_areas,
     competitors_by_cluster,
@@ -164,32 +165,33 @@ def test_segment_counts_on_planted_groups(spark):
     assert abs(found[3].cost - sum(_sq(p, m) for own, m in zip(groups, means) for p in own)) < 1e-9
 
 
-def _jobs(spark, name, work):
-    """How many jobs this thread starts for ``work``, and its result."""
+def test_all_starts_step_together(spark):
+    rng = np.random.default_rng(8)
+    points = rng.random((120, 3))
     context = spark.sparkContext
-    context.setJobGroup(name, name)
-    try:
-        found = work()
-        return len(context.statusTracker().getJobIdsForGroup(name)), found
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-
-
-def _scattered(spark, n):
+    blocks = context.parallelize(np.split(points, 4), 4)
+    starts = [points[rng.choice(120, k, replace=False)] for k in (2, 3, 4, 5, 5)]
+
+    def fitted(name, some):
+        context.setJobGroup(name, name)
+        try:
+            return _fitted(blocks, some), len(context.statusTracker().getJobIdsForGroup(name))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+
+    alone = [fitted(f"start {i}", [start]) for i, start in enumerate(starts)]
+    together, jobs = fitted("all starts", starts)
+    assert jobs == max(steps for _, steps in alone) > 1
+    for (cost, centres), (((own_cost, own_centres),), _) in zip(together, alone):
+        assert abs(cost - own_cost) < 1e-9 and np.allclose(centres, own_centres)
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        assert abs(squares.min(axis=1).sum() - cost) < 1e-9
+        assert np.allclose(centres, [points[squares.argmin(axis=1) == j].mean(axis=0) for j in range(len(centres))])
+
+
+def test_runs_are_fitted_with_seeds_of_their_own(spark):
     rng = random.Random(8)
-    return spark.createDataFrame([(f"n{i}", [rng.random() for _ in range(3)]) for i in range(n)], FEATURES)
-
-
-def test_starts_of_all_group_counts_step_together(spark):
-    features = _scattered(spark, 80)
-    jobs, found = _jobs(spark, "counts", lambda: segment_count_choice(features, range(2, 8)).collect())
-    assert [r.k for r in found] == list(range(2, 8))
-    assert all(a.cost > b.cost for a, b in zip(found, found[1:]))
-    assert jobs < 150  # 72 starts, and each takes several steps
-
-
-def test_starts_of_all_runs_step_together(spark):
-    features = _scattered(spark, 60)
-    jobs, found = _jobs(spark, "runs", lambda: cluster_stability(features, 4).collect())
-    assert len(found) == 10 and all(r.n_names == 60 == sum(map(sum, r.overlap)) for r in found)
-    assert jobs < 100  # 60 starts, and each takes several steps
+    features = spark.createDataFrame([(f"n{i}", [rng.random() for _ in range(3)]) for i in range(60)], FEATURES)
+    found = cluster_stability(features, 4, runs=3).collect()
+    assert [(r.run_a, r.run_b) for r in found] == [(0, 1), (0, 2), (1, 2)]
+    assert all(r.n_names == 60 == sum(map(sum, r.overlap)) for r in found)

@@ -1,10 +1,10 @@
 """K-means segmentation of feature vectors.
 
-One start often stops in a poor local optimum, so several starts (``k-means++``
+One start often stops in a poor local optimum, so several starts (``k-means||``
 and random initialisation, several seeds each) are tried and the lowest cost
-wins.  Spark ML would fit them one by one, with a job for each step of each start.
-Here all starts, whatever their number of groups, take each step together in one
-pass over the vectors, each until nothing moves.  The features are
+wins.  Spark ML draws the first centres.  It would then need a job for each step of
+each start; here all starts, whatever their number of groups, take each step together
+in one pass over the vectors, each until nothing moves.  The features are
 repartitioned by key and sorted first, so a seed gives the same result
 however the input was split.  Labels are renumbered by falling cluster size,
 then by smallest member key, so they do not depend on the seed that won.
@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from venuescope.sources.sinks import write_table
 
 DEFAULT_SEEDS = tuple(range(6))
-INIT_MODES = ("k-means++", "random")
+INIT_MODES = ("k-means||", "random")
+MAX_CONCURRENT_DRAWS = 8
 # The feature rows of a partition, and the fewest partitions: a start depends on
 # the partitions, so their number follows from the data and not from the cluster.
 PARTITION_ROWS, LEAST_PARTITIONS = 10_000, 4
@@ -93,14 +95,28 @@ def kmeans_segmentations(
         return [Segmentation(labels, only, [summary[1]], [summary[0]], 0.0) for _ in wanted]
 
     partitions = max(LEAST_PARTITIONS, -(-features.count() // PARTITION_ROWS))
-    data = features.select(key, "features").repartition(partitions, key).sortWithinPartitions(key).select("features")
-    blocks = data.mapInArrow(_packed, "width int, vectors binary").rdd
-    blocks = blocks.map(lambda b: np.frombuffer(b.vectors).reshape(-1, b.width)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (
+        features.select(key, "features", array_to_vector("features").alias("vec"))
+        .repartition(partitions, key)
+        .sortWithinPartitions(key)
+        .cache()
+    )
+
+    def draw(start: tuple[int, int, str, int]) -> np.ndarray:
+        _, k, mode, seed = start
+        drawn = KMeans(k=k, seed=seed, maxIter=0, featuresCol="vec", predictionCol="raw_label", solver="row", initMode=mode).fit(data)
+        return np.array(drawn.clusterCenters())
+
     starts = [(at, min(k, n_distinct), mode, seed) for at, (k, seeds) in enumerate(wanted) for mode in INIT_MODES for seed in seeds]
-    fitted = _fitted(blocks, _drawn(blocks, [start[1:] for start in starts]), max_iter)
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_DRAWS, len(starts))) as pool:
+        drawn = list(pool.map(draw, starts))
+    blocks = data.select("features").mapInArrow(_packed, "width int, vectors binary").rdd
+    blocks = blocks.map(lambda b: np.frombuffer(b.vectors).reshape(-1, b.width)).persist(StorageLevel.MEMORY_AND_DISK)
+    fitted = _fitted(blocks, drawn, max_iter)
     best = [min((f for f, start in zip(fitted, starts) if start[0] == at), key=lambda f: f[0])[1] for at in range(len(wanted))]
     best = _fitted(blocks, best)
     blocks.unpersist()
+    data.unpersist()
 
     rows = write_table(features.select(key, "features").repartition(partitions, key), "kmeans_features")
 
@@ -136,44 +152,6 @@ def _squares(vectors: np.ndarray, starts: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(squares, np.cumsum([len(start) for start in starts])[:-1])
 
 
-def _drawn(blocks: RDD, starts: list[tuple[int, str, int]]) -> list[np.ndarray]:
-    """The first centres of each start ``(k, mode, seed)``: vectors that differ, drawn
-    one after the other.  The chance of a vector is its squared distance to the
-    centres before (``k-means++``) or the same for all (``random``)."""
-    centres: list[list[np.ndarray]] = [[] for _ in starts]
-    for turn in range(max(k for k, _, _ in starts)):
-        drawing = [i for i, (k, _, _) in enumerate(starts) if k > turn and len(centres[i]) == turn]
-        known = blocks.context.broadcast([(starts[i][1:], np.array(centres[i])) for i in drawing])
-
-        def race(part: int, vectors: Iterator[np.ndarray], known=known, turn=turn):
-            # Whoever waits least is drawn, where waits are random and the shorter the greater the chance.
-            first = None
-            for at, block in enumerate(vectors):
-                squares = _squares(block, [c for _, c in known.value]) if turn else [None] * len(known.value)
-                found = []
-                for ((mode, seed), _), own in zip(known.value, squares):
-                    chance = np.ones(len(block))
-                    if turn:
-                        least = own.min(axis=0)
-                        apart = least > STILL * (block * block).sum(axis=1)
-                        chance = np.where(apart, least if mode == "k-means++" else 1.0, 0.0)
-                    random = np.random.default_rng((seed, INIT_MODES.index(mode), turn, part, at))
-                    waits = np.divide(random.exponential(size=len(block)), chance, out=np.full(len(block), np.inf), where=chance > 0)
-                    found.append((waits.min(), block[waits.argmin()]))
-                first = found if first is None else _sooner(first, found)
-            return [] if first is None else [first]
-
-        for i, (wait, vector) in zip(drawing, blocks.mapPartitionsWithIndex(race).treeReduce(_sooner)):
-            if wait < np.inf:
-                centres[i].append(vector)
-        known.destroy()
-    return [np.array(c) for c in centres]
-
-
-def _sooner(a: list, b: list) -> list:
-    return [min(x, y, key=lambda drawn: drawn[0]) for x, y in zip(a, b)]
-
-
 def _members(vectors: np.ndarray, starts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the centres of all ``starts`` in one row each: how many ``vectors`` are
     nearest to them among those of their start, and the sum of these.  Then the total
