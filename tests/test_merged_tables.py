@@ -21,6 +21,17 @@ def _versions(spark, *rows):
          for i, day, lat, closed in rows], VENUES)
 
 
+def _counted(spark, rows):
+    """``rows`` with a counter of how often one of them is read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(rows.rdd.map(count), rows.schema), reads
+
+
 def _files(table):
     return sorted(os.path.join(folder, f) for folder, _, files in os.walk(table) for f in files if f.endswith(".parquet"))
 
@@ -43,6 +54,26 @@ def test_late_and_repeated_versions_change_nothing(spark):
     assert len(set(before) - set(_files(table))) == 1
 
 
+def test_a_batch_is_read_once(spark):
+    points = spark.createDataFrame([(42.0, -80.0)], "latitude double, longitude double")
+    out = new_run_dir(spark, "refresh")
+    for day in (1, 2):
+        batch, reads = _counted(spark, _versions(spark, (1, day, 42.0, False), (2, day, 42.001, day == 2), (3, 1, None, False)))
+        refresh.refresh_batch(batch, points, out, 500.0)
+        assert reads.value == 3
+    assert _open(spark, os.path.join(out, "catalog")) == {1: 42.0, 3: None}
+
+
+def test_a_version_of_the_same_time_changes_the_table_only_if_greater(spark):
+    table = new_run_dir(spark, "merged")
+    catalog.merge_versions(_versions(spark, (1, 5, 42.0, False), (2, 5, None, False), (3, 5, 0.0, False)), table)
+    before = _files(table)
+    catalog.merge_versions(_versions(spark, (1, 5, 41.0, False), (1, 5, None, False), (2, 5, None, False), (3, 5, -0.0, False)), table)
+    assert _files(table) == before
+    catalog.merge_versions(_versions(spark, (1, 5, 43.0, False), (2, 5, 41.0, False)), table)
+    assert _open(spark, table) == {1: 43.0, 2: 41.0, 3: 0.0}
+
+
 def test_a_stop_while_parts_are_replaced_loses_no_row(spark, monkeypatch):
     table = new_run_dir(spark, "merged")
     catalog.merge_versions(_versions(spark, *[(i, 1, 42.0, False) for i in range(40)]), table)

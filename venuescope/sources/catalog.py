area_venues_incremental_refresh: read each batch once

Symptom: The refresh aggregated a later batch three times to find what changed, searched around the areas for old venues even when the table was new, and worked out the changed parts again for each write.
Evidence: Every row of a second batch was read 3 times. On 1.08 million venue rows the query ran 32 stages, read 1,815,840 rows and took 502 MB from cached frames.
Fix: A batch's newest versions are kept while one join compares them with the stored ones. The parts found there are passed on to the merge. A table that doesn't exist yet is a frame that Spark knows to be empty, so it drops the search for old pairs.
Effect: at 1 GB of input CPU 1050 -> 976 s, shuffle 2.61 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3818 -> 3661 s, shuffle 15.79 -> 15.73 GB, spill 0.00 -> 0.00 GB, read 36.45 -> 24.47 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1080 -> 1021 s, shuffle 2.56 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 4.01 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuescope.functions.text import first_category_name
-from venuescope.sources.merged_tables import finish_stopped_merge, hashed_part, merge_rows, parts_of, path_exists, read_merged
+from venuescope.sources.merged_tables import PART, finish_stopped_merge, hashed_part, merge_rows, parts_of, path_exists, read_merged
 
 CURRENT_COLUMNS = (
     "venue_id",
@@ -123,25 +123,33 @@ def stored_versions(spark: SparkSession, table: str, parts: list[int] | None = N
     return read_merged(spark, table, NEWEST_SCHEMA, parts)
 
 
-def changed_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> DataFrame:
+def changed_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> tuple[DataFrame, list[int]]:
     """The newest versions among the rows ``venues`` that the written catalog
-    does not hold yet, with their part."""
-    part = hashed_part(parts, "venue_id").alias("part")
-    incoming = newest_versions(version_rows(venues)).select("*", part)
+    does not hold yet, with their part, and the list of these parts.
+
+    The rows ``venues`` are read once.  The result is persisted; the caller
+    unpersists it.
+    """
     spark = venues.sparkSession
+    incoming = newest_versions(version_rows(venues)).select("*", hashed_part(parts, "venue_id").alias(PART)).persist()
+    incoming_parts = parts_of(incoming)
     if not path_exists(spark, table):
-        return incoming
-    stored = stored_versions(spark, table, parts_of(venues.select(part)))
-    known = stored.join(incoming.select("venue_id"), "venue_id", "left_semi")
-    return newest_versions(known.unionByName(incoming)).select(*known.columns).subtract(known)
+        return incoming, incoming_parts
+    version = F.struct(*[c for c in incoming.columns if c not in ("venue_id", PART)])
+    held = stored_versions(spark, table, incoming_parts).select("venue_id", version.alias("held"))
+    newer = incoming.join(held, "venue_id", "left").filter(F.col("held").isNull() | (version > F.col("held")))
+    changed = newer.select(*incoming.columns).persist()
+    changed_parts = parts_of(changed)
+    incoming.unpersist()
+    return changed, changed_parts
 
 
 def merge_versions(venues: DataFrame, table: str, parts: int = CATALOG_PARTS) -> None:
     """Merge version rows into the written catalog, in any order and as often
     as they come."""
     finish_stopped_merge(venues.sparkSession, table)
-    changed = changed_versions(venues, table, parts).persist()
-    merge_rows(changed, table, ["venue_id"])
+    changed, changed_parts = changed_versions(venues, table, parts)
+    merge_rows(changed, table, ["venue_id"], None, changed_parts)
     changed.unpersist()
 
 

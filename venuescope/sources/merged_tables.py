@@ -54,7 +54,9 @@ def read_merged(spark: SparkSession, table: str, schema: T.StructType, parts: li
     """The table's rows, or those of ``parts`` alone; none before the first
     merge.  ``schema`` leaves out ``part``, the result has it."""
     if not path_exists(spark, table):
-        return spark.createDataFrame([], with_part(schema))
+        # Spark knows this frame to be empty and leaves out what would be joined with it.
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in with_part(schema)]
+        return spark.range(1).where(F.lit(False)).select(*nulls)
     rows = spark.read.schema(with_part(schema)).parquet(table)
     return rows if parts is None else rows.where(F.col(PART).isin(parts))
 
@@ -81,8 +83,10 @@ def _mark_placed(spark: SparkSession, staged: str) -> None:
     files.create(marker).close()
 
 
-def merge_rows(rows: DataFrame, table: str, keys: list[str], replaced: DataFrame | None = None) -> None:
-    """Put ``rows`` (with their ``part``) into the table.
+def merge_rows(rows: DataFrame, table: str, keys: list[str], replaced: DataFrame | None = None,
+               parts: list[int] | None = None) -> None:
+    """Put ``rows`` (with their ``part``) into the table.  ``parts`` are those
+    that they belong to, if the caller has them already.
 
     Stored rows of the same parts go when ``keys`` match a row of
     ``replaced``, by default ``rows`` itself; null keys match each other.
@@ -90,7 +94,7 @@ def merge_rows(rows: DataFrame, table: str, keys: list[str], replaced: DataFrame
     Call ``finish_stopped_merge`` first, and repeat a merge that was stopped.
     """
     spark = rows.sparkSession
-    parts = parts_of(rows)
+    parts = parts_of(rows) if parts is None else parts
     if not parts:
         return
     if not path_exists(spark, table):

@@ -59,17 +59,18 @@ def refresh_batch(batch: DataFrame, points: DataFrame, out: str, radius_m: float
     for table in (pairs, catalog):
         finish_stopped_merge(spark, table)
 
-    changed = changed_versions(batch, catalog).persist()
-    before = stored_versions(spark, catalog, parts_of(changed)).join(changed.select("venue_id"), "venue_id", "left_semi")
+    changed, changed_parts = changed_versions(batch, catalog)
+    before = stored_versions(spark, catalog, changed_parts).join(changed.select("venue_id"), "venue_id", "left_semi")
     old = radius_candidates(points, _located(before.filter(~F.col("is_closed"))), radius_m)
     new = radius_candidates(points, _located(changed.filter(~F.col("is_closed"))), radius_m)
     new = new.select(*PAIR_SCHEMA.names, _map_part().alias(PART)).persist()
+    touched = parts_of(old.select(_map_part().alias(PART)).union(new.select(PART)))
     # A row without a venue keeps each part from becoming empty.
-    touched = old.select(_map_part().alias(PART)).union(new.select(PART)).distinct()
-    keepers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAIR_SCHEMA], PART)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in PAIR_SCHEMA]
+    keepers = spark.range(1).select(*nulls, F.explode(F.lit(touched).cast("array<int>")).alias(PART))
     replaced = changed.select("venue_id").union(keepers.select("venue_id"))
-    merge_rows(new.unionByName(keepers), pairs, ["venue_id"], replaced)
-    merge_rows(changed, catalog, ["venue_id"])
+    merge_rows(new.unionByName(keepers), pairs, ["venue_id"], replaced, touched)
+    merge_rows(changed, catalog, ["venue_id"], None, changed_parts)
     for frame in (changed, new):
         frame.unpersist()
 
