@@ -10,8 +10,8 @@ import pytest
 
 from venuescope.session import new_run_dir
 from venuescope.sources import catalog, merged_tables
-from venuescope.sources.tables import VENUES
-from venuescope.streaming import refresh
+from venuescope.sources.tables import VENUE_RESPONSES, VENUES
+from venuescope.streaming import refresh, response_stream
 
 
 def _versions(spark, *rows):
@@ -64,6 +64,34 @@ def test_a_batch_is_read_once(spark):
     assert _open(spark, os.path.join(out, "catalog")) == {1: 42.0, 3: None}
 
 
+def test_a_batch_of_responses_is_read_once(spark):
+    out = new_run_dir(spark, "responses")
+
+    def merge(batch_id, *rows):
+        """Merge responses made up from (response_id, postcode, day, status, body)."""
+        batch = spark.createDataFrame(
+            [(i, postcode, "n", 42.0, -80.0, 500, 100, datetime(2025, 1, day), datetime(2025, 1, day), status, body)
+             for i, postcode, day, status, body in rows], VENUE_RESPONSES)
+        batch, reads = _counted(spark, batch)
+        response_stream.merge_responses(batch, batch_id, out)
+        assert reads.value == len(rows)
+        found = response_stream.current_response_venues(spark, out).collect()
+        return sorted((r.postcode or "", r.item_pos, r.venue) for r in found)
+
+    def body(*names):
+        items = ",".join('{"venue":{"name":"%s"}}' % name for name in names)
+        return '{"response":{"groups":[{"items":[%s]}]}}' % items
+
+    # Two unusable responses are newer than A's usable ones; one of them comes twice.
+    first = merge(0, (1, "A", 1, 200, body("old")), (2, "A", 2, 200, body("x", "y")), (3, "A", 3, 500, body("z")),
+                  (4, "A", 4, 200, "{bad"), (4, "A", 4, 200, "{bad"), (5, None, 1, 200, body("w")), (6, "B", 1, None, None))
+    assert first == [("", 0, "w"), ("A", 0, "x"), ("A", 1, "y")]
+    assert merge(1, (7, "A", 1, 200, body("late")), (8, "C", 1, 200, "[]")) == first
+    unusable = response_stream.response_quarantine(spark, out).collect()
+    assert sorted((r.response_id, r.postcode, r.reason) for r in unusable) == [
+        (3, "A", "http_status"), (4, "A", "bad_json"), (6, "B", "http_status"), (8, "C", "bad_json")]
+
+
 def test_a_version_of_the_same_time_changes_the_table_only_if_greater(spark):
     table = new_run_dir(spark, "merged")
     catalog.merge_versions(_versions(spark, (1, 5, 42.0, False), (2, 5, None, False), (3, 5, 0.0, False)), table)

@@ -63,16 +63,31 @@ def response_problem(http_status: Column, body: Column) -> Column:
 
 
 def with_problem(responses: DataFrame) -> DataFrame:
+    """Responses with their ``problem``, as they are if they have it already."""
+    if "problem" in responses.columns:
+        return responses
     return responses.withColumn("problem", response_problem(F.col("http_status"), F.col("body")))
 
 
-def chosen_responses(responses: DataFrame) -> DataFrame:
-    """Each postcode's latest usable response, its body decoded into ``doc``."""
+def chosen_responses(responses: DataFrame, keep_unusable: bool = False) -> DataFrame:
+    """Each postcode's latest usable response, its body decoded into ``doc``.
+
+    With ``keep_unusable`` the unusable responses stay too, each with its
+    ``problem`` and no ``doc``, so one pass over the bodies serves both.
+    """
     kept = ("response_id", "requested_at", "neighbourhood", "latitude", "longitude", "radius_m", "limit_n")
-    usable = with_problem(responses).filter(F.col("problem").isNull())
-    decoded = usable.select("postcode", "requested_at", F.struct(*kept, F.from_json("body", BODY).alias("doc")).alias("row"))
+    checked, usable = with_problem(responses), F.col("problem").isNull()
+    doc = F.from_json("body", BODY)
+    keys = ["postcode"]
+    if keep_unusable:
+        checked = checked.withColumn("unusable_id", F.when(~usable, F.col("response_id")))
+        doc = F.when(usable, doc)
+        keys = ["postcode", "problem", "unusable_id"]
+    else:
+        checked = checked.filter(usable)
+    decoded = checked.select(*keys, "requested_at", F.struct(*kept, doc.alias("doc")).alias("row"))
     latest = F.max_by("row", F.struct("requested_at", "row.response_id")).alias("row")
-    return decoded.groupBy("postcode").agg(latest).select("postcode", "row.*")
+    return decoded.groupBy(*keys).agg(latest).select(*keys, "row.*").drop("unusable_id")
 
 
 def first_group_items(doc: Column) -> Column:

@@ -78,10 +78,11 @@ def merge_responses(batch: DataFrame, batch_id: int, out: str, parts: int = RESP
     for written in (table, quarantine):
         finish_stopped_merge(spark, written)
 
-    unusable = response_decode_quarantine(batch).withColumn(PART, F.lit(batch_id).cast("int"))
+    checked = chosen_responses(batch, keep_unusable=True).persist()
+    unusable = response_decode_quarantine(checked).withColumn(PART, F.lit(batch_id).cast("int"))
     merge_rows(unusable, quarantine, ["response_id"])
 
-    chosen = chosen_responses(batch).withColumn(PART, hashed_part(parts, "postcode")).persist()
+    chosen = checked.filter(F.col("problem").isNull()).withColumn(PART, hashed_part(parts, "postcode"))
     stored = read_merged(spark, table, ITEM_SCHEMA, parts_of(chosen))
     version = F.struct("requested_at", "response_id")
     held = stored.groupBy("postcode").agg(F.max(version).alias("held"))
@@ -90,7 +91,7 @@ def merge_responses(batch: DataFrame, batch_id: int, out: str, parts: int = RESP
     items = F.posexplode_outer(first_group_items(F.col("doc"))).alias("item_pos", "item")
     rows = item_rows(newer.select("*", items), "requested_at", "response_id", PART).persist()
     merge_rows(rows, table, ["postcode"])
-    for frame in (chosen, rows):
+    for frame in (checked, rows):
         frame.unpersist()
 
 
