@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuescope.operators.nearest import nearest_others, nearest_targets
 
@@ -60,3 +61,27 @@ def test_plan_compares_no_pairs(spark):
     one = spark.createDataFrame([(7, 1.0, 2.0)], PLACES)
     plan = nearest_targets(one, one)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def _joined_rows(plan):
+    """Rows that the joins of a finished query made."""
+    name, below = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return _joined_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _joined_rows(plan.plan())
+    made = plan.metrics().apply("numOutputRows").value() if name.endswith("Join") else 0
+    return made + sum(_joined_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_a_crowded_town_is_not_compared_cube_by_cube(spark):
+    """A town of 4,900 targets, about 350 m apart."""
+    side = 70
+    number = F.col("id") % side, F.floor(F.col("id") / side)
+    town = spark.range(side * side).select(
+        F.col("id").alias("target_id"), (42 + number[0] * 0.003).alias("latitude"), (number[1] * 0.004 - 80).alias("longitude")
+    )
+    found = nearest_others(town)
+    metres = [row.nearest_m for row in found.collect()]
+    assert len(metres) == side * side and all(320 < m < 335 for m in metres)
+    assert 0 < _joined_rows(found._jdf.queryExecution().executedPlan()) < 100 * side * side

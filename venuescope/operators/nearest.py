chain_outlet_spacing: bound the nearest search from the start

Symptom: With ten times the outlets in the same city, the search for each outlet's nearest other one shuffled about 70 times as much.
Evidence: Each outlet was paired with every filled cube below the large cubes that it still kept: 10.3 million rows for 25,485 outlets at one level, all of them shuffled and sorted to find each outlet's minimum.
Fix: One join with the cubes that a point itself lies in tells how far its nearest target can be at most. Cubes farther away are dropped in the join, before the shuffle, on every level.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 566 -> 294 s, shuffle 3.44 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.68 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 441 -> 190 MB; at 6 GB of input CPU 2607 -> 965 s, shuffle 33.44 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 3.89 GB, longest task 61 -> 11 s, peak JVM execution memory of a task 705 -> 516 MB; with hot keys, at 1 GB of input CPU 431 -> 347 s, shuffle 2.89 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 475 -> 171 MB.

@@ -9,7 +9,9 @@ corner of another child's box.
 
 Each level is an equi-join on the cube and a minimum per point.  The number of cubes
 that a point keeps depends on how its nearest targets lie, not on how many there
-are.  Unit vectors need no special case at the poles or where longitudes wrap.
+are.  A first look at the cubes that a point itself lies in tells how far its nearest
+target can be at most, so in crowded places few cubes are kept on any level.  Unit
+vectors need no special case at the poles or where longitudes wrap.
 """
 
 from __future__ import annotations
@@ -79,15 +81,21 @@ def nearest_targets(points: DataFrame, targets: DataFrame, others: bool = False)
     high = _length([F.greatest(F.abs(F.col(f"{a}_low") - F.col(a)), F.abs(F.col(f"{a}_high") - F.col(a))) for a in _AXES])
     # A point's own cube holds one target the less.
     own = F.array_contains("path", F.col("cube")).cast("int") if others else F.lit(0)
-    of_point = ("latitude", "longitude", *_AXES, "path")
-    within = F.min("far").over(Window.partitionBy("latitude", "longitude"))
+    of_point = ("latitude", "longitude", *_AXES, "path", "within")
+    placed = _placed(points.select("latitude", "longitude").distinct())
+
+    around = placed.select("latitude", "longitude", *_AXES, F.explode("path").alias("cube")).join(cubes, "cube")
+    around = around.filter(F.col("held") > int(others)).groupBy("latitude", "longitude").agg(F.min(high).alias("within"))
+    placed = placed.join(around, ["latitude", "longitude"], "left").fillna(2.0, ["within"])  # the Earth's diameter
 
     first = F.array(*[F.lit(8 + number).cast("long") for number in range(8)])
-    kept = _placed(points.select("latitude", "longitude").distinct()).select("*", F.explode(first).alias("parent"))
+    kept = placed.select("*", F.explode(first).alias("parent"))
+    nearest_far = F.least("within", F.min("far").over(Window.partitionBy("latitude", "longitude")))
     for level in range(LEVELS + 1):
         below = kept.join(cubes.filter(F.col("level") == level), "parent").filter(F.col("held") > own)
-        below = below.select(*of_point, "cube", low.alias("near"), high.alias("far")).select("*", within.alias("within"))
-        kept = below.filter(F.col("near") <= F.col("within") + _SLACK).select(*of_point, F.col("cube").alias("parent"))
+        below = below.filter(low <= F.col("within") + _SLACK).select(*of_point, "cube", low.alias("near"), high.alias("far"))
+        below = below.withColumn("within", nearest_far).filter(F.col("near") <= F.col("within") + _SLACK)
+        kept = below.select(*of_point, F.col("cube").alias("parent"))
 
     last = places.select(
         F.get("path", F.lit(LEVELS)).alias("parent"), "target_id",
